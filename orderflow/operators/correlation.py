@@ -62,24 +62,36 @@ def _renamed(df: DataFrame, mapping: dict) -> DataFrame:
     return df.select(*[F.col(src).alias(dst) for src, dst in mapping.items()])
 
 
+def _join_buckets(ts: str, within_ms: int, bucket_ms: int, replicate: bool):
+    """The bucket, or the buckets touched by +-within_ms, of an event time."""
+    if not replicate:
+        return F.floor(F.col(ts) / F.lit(bucket_ms))
+    lo = F.floor((F.col(ts) - F.lit(within_ms)) / F.lit(bucket_ms))
+    hi = F.floor((F.col(ts) + F.lit(within_ms)) / F.lit(bucket_ms))
+    return F.explode(F.sequence(lo, hi))
+
+
 def keyed_checkouts(valid_checkouts: DataFrame, within_ms: int = C.MATCH_WITHIN_MS,
-                    bucket_ms: int = C.JOIN_BUCKET_MS) -> DataFrame:
-    """Checkout side of the join: renamed, with event time and join buckets."""
+                    bucket_ms: int = C.JOIN_BUCKET_MS, replicate: bool = True) -> DataFrame:
+    """Checkout side of the join: renamed, with event time and join bucket(s).
+
+    Exactly one side of a join is replicated into the buckets its interval
+    touches; the other carries the single bucket of its own event time.
+    """
     c = _renamed(valid_checkouts, CHECKOUT_SIDE)
-    lo = F.floor((F.col("checkout_ts") - F.lit(within_ms)) / F.lit(bucket_ms))
-    hi = F.floor((F.col("checkout_ts") + F.lit(within_ms)) / F.lit(bucket_ms))
     return (
         c.withColumn("checkout_time", millis_to_timestamp("checkout_ts"))
-        .withColumn("join_bucket", F.explode(F.sequence(lo, hi)))
+        .withColumn("join_bucket", _join_buckets("checkout_ts", within_ms, bucket_ms, replicate))
     )
 
 
-def keyed_payments(valid_payments: DataFrame, bucket_ms: int = C.JOIN_BUCKET_MS) -> DataFrame:
-    """Payment side of the join: renamed, with event time and its bucket."""
+def keyed_payments(valid_payments: DataFrame, within_ms: int = C.MATCH_WITHIN_MS,
+                   bucket_ms: int = C.JOIN_BUCKET_MS, replicate: bool = False) -> DataFrame:
+    """Payment side of the join: renamed, with event time and join bucket(s)."""
     p = _renamed(valid_payments, PAYMENT_SIDE)
     return (
         p.withColumn("payment_time", millis_to_timestamp("payment_ts"))
-        .withColumn("p_join_bucket", F.floor(F.col("payment_ts") / F.lit(bucket_ms)))
+        .withColumn("p_join_bucket", _join_buckets("payment_ts", within_ms, bucket_ms, replicate))
     )
 
 
@@ -125,6 +137,6 @@ def payment_decisions(valid_checkouts: DataFrame, valid_payments: DataFrame,
                       within_ms: int = C.MATCH_WITHIN_MS,
                       bucket_ms: int = C.JOIN_BUCKET_MS) -> DataFrame:
     """Pair valid checkouts and payments of an order and decide each pair."""
-    c = keyed_checkouts(valid_checkouts, within_ms, bucket_ms)
-    p = keyed_payments(valid_payments, bucket_ms)
+    c = keyed_checkouts(valid_checkouts, within_ms, bucket_ms, replicate=True)
+    p = keyed_payments(valid_payments, within_ms, bucket_ms, replicate=False)
     return decide(pair(c, p, within_ms, bucket_ms))

@@ -213,3 +213,22 @@ def review_audit_sample(spark: SparkSession, base: str) -> DataFrame:
         "expected_amount", "paid_amount", "fraud_score",
     )
     return sketches.sample_per_group(review, ["event_date", "decision"], 50)
+
+
+def payment_failure_model(spark: SparkSession, base: str) -> DataFrame:
+    """Held-out payment failure probabilities from a model trained on older pairs."""
+    from orderflow.operators import models
+    return models.payment_failure_scores(payment_decisions(spark, base))
+
+
+def checkout_abandonment_model(spark: SparkSession, base: str) -> DataFrame:
+    """Held-out probabilities that a valid checkout stays unpaid."""
+    from orderflow.operators import models
+    vc, vp = valid_checkouts(spark, base), valid_payments(spark, base)
+    return models.abandonment_scores(vc, matching.checkouts_in_pairs(vc, vp, matched=False))
+
+
+def amount_anomaly_detector(spark: SparkSession, base: str) -> DataFrame:
+    """Decision pairs scored for unusual paid amounts per product, tier and gateway."""
+    from orderflow.operators import models
+    return models.amount_anomalies(payment_decisions(spark, base), tables.product_catalog(spark, base))

@@ -29,6 +29,8 @@ def checkouts_in_pairs(valid_checkouts: DataFrame, valid_payments: DataFrame,
     With ready_only, only pairs that pass every payment rule count.
     """
     cols = valid_checkouts.columns
+    # Both variants project the same columns, so a plan asking for matched
+    # and ready rows shuffles each side once and reuses the exchange.
     kept = valid_checkouts.select(
         *[F.col(c).alias(_KEEP + c) for c in cols],
         F.col("order_id"),
@@ -37,7 +39,9 @@ def checkouts_in_pairs(valid_checkouts: DataFrame, valid_payments: DataFrame,
         F.timestamp_millis("event_ts").alias("checkout_time"),
         F.floor(F.col("event_ts") / F.lit(bucket_ms)).alias("join_bucket"),
     )
-    probe = keyed_payments(valid_payments, within_ms, bucket_ms, replicate=True)
+    probe = keyed_payments(valid_payments, within_ms, bucket_ms, replicate=True).select(
+        "p_order_id", "p_join_bucket", "payment_time", "payment_status", "payment_currency",
+        "paid_amount", "fraud_score")
     cond = match_condition(within_ms)
     if ready_only:
         cond = cond & _ready_condition()

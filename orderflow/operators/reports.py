@@ -366,16 +366,17 @@ def order_status(decisions: DataFrame) -> DataFrame:
 
 
 def funnel_counts(groups, valid: DataFrame, matched: DataFrame, ready: DataFrame) -> DataFrame:
-    """Valid, matched and ready checkout rows per group, from three row sets."""
-    v = valid.groupBy(*groups).agg(F.count(F.lit(1)).alias("valid_rows"))
-    m = matched.groupBy(*groups).agg(F.count(F.lit(1)).alias("matched_rows"))
-    r = ready.groupBy(*groups).agg(F.count(F.lit(1)).alias("ready_rows"))
-    joined = v.join(m, [v[g].eqNullSafe(m[g]) for g in groups], "left").select(
-        *[v[g] for g in groups], "valid_rows", "matched_rows")
-    joined = joined.join(r, [joined[g].eqNullSafe(r[g]) for g in groups], "left").select(
-        *[joined[g] for g in groups], "valid_rows", "matched_rows", "ready_rows")
-    return joined.select(
-        *groups, "valid_rows",
-        F.coalesce("matched_rows", F.lit(0)).cast("long").alias("matched_rows"),
-        F.coalesce("ready_rows", F.lit(0)).cast("long").alias("ready_rows"),
+    """Valid, matched and ready checkout rows per group, from three row sets.
+
+    The three sets are tagged and unioned into one aggregate, so the counts
+    take a single shuffle and null groups stay groups of their own.
+    """
+    def tagged(df, v, m, r):
+        return df.select(*groups, F.lit(v).alias("v"), F.lit(m).alias("m"), F.lit(r).alias("r"))
+
+    rows = tagged(valid, 1, 0, 0).unionByName(tagged(matched, 0, 1, 0)).unionByName(tagged(ready, 0, 0, 1))
+    return rows.groupBy(*groups).agg(
+        F.sum("v").cast("long").alias("valid_rows"),
+        F.sum("m").cast("long").alias("matched_rows"),
+        F.sum("r").cast("long").alias("ready_rows"),
     )

@@ -142,21 +142,21 @@ def checkout_funnel_daily(spark: SparkSession, base: str) -> DataFrame:
     events = tables.checkout_events(spark, base)
     vc, vp = valid_checkouts(spark, base), valid_payments(spark, base)
     day = local_date("event_ts").alias("event_date")
-    raw = events.where(rules.usable_event_time()).groupBy(day).agg(F.count(F.lit(1)).alias("raw_rows"))
-    with_day = [vc.withColumn("event_date", local_date("event_ts"))]
-    matched = matching.checkouts_in_pairs(vc, vp).withColumn("event_date", local_date("event_ts"))
-    ready = matching.checkouts_in_pairs(vc, vp, ready_only=True).withColumn("event_date", local_date("event_ts"))
-    counts = reports.funnel_counts(["event_date"], with_day[0], matched, ready)
-    return (
-        raw.join(counts, "event_date", "left")
-        .select(
-            "event_date", "raw_rows",
-            F.coalesce("valid_rows", F.lit(0)).cast("long").alias("valid_rows"),
-            F.coalesce("matched_rows", F.lit(0)).cast("long").alias("matched_rows"),
-            F.coalesce("ready_rows", F.lit(0)).cast("long").alias("ready_rows"),
-        )
-        .withColumn("ready_rate", F.try_divide(F.col("ready_rows").cast("double"), F.col("valid_rows").cast("double")))
-    )
+    raw = events.where(rules.usable_event_time()).select(day, F.lit(1).alias("raw"))
+    valid = vc.select(day)
+    matched = matching.checkouts_in_pairs(vc, vp).select(day)
+    ready = matching.checkouts_in_pairs(vc, vp, ready_only=True).select(day)
+
+    def tagged(df, flags):
+        return df.select("event_date", *[F.lit(f).alias(n) for n, f in zip(["a", "v", "m", "r"], flags)])
+
+    rows = (tagged(raw, [1, 0, 0, 0]).unionByName(tagged(valid, [0, 1, 0, 0]))
+            .unionByName(tagged(matched, [0, 0, 1, 0])).unionByName(tagged(ready, [0, 0, 0, 1])))
+    counts = rows.groupBy("event_date").agg(*[F.sum(c).cast("long").alias(n) for c, n in
+                                              [("a", "raw_rows"), ("v", "valid_rows"), ("m", "matched_rows"),
+                                               ("r", "ready_rows")]])
+    return counts.where(F.col("raw_rows") > 0).withColumn(
+        "ready_rate", F.try_divide(F.col("ready_rows").cast("double"), F.col("valid_rows").cast("double")))
 
 
 def sales_channel_conversion(spark: SparkSession, base: str) -> DataFrame:

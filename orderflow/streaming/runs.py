@@ -315,3 +315,15 @@ def outcomes_changelog_compaction(spark: SparkSession, base: str) -> DataFrame:
     if newest is not None:
         table.compact(spark, layout.out("outcomes"), newest)
     return table.snapshot(spark, layout.out("outcomes"))
+
+
+def order_status_upsert(spark: SparkSession, base: str) -> DataFrame:
+    """Order status kept by upserting decision batches, in payment-time order."""
+    layout = _layout(spark, "order_status_upsert")
+    source = layout.out("decision_source")
+    decisions = core.payment_decisions(spark, base)
+    with replay_settings(spark):
+        for _ in replay.replay(decisions, source, "payment_ts", SLICES):
+            stream = spark.readStream.schema(DECISION_SCHEMA).parquet(source)
+            S.run_to_end(S.order_status_stage(spark, layout, decisions=stream))
+    return S.current_order_status(spark, layout)

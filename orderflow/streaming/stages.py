@@ -285,3 +285,28 @@ def run_to_end(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+def order_status_stage(spark: SparkSession, layout: Layout, available_now: bool = True,
+                       decisions: DataFrame = None) -> StreamingQuery:
+    """Decisions -> per-batch order status upserts, published once per batch."""
+    from orderflow.operators import order_status
+    decisions = decision_stream(spark, layout) if decisions is None else decisions
+    folder = layout.out("order_status")
+
+    def _upsert(batch: DataFrame, batch_id: int) -> None:
+        P.publish(order_status.status_partials(batch), folder, batch_id)
+
+    w = decisions.writeStream.foreachBatch(_upsert).option("checkpointLocation", layout.checkpoint("order_status")) \
+        .queryName("order_status")
+    return _trigger(w, available_now).start()
+
+
+def current_order_status(spark: SparkSession, layout: Layout) -> DataFrame:
+    """The order status table: all published upserts merged per order."""
+    from orderflow.operators import order_status
+    folder = layout.out("order_status")
+    partial_schema = order_status.status_partials(
+        spark.createDataFrame([], DECISION_SCHEMA)).schema
+    partials = P.read_published(spark, folder, partial_schema)
+    return order_status.status_rows(order_status.merge_partials(partials))

@@ -275,3 +275,37 @@ def test_window_lateness_script(spark):
     assert emitted[1] == [(0, 2)]
     assert emitted[2] == [(5, 2)]
     assert emitted[3] == []
+
+
+def test_order_status_upserts_any_order(spark):
+    from orderflow.operators import order_status
+    from orderflow.plans import reference_sql as R
+    from .compare import assert_same_rows, duck
+    base = scale_dir("sf0.01")
+    assert_same_rows(runs.order_status_upsert(spark, base), duck(base), R.ORDER_STATUS_UPSERT_SQL)
+    decisions = core.payment_decisions(spark, base)
+    want = bag(order_status.status_rows(order_status.merge_partials(order_status.status_partials(decisions))))
+    parts = decisions.randomSplit([0.3, 0.3, 0.4], seed=3)
+    partials = [order_status.status_partials(p) for p in reversed(parts)]
+    merged = partials[0].unionByName(partials[1]).unionByName(partials[2])
+    assert bag(order_status.status_rows(order_status.merge_partials(merged))) == want
+    layout = S.Layout(job_folder(spark, "test_status_replay"))
+    P.publish(partials[0], layout.out("order_status"), 0)
+    P.publish(partials[1], layout.out("order_status"), 1)
+    P.publish(partials[2], layout.out("order_status"), 2)
+    assert P.publish(partials[1], layout.out("order_status"), 1) is False
+    assert bag(S.current_order_status(spark, layout)) == want
+
+
+def test_application_run_once_is_idempotent(spark):
+    from orderflow.streaming import app
+    base = scale_dir("sf0.01")
+    root = job_folder(spark, "test_app_once")
+    records = spark.read.parquet(f"{base}/topic_records.parquet")
+    records.write.parquet(f"{root}/landing")
+    stream = app.folder_records(spark, f"{root}/landing")
+    with runs.replay_settings(spark):
+        app.run_once(spark, stream, root)
+        first = spark.read.parquet(f"{root}/out/fulfillment").count()
+        app.run_once(spark, app.folder_records(spark, f"{root}/landing"), root)
+    assert spark.read.parquet(f"{root}/out/fulfillment").count() == first > 0

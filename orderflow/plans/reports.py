@@ -232,3 +232,9 @@ def amount_anomaly_detector(spark: SparkSession, base: str) -> DataFrame:
     """Decision pairs scored for unusual paid amounts per product, tier and gateway."""
     from orderflow.operators import models
     return models.amount_anomalies(payment_decisions(spark, base), tables.product_catalog(spark, base))
+
+
+def customer_email_clusters(spark: SparkSession, base: str) -> DataFrame:
+    """Customer ids linked through shared email addresses."""
+    from orderflow.operators import clusters
+    return clusters.email_clusters(valid_checkouts(spark, base))

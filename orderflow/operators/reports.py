@@ -380,3 +380,30 @@ def funnel_counts(groups, valid: DataFrame, matched: DataFrame, ready: DataFrame
         F.sum("m").cast("long").alias("matched_rows"),
         F.sum("r").cast("long").alias("ready_rows"),
     )
+
+
+def payment_retry_recovery(valid_payments: DataFrame) -> DataFrame:
+    """How often a failed payment is followed by an authorized one, per day.
+
+    Per order id (exact; '' is an order) with at least one FAILED payment:
+    it is recovered when an AUTHORIZED payment of the order has a later
+    event time than its first failure. Grouped by the local date of the
+    first failure. The per-order step is a combinable aggregate (minimum
+    and maximum times, counts), so a hot order id costs one row per task.
+    """
+    status = F.col("payment_status")
+    per_order = valid_payments.groupBy("order_id").agg(
+        F.min(F.when(status == "FAILED", F.col("event_ts"))).alias("first_failure_ts"),
+        F.max(F.when(status == C.AUTHORIZED_STATUS, F.col("event_ts"))).alias("last_authorized_ts"),
+        F.count(F.when(status == "FAILED", 1)).alias("failures"),
+    ).where(F.col("first_failure_ts").isNotNull())
+    recovered = F.coalesce(F.col("last_authorized_ts") > F.col("first_failure_ts"), F.lit(False))
+    return (
+        per_order.groupBy(local_date("first_failure_ts").alias("event_date"))
+        .agg(
+            F.count(F.lit(1)).alias("failed_orders"),
+            F.count(F.when(recovered, 1)).alias("recovered_orders"),
+            F.sum("failures").cast("long").alias("failed_payments"),
+        )
+        .withColumn("recovery_rate", _ratio(F.col("recovered_orders"), F.col("failed_orders")))
+    )

@@ -397,3 +397,17 @@ DEDUP_CHECKOUT_EVENTS_SQL = """
 SELECT event_id, min(record_ts) AS record_ts FROM checkout_events
 WHERE event_id IS NOT NULL GROUP BY event_id
 """
+
+PAYMENT_RETRY_RECOVERY_SQL = BASE_CTES + f"""
+SELECT {_ist_date('first_failure_ts')} AS event_date, count(*) AS failed_orders,
+       count(*) FILTER (WHERE last_authorized_ts > first_failure_ts) AS recovered_orders,
+       sum(failures) AS failed_payments,
+       {_ratio("count(*) FILTER (WHERE last_authorized_ts > first_failure_ts)", "count(*)")} AS recovery_rate
+FROM (SELECT order_id,
+             min(event_ts) FILTER (WHERE payment_status = 'FAILED') AS first_failure_ts,
+             max(event_ts) FILTER (WHERE payment_status = 'AUTHORIZED') AS last_authorized_ts,
+             count(*) FILTER (WHERE payment_status = 'FAILED') AS failures
+      FROM valid_payments GROUP BY order_id)
+WHERE first_failure_ts IS NOT NULL
+GROUP BY 1
+"""

@@ -238,3 +238,8 @@ def customer_email_clusters(spark: SparkSession, base: str) -> DataFrame:
     """Customer ids linked through shared email addresses."""
     from orderflow.operators import clusters
     return clusters.email_clusters(valid_checkouts(spark, base))
+
+
+def payment_retry_recovery(spark: SparkSession, base: str) -> DataFrame:
+    """Daily share of orders whose failed payment was followed by an authorized one."""
+    return reports.payment_retry_recovery(valid_payments(spark, base))

@@ -38,6 +38,7 @@ EXACT = [
     ("payment_latency_stats", J.payment_latency_stats, R.PAYMENT_LATENCY_STATS_SQL),
     ("fraud_score_distribution", J.fraud_score_distribution, R.FRAUD_SCORE_DISTRIBUTION_SQL),
     ("order_status_upsert", J.order_status_upsert, R.ORDER_STATUS_UPSERT_SQL),
+    ("payment_retry_recovery", J.payment_retry_recovery, R.PAYMENT_RETRY_RECOVERY_SQL),
 ]
 
 

@@ -56,18 +56,17 @@ def _field(name: str) -> Column:
     return F.col(_PARSED).getField(name)
 
 
-def _json_type(name: str) -> Column:
-    return F.schema_of_variant(_field(name))
-
-
-def _is_absent_or_null(name: str) -> Column:
-    v = _field(name)
-    return v.isNull() | F.is_variant_null(v)
+def _type_col(name: str) -> str:
+    return f"_type_{name}"
 
 
 def _field_ok(name: str, dtype) -> Column:
-    """True when the field is absent, JSON null, or of its declared type."""
-    t = _json_type(name)
+    """True when the field is absent, JSON null, or of its declared type.
+
+    Reads the field's JSON type from its precomputed `_type_<name>` column.
+    """
+    t = F.col(_type_col(name))
+    absent = t.isNull() | (t == "VOID")
     if isinstance(dtype, StringType):
         ok = t == "STRING"
     elif isinstance(dtype, LongType):
@@ -81,7 +80,12 @@ def _field_ok(name: str, dtype) -> Column:
         ok = numeric & ~F.isnan(as_double) & (F.abs(as_double) != float("inf"))
     else:
         raise TypeError(f"unsupported field type {dtype}")
-    return _is_absent_or_null(name) | F.coalesce(ok, F.lit(False))
+    return absent | F.coalesce(ok, F.lit(False))
+
+
+def _is_absent_or_null(name: str) -> Column:
+    v = _field(name)
+    return v.isNull() | F.is_variant_null(v)
 
 
 def _typed(name: str, dtype) -> Column:
@@ -107,7 +111,14 @@ def classify(records: DataFrame) -> DataFrame:
     Returns the input columns plus the parsed struct and `reason`.
     """
     value = F.col("record_value")
-    parsed = records.withColumn(_PARSED, F.from_json(value, _parse_schema(), JSON_OPTIONS))
+    # The parse runs inside a generator (one output row per record): a filter
+    # on anything derived from it then stays above it, instead of being
+    # pushed below the projection with the parse inlined and run twice.
+    parse = F.struct(F.from_json(value, _parse_schema(), JSON_OPTIONS).alias(_PARSED))
+    parsed = records.select("*", F.inline(F.array(parse)))
+    # The JSON type of every declared field, computed once per record, so the
+    # reason and the filters on it only compare strings.
+    parsed = parsed.select("*", *[F.schema_of_variant(_field(n)).alias(_type_col(n)) for n, _ in _ALL_FIELDS])
     topic = F.col("topic")
     known = topic.isin(list(TOPIC_FIELDS))
     types_ok = F.lit(False)
@@ -120,7 +131,7 @@ def classify(records: DataFrame) -> DataFrame:
         .when(~types_ok, REASONS[3])
         .when(~_event_ts_ok(), REASONS[4])
     )
-    return parsed.withColumn("reason", reason)
+    return parsed.withColumn("reason", reason).drop(*[_type_col(n) for n, _ in _ALL_FIELDS])
 
 
 def decoded(classified: DataFrame, topic: str) -> DataFrame:

@@ -74,38 +74,57 @@ def _start_topic_stage(spark, layout, stage, records):
     raise ValueError(stage)
 
 
+# Stages that only depend on earlier waves run side by side.
+TOPIC_WAVES = [["checkout_validation", "payment_validation"], ["decisions"], ["fulfillment", "review", "outcomes"]]
+
+
+def _run_topic_waves(spark, layout, stages, source) -> None:
+    for wave in TOPIC_WAVES:
+        queries = []
+        for stage in wave:
+            if stage in stages:
+                records = spark.readStream.schema(TOPIC_RECORD_SCHEMA).parquet(source)
+                queries.append(_start_topic_stage(spark, layout, stage, records))
+        _run(queries)
+
+
 def run_topic_application(spark: SparkSession, base: str, layout: S.Layout, stages=TOPIC_STAGES,
                           slices: int = SLICES, restart_rounds: int = 1) -> S.Layout:
     """Replay topic_records and run the given stages after every slice.
 
-    After the last slice every stage is started once more with no new
-    input (restart_rounds times), which must change no output.
+    Stages run in waves: a wave's queries run side by side and only start
+    once the waves feeding them have finished the slice. After the last
+    slice every stage is started once more with no new input
+    (restart_rounds times), which must change no output.
     """
     source = layout.out("topic_source")
     records_table = tables.topic_records(spark, base)
     with replay_settings(spark):
         for _ in replay.replay(records_table, source, "record_ts", slices):
-            for stage in stages:
-                records = spark.readStream.schema(TOPIC_RECORD_SCHEMA).parquet(source)
-                _run([_start_topic_stage(spark, layout, stage, records)])
+            _run_topic_waves(spark, layout, stages, source)
         for _ in range(restart_rounds):
-            for stage in stages:
-                records = spark.readStream.schema(TOPIC_RECORD_SCHEMA).parquet(source)
-                _run([_start_topic_stage(spark, layout, stage, records)])
+            _run_topic_waves(spark, layout, stages, source)
     return layout
 
 
-def run_table_application(spark: SparkSession, base: str, layout: S.Layout, stages,
+def run_table_application(spark: SparkSession, base: str, layout: S.Layout, waves,
                           slices: int = SLICES) -> S.Layout:
-    """Replay checkout_events and payment_events together and run the stages."""
+    """Replay checkout_events and payment_events together and run the stages.
+
+    waves: lists of stage functions (checkouts, payments) -> query; the
+    stages of a wave run side by side after the previous wave finished.
+    """
     c_src, p_src = layout.out("checkout_source"), layout.out("payment_source")
     c_tab, p_tab = tables.checkout_events(spark, base), tables.payment_events(spark, base)
     with replay_settings(spark):
         for _ in replay.replay_together([c_tab, p_tab], [c_src, p_src], "record_ts", slices):
-            for stage in stages:
-                checkouts = spark.readStream.schema(CHECKOUT_TABLE_SCHEMA).parquet(c_src)
-                payments = spark.readStream.schema(PAYMENT_TABLE_SCHEMA).parquet(p_src)
-                _run([stage(checkouts, payments)])
+            for wave in waves:
+                queries = []
+                for stage in wave:
+                    checkouts = spark.readStream.schema(CHECKOUT_TABLE_SCHEMA).parquet(c_src)
+                    payments = spark.readStream.schema(PAYMENT_TABLE_SCHEMA).parquet(p_src)
+                    queries.append(stage(checkouts, payments))
+                _run(queries)
     return layout
 
 
@@ -226,7 +245,7 @@ def _validate_tables(spark, layout):
 def stream_valid_checkouts(spark: SparkSession, base: str) -> DataFrame:
     """Valid checkouts of the checkout table read as a stream."""
     layout = _layout(spark, "stream_valid_checkouts")
-    run_table_application(spark, base, layout, _validate_tables(spark, layout)[:1])
+    run_table_application(spark, base, layout, [_validate_tables(spark, layout)[:1]])
     return P.read_published(spark, layout.out("valid_checkouts"), S.VALID_CHECKOUT_SCHEMA) \
         .select(*VALID_CHECKOUT_COLUMNS)
 
@@ -240,7 +259,7 @@ def _join_stage(spark, layout):
 def stream_interval_join(spark: SparkSession, base: str) -> DataFrame:
     """Decision pairs of the event tables joined as streams."""
     layout = _layout(spark, "stream_interval_join")
-    run_table_application(spark, base, layout, _validate_tables(spark, layout) + [_join_stage(spark, layout)])
+    run_table_application(spark, base, layout, [_validate_tables(spark, layout), [_join_stage(spark, layout)]])
     return _sink_output(spark, layout.out("decisions"), DECISION_SCHEMA).select(
         "order_id", "checkout_event_id", "payment_event_id", "paid_amount", "expected_amount",
         "shipping_city", "checkout_ts", "payment_ts", "payment_latency_ms", "decision",
@@ -255,7 +274,7 @@ def stream_outcomes(spark: SparkSession, base: str) -> DataFrame:
         return S.outcomes_stage(spark, layout)
 
     run_table_application(spark, base, layout,
-                          _validate_tables(spark, layout) + [_join_stage(spark, layout), outcomes])
+                          [_validate_tables(spark, layout), [_join_stage(spark, layout)], [outcomes]])
     return table.snapshot(spark, layout.out("outcomes"))
 
 
@@ -267,7 +286,7 @@ def stream_unmatched_checkout_alerts(spark: SparkSession, base: str) -> DataFram
         rows = S.stream_unpaid_alerts(S.valid_checkout_stream(spark, layout), S.valid_payment_stream(spark, layout))
         return S.file_sink(rows, layout.out("alerts"), layout.checkpoint("alerts"), "alerts")
 
-    run_table_application(spark, base, layout, _validate_tables(spark, layout) + [alerts])
+    run_table_application(spark, base, layout, [_validate_tables(spark, layout), [alerts]])
     return _sink_output(spark, layout.out("alerts"), None)
 
 
@@ -279,7 +298,7 @@ def stream_dedup_events(spark: SparkSession, base: str) -> DataFrame:
         return S.file_sink(S.stream_first_copies(checkouts), layout.out("dedup"), layout.checkpoint("dedup"),
                            "dedup")
 
-    run_table_application(spark, base, layout, [dedup])
+    run_table_application(spark, base, layout, [[dedup]])
     return _sink_output(spark, layout.out("dedup"), CHECKOUT_TABLE_SCHEMA)
 
 

@@ -19,6 +19,23 @@ RECOMMENDED_CONF = {
 }
 
 
+# Settings for the long-running streaming application: join and window state
+# lives in RocksDB (off-heap, spills to local disk, incremental checkpoints)
+# instead of executor heap.
+STREAMING_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def apply_unset(spark: SparkSession, settings: dict) -> None:
+    """Apply settings the session does not set yet; never override the deployment."""
+    for key, value in settings.items():
+        if spark.conf.get(key, None) in (None, ""):
+            spark.conf.set(key, value)
+
+
 def local_session(app: str = "orderflow", cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
     """A local session for development, tests and single-machine runs."""
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app)

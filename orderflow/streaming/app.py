@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderflow import config as C
 from orderflow.schemas import TOPIC_RECORD_SCHEMA
+from orderflow.session import STREAMING_CONF, apply_unset
 from orderflow.sources import topics
 from orderflow.streaming import stages as S
 
@@ -74,6 +75,7 @@ def main(argv=None) -> None:
     parser.add_argument("--once", action="store_true", help="process available input, then stop")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("orderflow").getOrCreate()
+    apply_unset(spark, STREAMING_CONF)
     records = (kafka_records(spark, args.kafka_bootstrap) if args.kafka_bootstrap
                else folder_records(spark, args.records))
     if args.once:

@@ -38,6 +38,23 @@ def kafka_records(spark: SparkSession, bootstrap: str, starting: str = "earliest
     return topics.from_kafka(reader.load())
 
 
+def kafka_sink(df: DataFrame, bootstrap: str, topic: str, checkpoint: str, key: str = None,
+               available_now: bool = False):
+    """Write a stream to a Kafka topic as JSON values, keyed by a column if given.
+
+    Kafka's default partitioner hashes the key, so records with equal keys
+    land on the same partition. Needs the Spark Kafka connector.
+    """
+    from orderflow.operators.json_records import json_value
+    from pyspark.sql import functions as F
+    key_col = F.col(key).cast("string") if key else F.lit(None).cast("string")
+    records = df.select(key_col.alias("key"), json_value(df.columns).alias("value"))
+    writer = (records.writeStream.format("kafka").option("kafka.bootstrap.servers", bootstrap)
+              .option("topic", topic).option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
 def folder_records(spark: SparkSession, folder: str) -> DataFrame:
     """Raw topic records landed as Parquet files in a folder."""
     return spark.readStream.schema(TOPIC_RECORD_SCHEMA).parquet(folder)

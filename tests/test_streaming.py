@@ -234,15 +234,22 @@ def test_join_lateness_script(spark):
         (c_rows, [payment("zz", 100)]),
         ([], [payment("a", 99), payment("b", 98), payment("c", 95), payment("d", 91), payment("e", 85)]),
     ]
+    # A third batch moves both inputs 40 minutes on; the rows of minutes 85-100
+    # fall behind the 12-minute watermark and their join state is dropped.
+    batches.append(([checkout("late", 140)], [payment("late2", 140)]))
+    state_rows = []
     with runs.replay_settings(spark):
         for c, p in batches:
             for rows, schema, folder in [(c, S.VALID_CHECKOUT_SCHEMA, layout.out("valid_checkouts")),
                                          (p, S.PAYMENT_SCHEMA, layout.out("valid_payments"))]:
                 if rows:
                     P.publish(spark.createDataFrame(rows, schema), folder, len(P.published_batches(spark, folder)))
-            S.run_to_end(S.decision_stage(spark, layout))
+            q = S.decision_stage(spark, layout)
+            S.run_to_end(q)
+            state_rows.append(sum(op["numRowsTotal"] for op in q.lastProgress["stateOperators"]))
     joined = {r["order_id"] for r in spark.read.parquet(layout.out("decisions")).collect()}
     assert joined == set("abcd")
+    assert state_rows[-1] < state_rows[1]
 
 
 def test_window_lateness_script(spark):

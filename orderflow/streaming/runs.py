@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from orderflow.operators import correlation
 from orderflow.plans import core
 from orderflow.schemas import (
     CHECKOUT_TABLE_SCHEMA,

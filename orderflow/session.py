@@ -60,7 +60,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for this job")
     root = tempfile.mkdtemp(prefix="orderflow-ckpt-")
     sc.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
     return sc.getCheckpointDir() or root
 
 

@@ -407,3 +407,24 @@ def payment_retry_recovery(valid_payments: DataFrame) -> DataFrame:
         )
         .withColumn("recovery_rate", _ratio(F.col("recovered_orders"), F.col("failed_orders")))
     )
+
+
+def review_backlog_hourly(decisions: DataFrame) -> DataFrame:
+    """Review pairs per hour and decision, and how many a later ready pair resolved.
+
+    A review pair is resolved when the same order id has a ready pair with a
+    later payment time. Each order's latest ready payment time is one
+    combinable aggregate, joined back with one row per order, so a hot order
+    id never pairs its review rows with its ready rows.
+    """
+    ready = decisions.where(F.col("is_fulfillment_ready")).groupBy("order_id").agg(
+        F.max("payment_ts").alias("last_ready_ts"))
+    review = decisions.where(~F.col("is_fulfillment_ready")).select("order_id", "decision", "payment_ts")
+    resolved = F.coalesce(F.col("last_ready_ts") > F.col("payment_ts"), F.lit(False))
+    return (
+        review.join(ready, "order_id", "left")
+        .groupBy((F.floor(F.col("payment_ts") / F.lit(3_600_000)) * F.lit(3_600_000)).alias("hour_start"),
+                 "decision")
+        .agg(F.count(F.lit(1)).alias("review_pairs"), F.count(F.when(resolved, 1)).alias("resolved_pairs"))
+        .withColumn("open_pairs", F.col("review_pairs") - F.col("resolved_pairs"))
+    )

@@ -411,3 +411,13 @@ FROM (SELECT order_id,
 WHERE first_failure_ts IS NOT NULL
 GROUP BY 1
 """
+
+REVIEW_BACKLOG_HOURLY_SQL = BASE_CTES + """
+SELECT (r.payment_ts // 3600000) * 3600000 AS hour_start, r.decision, count(*) AS review_pairs,
+       count(*) FILTER (WHERE g.last_ready_ts > r.payment_ts) AS resolved_pairs,
+       count(*) - count(*) FILTER (WHERE g.last_ready_ts > r.payment_ts) AS open_pairs
+FROM (SELECT * FROM payment_decisions WHERE NOT is_fulfillment_ready) r
+LEFT JOIN (SELECT order_id, max(payment_ts) AS last_ready_ts FROM payment_decisions
+           WHERE is_fulfillment_ready GROUP BY order_id) g USING (order_id)
+GROUP BY 1, 2
+"""

@@ -243,3 +243,8 @@ def customer_email_clusters(spark: SparkSession, base: str) -> DataFrame:
 def payment_retry_recovery(spark: SparkSession, base: str) -> DataFrame:
     """Daily share of orders whose failed payment was followed by an authorized one."""
     return reports.payment_retry_recovery(valid_payments(spark, base))
+
+
+def review_backlog_hourly(spark: SparkSession, base: str) -> DataFrame:
+    """Hourly review pairs per decision, resolved by a later ready pair or still open."""
+    return reports.review_backlog_hourly(payment_decisions(spark, base))

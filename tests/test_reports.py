@@ -39,6 +39,7 @@ EXACT = [
     ("fraud_score_distribution", J.fraud_score_distribution, R.FRAUD_SCORE_DISTRIBUTION_SQL),
     ("order_status_upsert", J.order_status_upsert, R.ORDER_STATUS_UPSERT_SQL),
     ("payment_retry_recovery", J.payment_retry_recovery, R.PAYMENT_RETRY_RECOVERY_SQL),
+    ("review_backlog_hourly", J.review_backlog_hourly, R.REVIEW_BACKLOG_HOURLY_SQL),
 ]
 
 

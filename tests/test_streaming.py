@@ -316,3 +316,19 @@ def test_application_run_once_is_idempotent(spark):
         first = spark.read.parquet(f"{root}/out/fulfillment").count()
         app.run_once(spark, app.folder_records(spark, f"{root}/landing"), root)
     assert spark.read.parquet(f"{root}/out/fulfillment").count() == first > 0
+
+
+def test_stream_outcomes_within_allowed_error(spark):
+    base = scale_dir("odd")
+    got = {tuple(r[:4]): r for r in runs.stream_outcomes(spark, base).collect()}
+    c, p = tables.checkout_events(spark, base), tables.payment_events(spark, base)
+    full = {tuple(r[:4]): r for r in core.payment_outcomes(spark, base).collect()}
+    on_time = lateness_ms("record_ts", "event_ts") <= 60_000
+    early = correlation.payment_decisions(validation.valid_checkouts(c.where(on_time)),
+                                          validation.valid_payments(p.where(on_time)))
+    must = {tuple(r[:4]): r for r in outcomes.windowed_outcomes(early).collect()}
+    assert set(must) <= set(got) <= set(full)
+    for k, r in got.items():
+        assert must.get(k, [0] * 5)[4] <= r["order_count"] <= full[k]["order_count"]
+    total = sum(r["order_count"] for r in got.values())
+    assert early.count() <= total <= core.payment_decisions(spark, base).count()

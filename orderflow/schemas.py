@@ -47,6 +47,19 @@ TOPIC_RECORD_SCHEMA = _struct([
     ("record_ts", TimestampType()), ("record_key", S), ("record_value", S),
 ])
 
+# Valid checkouts: the event fields with expected_amount after the discount
+# and the value band last.
+VALID_CHECKOUT_SCHEMA = _struct(
+    CHECKOUT_FIELDS[:13] + [("expected_amount", D)] + CHECKOUT_FIELDS[13:] + [("order_value_band", S)]
+)
+# Rejected checkouts: the event fields as received and the first failing rule.
+REJECTED_CHECKOUT_SCHEMA = _struct(CHECKOUT_FIELDS + [("rejection_reason", S)])
+# Quarantined topic records: the envelope without the key, and the reason.
+QUARANTINE_SCHEMA = _struct([
+    ("topic", S), ("kafka_partition", I), ("kafka_offset", L),
+    ("record_ts", TimestampType()), ("record_value", S), ("reason", S),
+])
+
 VALID_CHECKOUT_COLUMNS = [
     "event_id", "event_ts", "order_id", "customer_id", "customer_name",
     "customer_email", "customer_tier", "product_id", "product_name",

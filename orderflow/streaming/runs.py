@@ -25,6 +25,7 @@ from orderflow.schemas import (
     REVIEW_COLUMNS,
     TOPIC_RECORD_SCHEMA,
     VALID_CHECKOUT_COLUMNS,
+    VALID_CHECKOUT_SCHEMA,
 )
 from orderflow.session import job_folder
 from orderflow.sources import replay, tables
@@ -142,7 +143,7 @@ def checkout_validation_job(spark: SparkSession, base: str) -> DataFrame:
     """Valid checkouts of the checkout topic, validated as a stream."""
     layout = run_topic_application(spark, base, _layout(spark, "checkout_validation_job"),
                                    ["checkout_validation"])
-    return P.read_published(spark, layout.out("valid_checkouts"), S.VALID_CHECKOUT_SCHEMA) \
+    return P.read_published(spark, layout.out("valid_checkouts"), VALID_CHECKOUT_SCHEMA) \
         .select(*VALID_CHECKOUT_COLUMNS)
 
 
@@ -245,7 +246,7 @@ def stream_valid_checkouts(spark: SparkSession, base: str) -> DataFrame:
     """Valid checkouts of the checkout table read as a stream."""
     layout = _layout(spark, "stream_valid_checkouts")
     run_table_application(spark, base, layout, [_validate_tables(spark, layout)[:1]])
-    return P.read_published(spark, layout.out("valid_checkouts"), S.VALID_CHECKOUT_SCHEMA) \
+    return P.read_published(spark, layout.out("valid_checkouts"), VALID_CHECKOUT_SCHEMA) \
         .select(*VALID_CHECKOUT_COLUMNS)
 
 

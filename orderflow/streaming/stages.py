@@ -21,37 +21,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructField, StructType
 
 from orderflow import config as C
 from orderflow.functions.money import exact_money, exact_score
 from orderflow.operators import correlation, routing, validation
 from orderflow.schemas import (
-    CHECKOUT_TABLE_SCHEMA,
     DECISION_SCHEMA,
     PAYMENT_SCHEMA,
-    TOPIC_RECORD_SCHEMA,
-    S,
-    D,
+    VALID_CHECKOUT_SCHEMA,
 )
 from orderflow.sources import topics
 from orderflow.streaming import publish as P
 from orderflow.streaming import table
 
-VALID_CHECKOUT_SCHEMA = StructType(
-    [f for f in CHECKOUT_TABLE_SCHEMA.fields if f.name != "record_ts"][:13]
-    + [StructField("expected_amount", D)]
-    + [f for f in CHECKOUT_TABLE_SCHEMA.fields if f.name != "record_ts"][13:]
-    + [StructField("order_value_band", S)]
-)
-REJECTED_CHECKOUT_SCHEMA = StructType(
-    [f for f in CHECKOUT_TABLE_SCHEMA.fields if f.name != "record_ts"] + [StructField("rejection_reason", S)]
-)
-QUARANTINE_SCHEMA = StructType(
-    [f for f in TOPIC_RECORD_SCHEMA.fields if f.name != "record_key"] + [StructField("reason", S)]
-)
-
-
 @dataclass
 class Layout:
     """Folders of one deployment: stage outputs and query checkpoints."""

@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 from orderflow.functions.timefmt import lateness_ms
 from orderflow.operators import correlation, outcomes, routing, validation
 from orderflow.plans import core
-from orderflow.schemas import DECISION_COLUMNS, DECISION_SCHEMA, OUTCOME_COLUMNS
+from orderflow.schemas import (
+    DECISION_COLUMNS,
+    DECISION_SCHEMA,
+    OUTCOME_COLUMNS,
+    PAYMENT_SCHEMA,
+    QUARANTINE_SCHEMA,
+    REJECTED_CHECKOUT_SCHEMA,
+    VALID_CHECKOUT_SCHEMA,
+)
 from orderflow.session import job_folder
 from orderflow.sources import tables, topics
 from orderflow.streaming import publish as P
@@ -48,9 +56,9 @@ def test_topic_validation_equals_batch(spark, topic_app):
     base, layout = topic_app
     checkouts = _decoded(spark, base, "shop.checkout.v1")
     payments = _decoded(spark, base, "shop.payment.v1")
-    valid = P.read_published(spark, layout.out("valid_checkouts"), S.VALID_CHECKOUT_SCHEMA)
-    rejected = P.read_published(spark, layout.out("rejected_checkouts"), S.REJECTED_CHECKOUT_SCHEMA)
-    quarantine = P.read_published(spark, layout.out("quarantine_checkouts"), S.QUARANTINE_SCHEMA)
+    valid = P.read_published(spark, layout.out("valid_checkouts"), VALID_CHECKOUT_SCHEMA)
+    rejected = P.read_published(spark, layout.out("rejected_checkouts"), REJECTED_CHECKOUT_SCHEMA)
+    quarantine = P.read_published(spark, layout.out("quarantine_checkouts"), QUARANTINE_SCHEMA)
     assert bag(valid) == bag(validation.valid_checkouts(checkouts))
     assert bag(rejected) == bag(validation.rejected_checkouts(checkouts))
     rec = tables.topic_records(spark, base)
@@ -58,7 +66,7 @@ def test_topic_validation_equals_batch(spark, topic_app):
     assert bag(quarantine) == bag(want_q)
     n_topic = rec.where("topic = 'shop.checkout.v1'").count()
     assert valid.count() + rejected.count() + quarantine.count() == n_topic
-    vp = P.read_published(spark, layout.out("valid_payments"), S.PAYMENT_SCHEMA)
+    vp = P.read_published(spark, layout.out("valid_payments"), PAYMENT_SCHEMA)
     assert bag(vp) == bag(validation.valid_payments(payments))
 
 
@@ -240,8 +248,8 @@ def test_join_lateness_script(spark):
     state_rows = []
     with runs.replay_settings(spark):
         for c, p in batches:
-            for rows, schema, folder in [(c, S.VALID_CHECKOUT_SCHEMA, layout.out("valid_checkouts")),
-                                         (p, S.PAYMENT_SCHEMA, layout.out("valid_payments"))]:
+            for rows, schema, folder in [(c, VALID_CHECKOUT_SCHEMA, layout.out("valid_checkouts")),
+                                         (p, PAYMENT_SCHEMA, layout.out("valid_payments"))]:
                 if rows:
                     P.publish(spark.createDataFrame(rows, schema), folder, len(P.published_batches(spark, folder)))
             q = S.decision_stage(spark, layout)

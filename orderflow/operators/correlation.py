@@ -108,9 +108,11 @@ def match_condition(within_ms: int = C.MATCH_WITHIN_MS):
 
 def pair(checkouts: DataFrame, payments: DataFrame, within_ms: int = C.MATCH_WITHIN_MS,
          bucket_ms: int = C.JOIN_BUCKET_MS) -> DataFrame:
-    """Inner interval join of prepared sides (see keyed_checkouts/payments)."""
-    if bucket_ms < 2 * within_ms:
-        raise ValueError("bucket_ms must be at least twice within_ms")
+    """Inner interval join of prepared sides (see keyed_checkouts/payments).
+
+    Any bucket width gives the same pairs; one at least twice the interval
+    keeps the replicated side to at most two copies per row.
+    """
     return checkouts.join(payments, match_condition(within_ms), "inner")
 
 

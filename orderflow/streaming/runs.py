@@ -15,14 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from orderflow.operators import routing
 from orderflow.plans import core
 from orderflow.schemas import (
     CHECKOUT_TABLE_SCHEMA,
     DECISION_SCHEMA,
-    FULFILMENT_COLUMNS,
     PAYMENT_SCHEMA,
     PAYMENT_TABLE_SCHEMA,
-    REVIEW_COLUMNS,
     TOPIC_RECORD_SCHEMA,
     VALID_CHECKOUT_COLUMNS,
     VALID_CHECKOUT_SCHEMA,
@@ -132,9 +131,17 @@ def _layout(spark: SparkSession, job: str) -> S.Layout:
     return S.Layout(job_folder(spark, job))
 
 
-def _sink_output(spark: SparkSession, folder: str, schema=None) -> DataFrame:
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(folder)
+def _sink_output(spark: SparkSession, folder: str, schema) -> DataFrame:
+    """Batch read of a file-sink output; empty when the stage never wrote."""
+    if not P.exists(spark, folder):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(folder)
+
+
+def _schema_of(build) -> StructType:
+    """Output schema of a decision consumer, from an empty decision frame."""
+    spark = SparkSession.getActiveSession()
+    return build(spark.createDataFrame([], DECISION_SCHEMA)).schema
 
 
 # ------------------------------------------------------- topic-record jobs
@@ -165,14 +172,14 @@ def fulfillment_routing_job(spark: SparkSession, base: str) -> DataFrame:
     """Fulfilment records routed from the streamed decisions."""
     layout = run_topic_application(spark, base, _layout(spark, "fulfillment_routing_job"),
                                    TOPIC_STAGES[:3] + ["fulfillment"])
-    return _sink_output(spark, layout.out("fulfillment"), None).select(*FULFILMENT_COLUMNS)
+    return _sink_output(spark, layout.out("fulfillment"), _schema_of(routing.fulfillment_orders))
 
 
 def payment_review_routing_job(spark: SparkSession, base: str) -> DataFrame:
     """Review records routed from the streamed decisions."""
     layout = run_topic_application(spark, base, _layout(spark, "payment_review_routing_job"),
                                    TOPIC_STAGES[:3] + ["review"])
-    return _sink_output(spark, layout.out("review"), None).select(*REVIEW_COLUMNS)
+    return _sink_output(spark, layout.out("review"), _schema_of(routing.review_orders))
 
 
 def payment_outcomes_table_job(spark: SparkSession, base: str) -> DataFrame:
@@ -186,7 +193,7 @@ def checkout_payment_correlation_app(spark: SparkSession, base: str) -> DataFram
     """The whole application over the topics; returns the fulfilment output."""
     layout = run_topic_application(spark, base, _layout(spark, "checkout_payment_correlation_app"),
                                    TOPIC_STAGES)
-    return _sink_output(spark, layout.out("fulfillment"), None).select(*FULFILMENT_COLUMNS)
+    return _sink_output(spark, layout.out("fulfillment"), _schema_of(routing.fulfillment_orders))
 
 
 def outcomes_pull_snapshot(spark: SparkSession, base: str) -> DataFrame:
@@ -218,7 +225,8 @@ def decisions_push_follow(spark: SparkSession, base: str) -> DataFrame:
     layout = run_topic_application(spark, base, _layout(spark, "decisions_push_follow"), TOPIC_STAGES[:3])
     with replay_settings(spark):
         S.run_to_end(follow_decisions(spark, layout, "decision_subscriber"))
-    return _sink_output(spark, layout.out("decision_subscriber"), None).select(*PUSH_DECISION_COLUMNS)
+    return _sink_output(spark, layout.out("decision_subscriber"),
+                        _schema_of(lambda d: d.select(*PUSH_DECISION_COLUMNS)))
 
 
 def outcomes_push_changelog(spark: SparkSession, base: str) -> DataFrame:
@@ -227,7 +235,8 @@ def outcomes_push_changelog(spark: SparkSession, base: str) -> DataFrame:
                                    TOPIC_STAGES[:3] + ["outcomes"])
     with replay_settings(spark):
         S.run_to_end(follow_outcome_updates(spark, layout, "outcome_subscriber"))
-    return _sink_output(spark, layout.out("outcome_subscriber"), None)
+    return _sink_output(spark, layout.out("outcome_subscriber"),
+                        table.decode_changelog(spark.createDataFrame([], table.CHANGELOG_SCHEMA)).schema)
 
 
 # ------------------------------------------------------- event-table jobs
@@ -278,6 +287,11 @@ def stream_outcomes(spark: SparkSession, base: str) -> DataFrame:
     return table.snapshot(spark, layout.out("outcomes"))
 
 
+_ALERT_SCHEMA = StructType([f for f in VALID_CHECKOUT_SCHEMA.fields if f.name in (
+    "event_id", "event_ts", "order_id", "customer_id", "expected_amount", "currency", "shipping_city",
+    "order_value_band")])
+
+
 def stream_unmatched_checkout_alerts(spark: SparkSession, base: str) -> DataFrame:
     """Alerts for valid checkouts left unpaid past their interval and grace."""
     layout = _layout(spark, "stream_unmatched_checkout_alerts")
@@ -287,7 +301,7 @@ def stream_unmatched_checkout_alerts(spark: SparkSession, base: str) -> DataFram
         return S.file_sink(rows, layout.out("alerts"), layout.checkpoint("alerts"), "alerts")
 
     run_table_application(spark, base, layout, [_validate_tables(spark, layout), [alerts]])
-    return _sink_output(spark, layout.out("alerts"), None)
+    return _sink_output(spark, layout.out("alerts"), _ALERT_SCHEMA)
 
 
 def stream_dedup_events(spark: SparkSession, base: str) -> DataFrame:

@@ -36,11 +36,42 @@ def exact_score(c) -> Column:
     return _col(c).cast(SCORE)
 
 
+# Magnitude up to which a value is summed exactly; beyond it (or for NaN and
+# infinities) the group falls back to a plain double sum.
+EXACT_LIMIT = 1e24
+
+
+def _exactable(x: Column) -> Column:
+    return ~F.isnan(x) & (F.abs(x) < EXACT_LIMIT)
+
+
+def exact_sum_parts(c):
+    """Aggregates behind sum_money: exact decimal sum, double sum, inexact count."""
+    x = _col(c)
+    return (
+        F.sum(F.when(_exactable(x), exact_money(x))),
+        F.sum(x),
+        F.count(F.when(~_exactable(x), 1)),
+    )
+
+
+def finish_money_sum(exact: Column, plain: Column, inexact: Column, places: int = 2) -> Column:
+    """The rounded sum from exact_sum_parts' results."""
+    return F.when(inexact > 0, F.round(plain, places)).otherwise(
+        F.round(exact, places).cast(DoubleType()))
+
+
 def sum_money(c, places: int = 2) -> Column:
-    """Order-independent sum of a money column, rounded half up."""
-    return F.round(F.sum(exact_money(c)), places).cast(DoubleType())
+    """Order-independent sum of a money column, rounded half up.
+
+    Exact on the decimal values of the inputs; a group holding a NaN, an
+    infinity or an absurdly large value gets the IEEE double sum instead.
+    """
+    return finish_money_sum(*exact_sum_parts(c), places=places)
 
 
 def mean_score(c, places: int = 3) -> Column:
     """Order-independent mean of a score column, rounded half up."""
-    return F.round(F.avg(exact_score(c)), places).cast(DoubleType())
+    x = _col(c)
+    exact = F.round(F.avg(F.when(_exactable(x), exact_score(x))), places).cast(DoubleType())
+    return F.when(F.count(F.when(~_exactable(x), 1)) > 0, F.round(F.avg(x), places)).otherwise(exact)

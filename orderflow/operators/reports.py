@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderflow import config as C
-from orderflow.functions.money import exact_money, exact_score, sum_money
+from orderflow.functions.money import exact_score, sum_money
 from orderflow.functions.timefmt import lateness_ms, local_date
 from orderflow.operators.outcomes import pair_event_ts
 
@@ -91,7 +91,7 @@ def customer_order_summary(valid_checkouts: DataFrame, decisions: DataFrame) ->
     )
     pairs = decisions.groupBy("customer_id").agg(
         F.count(F.when(ready, 1)).alias("ready_pairs"),
-        F.round(F.sum(F.when(ready, exact_money("paid_amount"))), 2).cast("double").alias("ready_paid_total"),
+        sum_money(F.when(ready, F.col("paid_amount"))).alias("ready_paid_total"),
         F.count(F.when(~ready, 1)).alias("review_pairs"),
     )
     return (

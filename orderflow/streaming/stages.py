@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderflow import config as C
-from orderflow.functions.money import exact_money, exact_score
+from orderflow.functions.money import exact_score, exact_sum_parts, finish_money_sum
 from orderflow.operators import correlation, routing, validation
 from orderflow.schemas import (
     DECISION_SCHEMA,
@@ -198,16 +198,18 @@ def stream_outcomes(decisions: DataFrame, size_ms: int = C.OUTCOME_WINDOW_MS,
     timed = decisions.withColumn(
         "pair_time", F.timestamp_millis(F.greatest("checkout_ts", "payment_ts"))
     ).withWatermark("pair_time", f"{grace_ms // 1000} seconds")
+    exact, plain, inexact = exact_sum_parts("paid_amount")
     agg = timed.groupBy(F.window("pair_time", f"{size_ms // 1000} seconds"), "shipping_city", "decision").agg(
         F.count(F.lit(1)).alias("order_count"),
-        F.sum(exact_money("paid_amount")).alias("paid_sum"),
+        exact.alias("paid_exact"), plain.alias("paid_plain"), inexact.alias("paid_inexact"),
         F.avg(exact_score("fraud_score")).alias("score_mean"),
     )
     return agg.select(
         F.unix_millis(F.col("window.start")).alias("window_start"),
         F.unix_millis(F.col("window.end")).alias("window_end"),
         "shipping_city", "decision", "order_count",
-        F.round("paid_sum", 2).cast("double").alias("total_payment_amount"),
+        finish_money_sum(F.col("paid_exact"), F.col("paid_plain"), F.col("paid_inexact"))
+        .alias("total_payment_amount"),
         F.round("score_mean", 3).cast("double").alias("average_fraud_score"),
     )
 

@@ -154,3 +154,17 @@ def test_window_assignment_uses_later_time(spark):
     windows = {r["window_start"]: r["order_count"] for r in outcomes.windowed_outcomes(d).collect()}
     assert windows == {T0: 1, T0 + 5 * m: 1, T0 + 10 * m: 1}
     assert outcomes.windowed_outcomes(d).where(F.col("window_end") - F.col("window_start") != 300000).count() == 0
+
+
+def test_money_sums_exact_and_robust(spark):
+    from orderflow.functions.money import mean_score, sum_money
+    # Made-up amounts: 1.0049999999999999 is the double whose shortest form is 1.005, so
+    # group a sums to the tie 1.015 on shortest forms; group b holds an infinity.
+    rows = [("a", 0.005), ("a", 0.005), ("a", 1.0049999999999999), ("b", 1e300), ("b", float("inf")),
+            ("c", 0.1), ("c", 0.2), ("d", None)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    got = {r["g"]: r["s"] for r in df.groupBy("g").agg(sum_money("x").alias("s")).collect()}
+    assert got["a"] == 1.02 and got["c"] == 0.3 and got["b"] == float("inf") and got["d"] is None
+    scores = spark.createDataFrame([("a", 0.0015), ("a", 0.001), ("b", 0.0005)], "g string, x double")
+    means = {r["g"]: r["m"] for r in scores.groupBy("g").agg(mean_score("x").alias("m")).collect()}
+    assert means == {"a": 0.001, "b": 0.001}

@@ -10,6 +10,12 @@ from pyspark.sql import functions as F
 from orderflow.config import LOCAL_OFFSET_MS
 
 DAY_MS = 86_400_000
+# Epoch milliseconds a Spark timestamp (microseconds in a long) can hold.
+TIMESTAMP_MS_LIMIT = 9_223_372_036_854
+
+
+def _in_range(c: Column) -> Column:
+    return F.abs(c) <= F.lit(TIMESTAMP_MS_LIMIT)
 
 
 def _col(c) -> Column:
@@ -17,12 +23,20 @@ def _col(c) -> Column:
 
 
 def local_date(ts_ms, offset_ms: int = LOCAL_OFFSET_MS) -> Column:
-    """Calendar date of an epoch-millisecond instant at a fixed UTC offset."""
-    return F.date_from_unix_date(F.floor((_col(ts_ms) + F.lit(offset_ms)) / F.lit(DAY_MS)).cast("int"))
+    """Calendar date of an epoch-millisecond instant at a fixed UTC offset.
+
+    Null for instants outside the range of a timestamp.
+    """
+    c = _col(ts_ms)
+    day = F.floor((c + F.lit(offset_ms)) / F.lit(DAY_MS))
+    return F.when(_in_range(c), F.date_from_unix_date(day.cast("int")))
 
 
 def local_time_string(ts_ms, offset_ms: int = LOCAL_OFFSET_MS) -> Column:
-    """'yyyy-MM-dd HH:mm:ss' of an epoch-millisecond instant at a fixed offset."""
+    """'yyyy-MM-dd HH:mm:ss' of an epoch-millisecond instant at a fixed offset.
+
+    Null for instants outside the range of a timestamp.
+    """
     shifted = _col(ts_ms) + F.lit(offset_ms)
     day = F.floor(shifted / F.lit(DAY_MS))
     ms_of_day = shifted - day * F.lit(DAY_MS)
@@ -34,10 +48,11 @@ def local_time_string(ts_ms, offset_ms: int = LOCAL_OFFSET_MS) -> Column:
     def two(x):
         return F.lpad(x.cast("string"), 2, "0")
 
-    return F.concat(
+    text = F.concat(
         F.date_from_unix_date(day.cast("int")).cast("string"), F.lit(" "),
         two(hh), F.lit(":"), two(mm), F.lit(":"), two(ss),
     )
+    return F.when(_in_range(_col(ts_ms)), text)
 
 
 def bucket_start(ts_ms, width_ms: int) -> Column:
@@ -46,8 +61,9 @@ def bucket_start(ts_ms, width_ms: int) -> Column:
 
 
 def millis_to_timestamp(ts_ms) -> Column:
-    """Epoch milliseconds as a Spark timestamp (an instant)."""
-    return F.timestamp_millis(_col(ts_ms))
+    """Epoch milliseconds as a Spark timestamp (an instant); null when out of range."""
+    c = _col(ts_ms)
+    return F.when(_in_range(c), F.timestamp_millis(c))
 
 
 def lateness_ms(record_ts, event_ts_ms) -> Column:

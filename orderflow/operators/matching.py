@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow import config as C
+from orderflow.functions.timefmt import millis_to_timestamp
 from orderflow.functions import rules
 from orderflow.operators.correlation import keyed_checkouts, keyed_payments, match_condition
 
@@ -36,7 +37,7 @@ def checkouts_in_pairs(valid_checkouts: DataFrame, valid_payments: DataFrame,
         F.col("order_id"),
         F.col("currency").alias("order_currency"),
         F.col("expected_amount"),
-        F.timestamp_millis("event_ts").alias("checkout_time"),
+        millis_to_timestamp("event_ts").alias("checkout_time"),
         F.floor(F.col("event_ts") / F.lit(bucket_ms)).alias("join_bucket"),
     )
     probe = keyed_payments(valid_payments, within_ms, bucket_ms, replicate=True).select(
@@ -57,7 +58,7 @@ def payments_in_pairs(valid_checkouts: DataFrame, valid_payments: DataFrame,
     kept = valid_payments.select(
         *[F.col(c).alias(_KEEP + c) for c in cols],
         F.col("order_id").alias("p_order_id"),
-        F.timestamp_millis("event_ts").alias("payment_time"),
+        millis_to_timestamp("event_ts").alias("payment_time"),
         F.floor(F.col("event_ts") / F.lit(bucket_ms)).alias("p_join_bucket"),
     )
     probe = keyed_checkouts(valid_checkouts, within_ms, bucket_ms, replicate=True)

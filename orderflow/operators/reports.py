@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from orderflow import config as C
 from orderflow.functions.money import exact_score, sum_money
-from orderflow.functions.timefmt import lateness_ms, local_date
+from orderflow.functions.timefmt import lateness_ms, local_date, millis_to_timestamp
 from orderflow.operators.outcomes import pair_event_ts
 
 
@@ -34,7 +34,7 @@ def decision_mix_by_city_day(decisions: DataFrame) -> DataFrame:
 def gateway_authorization_rate_hourly(valid_payments: DataFrame) -> DataFrame:
     """Hourly authorization and failure counts and rate per gateway."""
     status = F.col("payment_status")
-    hour = F.timestamp_millis(F.floor(F.col("event_ts") / F.lit(3_600_000)) * F.lit(3_600_000))
+    hour = millis_to_timestamp(F.floor(F.col("event_ts") / F.lit(3_600_000)) * F.lit(3_600_000))
     return (
         valid_payments.groupBy("gateway", hour.alias("hour_start"))
         .agg(

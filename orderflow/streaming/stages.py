@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderflow import config as C
+from orderflow.functions.timefmt import millis_to_timestamp
 from orderflow.functions.money import exact_score, exact_sum_parts, finish_money_sum
 from orderflow.operators import correlation, routing, validation
 from orderflow.schemas import (
@@ -196,7 +197,7 @@ def stream_outcomes(decisions: DataFrame, size_ms: int = C.OUTCOME_WINDOW_MS,
     state is dropped and later pairs for it are ignored.
     """
     timed = decisions.withColumn(
-        "pair_time", F.timestamp_millis(F.greatest("checkout_ts", "payment_ts"))
+        "pair_time", millis_to_timestamp(F.greatest("checkout_ts", "payment_ts"))
     ).withWatermark("pair_time", f"{grace_ms // 1000} seconds")
     exact, plain, inexact = exact_sum_parts("paid_amount")
     agg = timed.groupBy(F.window("pair_time", f"{size_ms // 1000} seconds"), "shipping_city", "decision").agg(
@@ -240,7 +241,7 @@ def stream_unpaid_alerts(valid_checkouts: DataFrame, valid_payments: DataFrame,
             "shipping_city", "order_value_band"]
     c = valid_checkouts.select(
         *cols,
-        F.timestamp_millis("event_ts").alias("checkout_time"),
+        millis_to_timestamp("event_ts").alias("checkout_time"),
         F.floor(F.col("event_ts") / F.lit(bucket_ms)).alias("join_bucket"),
     ).withWatermark("checkout_time", delay)
     p = correlation.keyed_payments(valid_payments, within_ms, bucket_ms, replicate=True) \

@@ -168,3 +168,13 @@ def test_money_sums_exact_and_robust(spark):
     scores = spark.createDataFrame([("a", 0.0015), ("a", 0.001), ("b", 0.0005)], "g string, x double")
     means = {r["g"]: r["m"] for r in scores.groupBy("g").agg(mean_score("x").alias("m")).collect()}
     assert means == {"a": 0.001, "b": 0.001}
+
+
+def test_time_helpers_survive_extreme_instants(spark):
+    from orderflow.functions.timefmt import local_date, local_time_string, millis_to_timestamp
+    df = spark.createDataFrame([(0,), (-1,), (253402300799999,), (9_000_000_000_000_000_000,)], "t long")
+    rows = df.select(local_date("t").cast("string").alias("d"), local_time_string("t").alias("s"),
+                     millis_to_timestamp("t").alias("ts")).collect()
+    assert rows[0]["s"] == "1970-01-01 05:30:00" and rows[1]["s"] == "1970-01-01 05:29:59"
+    assert rows[2]["s"] is None or rows[2]["s"].endswith("05:29:59")
+    assert rows[3]["d"] is None and rows[3]["s"] is None and rows[3]["ts"] is None

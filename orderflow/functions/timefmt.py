@@ -14,8 +14,12 @@ DAY_MS = 86_400_000
 TIMESTAMP_MS_LIMIT = 9_223_372_036_854
 
 
-def _in_range(c: Column) -> Column:
-    return F.abs(c) <= F.lit(TIMESTAMP_MS_LIMIT)
+def in_timestamp_range(c) -> Column:
+    """True when epoch milliseconds fit a Spark timestamp."""
+    return F.abs(_col(c)) <= F.lit(TIMESTAMP_MS_LIMIT)
+
+
+_in_range = in_timestamp_range
 
 
 def _col(c) -> Column:
@@ -68,4 +72,4 @@ def millis_to_timestamp(ts_ms) -> Column:
 
 def lateness_ms(record_ts, event_ts_ms) -> Column:
     """Arrival lateness: broker time minus business time, in milliseconds."""
-    return F.unix_millis(_col(record_ts)) - _col(event_ts_ms)
+    return F.try_subtract(F.unix_millis(_col(record_ts)), _col(event_ts_ms))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from orderflow import config as C
 from orderflow.functions import rules
-from orderflow.functions.timefmt import local_time_string, millis_to_timestamp
+from orderflow.functions.timefmt import in_timestamp_range, local_time_string, millis_to_timestamp
 from orderflow.schemas import DECISION_COLUMNS
 
 CHECKOUT_SIDE = {
@@ -63,12 +63,16 @@ def _renamed(df: DataFrame, mapping: dict) -> DataFrame:
 
 
 def _join_buckets(ts: str, within_ms: int, bucket_ms: int, replicate: bool):
-    """The bucket, or the buckets touched by +-within_ms, of an event time."""
+    """The bucket, or the buckets touched by +-within_ms, of an event time.
+
+    Times outside the timestamp range get no bucket and so match nothing.
+    """
+    ok = in_timestamp_range(ts)
     if not replicate:
-        return F.floor(F.col(ts) / F.lit(bucket_ms))
+        return F.when(ok, F.floor(F.col(ts) / F.lit(bucket_ms)))
     lo = F.floor((F.col(ts) - F.lit(within_ms)) / F.lit(bucket_ms))
     hi = F.floor((F.col(ts) + F.lit(within_ms)) / F.lit(bucket_ms))
-    return F.explode(F.sequence(lo, hi))
+    return F.explode(F.when(ok, F.sequence(lo, hi)))
 
 
 def keyed_checkouts(valid_checkouts: DataFrame, within_ms: int = C.MATCH_WITHIN_MS,

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow import config as C
-from orderflow.functions.timefmt import millis_to_timestamp
+from orderflow.functions.timefmt import in_timestamp_range, millis_to_timestamp
 from orderflow.functions import rules
 from orderflow.operators.correlation import keyed_checkouts, keyed_payments, match_condition
 
@@ -38,7 +38,7 @@ def checkouts_in_pairs(valid_checkouts: DataFrame, valid_payments: DataFrame,
         F.col("currency").alias("order_currency"),
         F.col("expected_amount"),
         millis_to_timestamp("event_ts").alias("checkout_time"),
-        F.floor(F.col("event_ts") / F.lit(bucket_ms)).alias("join_bucket"),
+        F.when(in_timestamp_range("event_ts"), F.floor(F.col("event_ts") / F.lit(bucket_ms))).alias("join_bucket"),
     )
     probe = keyed_payments(valid_payments, within_ms, bucket_ms, replicate=True).select(
         "p_order_id", "p_join_bucket", "payment_time", "payment_status", "payment_currency",
@@ -59,7 +59,7 @@ def payments_in_pairs(valid_checkouts: DataFrame, valid_payments: DataFrame,
         *[F.col(c).alias(_KEEP + c) for c in cols],
         F.col("order_id").alias("p_order_id"),
         millis_to_timestamp("event_ts").alias("payment_time"),
-        F.floor(F.col("event_ts") / F.lit(bucket_ms)).alias("p_join_bucket"),
+        F.when(in_timestamp_range("event_ts"), F.floor(F.col("event_ts") / F.lit(bucket_ms))).alias("p_join_bucket"),
     )
     probe = keyed_checkouts(valid_checkouts, within_ms, bucket_ms, replicate=True)
     out = kept.join(probe, match_condition(within_ms), "left_semi" if matched else "left_anti")

@@ -178,3 +178,10 @@ def test_time_helpers_survive_extreme_instants(spark):
     assert rows[0]["s"] == "1970-01-01 05:30:00" and rows[1]["s"] == "1970-01-01 05:29:59"
     assert rows[2]["s"] is None or rows[2]["s"].endswith("05:29:59")
     assert rows[3]["d"] is None and rows[3]["s"] is None and rows[3]["ts"] is None
+
+
+def test_join_ignores_instants_beyond_timestamps(spark):
+    big = 9_000_000_000_000_000_000
+    rows = decide(spark, [checkout(), checkout(event_id="c_big", event_ts=big)],
+                  [payment(), payment(event_id="p_big", event_ts=big)]).collect()
+    assert [(r["checkout_event_id"], r["payment_event_id"]) for r in rows] == [("c1", "p1")]

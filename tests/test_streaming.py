@@ -340,3 +340,21 @@ def test_stream_outcomes_within_allowed_error(spark):
         assert must.get(k, [0] * 5)[4] <= r["order_count"] <= full[k]["order_count"]
     total = sum(r["order_count"] for r in got.values())
     assert early.count() <= total <= core.payment_decisions(spark, base).count()
+
+
+def test_stream_equals_batch_in_one_micro_batch(spark):
+    """With every record in one micro-batch nothing is late, so the stream equals the batch."""
+    base = scale_dir("sf0.01")
+    layout = S.Layout(job_folder(spark, "test_parity"))
+
+    def join(checkouts, payments):
+        return S.decision_stage(spark, layout)
+
+    def outcomes_stage(checkouts, payments):
+        return S.outcomes_stage(spark, layout)
+
+    runs.run_table_application(spark, base, layout, [runs._validate_tables(spark, layout), [join],
+                                                     [outcomes_stage]], slices=1)
+    decisions = spark.read.schema(DECISION_SCHEMA).parquet(layout.out("decisions"))
+    assert bag(decisions) == bag(core.payment_decisions(spark, base))
+    assert bag(table.snapshot(spark, layout.out("outcomes"))) == bag(core.payment_outcomes(spark, base))

@@ -88,13 +88,14 @@ def _run_topic_waves(spark, layout, stages, source) -> None:
 
 
 def run_topic_application(spark: SparkSession, base: str, layout: S.Layout, stages=TOPIC_STAGES,
-                          slices: int = SLICES, restart_rounds: int = 1) -> S.Layout:
+                          slices: int = SLICES, restart_rounds: int = 0) -> S.Layout:
     """Replay topic_records and run the given stages after every slice.
 
     Stages run in waves: a wave's queries run side by side and only start
-    once the waves feeding them have finished the slice. After the last
-    slice every stage is started once more with no new input
-    (restart_rounds times), which must change no output.
+    once the waves feeding them have finished the slice; every slice
+    restarts each stage from its checkpoint. With restart_rounds, every
+    stage is started that many more times after the last slice with no new
+    input, which must change no output.
     """
     source = layout.out("topic_source")
     records_table = tables.topic_records(spark, base)
@@ -192,7 +193,7 @@ def payment_outcomes_table_job(spark: SparkSession, base: str) -> DataFrame:
 def checkout_payment_correlation_app(spark: SparkSession, base: str) -> DataFrame:
     """The whole application over the topics; returns the fulfilment output."""
     layout = run_topic_application(spark, base, _layout(spark, "checkout_payment_correlation_app"),
-                                   TOPIC_STAGES)
+                                   TOPIC_STAGES, restart_rounds=1)
     return _sink_output(spark, layout.out("fulfillment"), _schema_of(routing.fulfillment_orders))
 
 

@@ -60,6 +60,9 @@ def folder_records(spark: SparkSession, folder: str) -> DataFrame:
     return spark.readStream.schema(TOPIC_RECORD_SCHEMA).parquet(folder)
 
 
+# Micro-batches between compactions of the outcomes changelog.
+COMPACT_EVERY = 100
+
 # The stages in pipeline order: (spark, records, layout, available_now) -> query.
 STAGES = [
     lambda spark, records, layout, once: S.checkout_topic_validation(spark, records, layout, once),
@@ -67,7 +70,7 @@ STAGES = [
     lambda spark, records, layout, once: S.decision_stage(spark, layout, once),
     lambda spark, records, layout, once: S.fulfillment_stage(spark, layout, once),
     lambda spark, records, layout, once: S.review_stage(spark, layout, once),
-    lambda spark, records, layout, once: S.outcomes_stage(spark, layout, once),
+    lambda spark, records, layout, once: S.outcomes_stage(spark, layout, once, compact_every=COMPACT_EVERY),
 ]
 
 

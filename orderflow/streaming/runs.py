@@ -323,14 +323,14 @@ _TIMED_DECISIONS = StructType(DECISION_SCHEMA.fields + [StructField("pair_ts", L
 
 
 def write_outcome_changelog(spark: SparkSession, decisions: DataFrame, layout: S.Layout,
-                            slices: int = SLICES) -> None:
+                            slices: int = SLICES, compact_every: int = None) -> None:
     """Feed decisions, in pair event-time order, through the outcomes stage."""
     source = layout.out("decision_source")
     ordered = decisions.withColumn("pair_ts", F.greatest("checkout_ts", "payment_ts"))
     with replay_settings(spark):
         for _ in replay.replay(ordered, source, "pair_ts", slices):
             stream = spark.readStream.schema(_TIMED_DECISIONS).parquet(source)
-            S.run_to_end(S.outcomes_stage(spark, layout, decisions=stream))
+            S.run_to_end(S.outcomes_stage(spark, layout, decisions=stream, compact_every=compact_every))
 
 
 def table_changelog_sink(spark: SparkSession, base: str) -> DataFrame:

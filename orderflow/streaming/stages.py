@@ -216,11 +216,15 @@ def stream_outcomes(decisions: DataFrame, size_ms: int = C.OUTCOME_WINDOW_MS,
 
 
 def outcomes_stage(spark: SparkSession, layout: Layout, available_now: bool = True,
-                   decisions: DataFrame = None) -> StreamingQuery:
-    """Decisions -> changelog of the five-minute outcomes table."""
+                   decisions: DataFrame = None, compact_every: int = None) -> StreamingQuery:
+    """Decisions -> changelog of the five-minute outcomes table.
+
+    compact_every: compact closed windows of the changelog every that many
+    micro-batches, so snapshot reads stay bounded on a long-running table.
+    """
     decisions = decision_stream(spark, layout) if decisions is None else decisions
     w = (stream_outcomes(decisions).writeStream.outputMode("update")
-         .foreachBatch(table.publish_updates(layout.out("outcomes")))
+         .foreachBatch(table.publish_updates(layout.out("outcomes"), compact_every))
          .option("checkpointLocation", layout.checkpoint("outcomes")).queryName("outcomes"))
     return _trigger(w, available_now).start()
 

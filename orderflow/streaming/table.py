@@ -56,10 +56,20 @@ def decode_changelog(records: DataFrame) -> DataFrame:
              "v.total_payment_amount", "v.average_fraud_score", "update_seq")
 
 
-def publish_updates(folder: str):
-    """foreachBatch function publishing each batch of updated groups once."""
+def publish_updates(folder: str, compact_every: int = None, grace_ms: int = C.OUTCOME_GRACE_MS):
+    """foreachBatch function publishing each batch of updated groups once.
+
+    With compact_every, every that many batches the changelog is compacted.
+    The newest pair event time is bounded from below by the latest window
+    start updated in the batch (each updated window holds a pair at least
+    that late), so compaction never closes a window that is still open.
+    """
     def _publish(batch: DataFrame, batch_id: int) -> None:
         P.publish(to_changelog(batch, batch_id), folder, batch_id)
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            newest = batch.agg(F.max("window_start")).first()[0]
+            if newest is not None:
+                compact(batch.sparkSession, folder, newest, grace_ms)
     return _publish
 
 

@@ -358,3 +358,12 @@ def test_stream_equals_batch_in_one_micro_batch(spark):
     decisions = spark.read.schema(DECISION_SCHEMA).parquet(layout.out("decisions"))
     assert bag(decisions) == bag(core.payment_decisions(spark, base))
     assert bag(table.snapshot(spark, layout.out("outcomes"))) == bag(core.payment_outcomes(spark, base))
+
+
+def test_outcomes_stage_compacts_as_it_goes(spark):
+    base = scale_dir("sf0.01")
+    layout = S.Layout(job_folder(spark, "test_auto_compaction"))
+    runs.write_outcome_changelog(spark, core.payment_decisions(spark, base), layout, slices=5, compact_every=2)
+    folder = layout.out("outcomes")
+    assert P.published_batches(spark, folder, P.COMPACT_PREFIX)
+    assert bag(table.snapshot(spark, folder)) == bag(core.payment_outcomes(spark, base))

@@ -291,7 +291,9 @@ def _links_within(docs: DataFrame, near: DataFrame, n: int, percent: int) -> Dat
     blocks = near.groupBy("component").agg(F.ceil(F.sum("size") / BLOCK_GRAMS).cast("int").alias("blocks"))
     members = near.join(blocks, "component").select("first_id", F.col("set_key").alias("own_key"), "component", "blocks")
     tasks = max(1, math.ceil((near.agg(F.sum("size")).first()[0] or 0) / (BLOCK_GRAMS / 4)))
-    texts = docs.select("doc_id", "text").join(members, F.col("doc_id").eqNullSafe(F.col("first_id")))
+    # The members grow with the corpus, so they are never broadcast.
+    wanted = members.hint("merge")
+    texts = docs.select("doc_id", "text").join(wanted, F.col("doc_id").eqNullSafe(F.col("first_id")))
 
     def start() -> Callable:
         def compute(batch: list[str | None]) -> tuple[list, list]:

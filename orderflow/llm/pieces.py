@@ -10,6 +10,7 @@ from __future__ import annotations
 import functools
 import os
 import re
+from array import array
 from collections.abc import Callable
 
 #: Pieces remembered in each of two generations.
@@ -18,6 +19,11 @@ MAX_HELD = 400_000
 _LOOSE_SPACE = re.compile(r" (?:\s|$)")
 _SPACE = re.compile(r" (?=\S)")
 
+_LETTERS = "([A-Za-zªµºÀ-ÖØ-öø-ÿ]+)"
+#: A word, perhaps after a space and before a full stop or comma, and perhaps another
+#: one on the next line.
+_PLAIN = re.compile(f"( ?){_LETTERS}([.,]?)(?:(\n){_LETTERS}([.,]?))?")
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """Path of a vocabulary file; the folder defaults to TOKENIZER_DIR."""
@@ -61,23 +67,56 @@ class PieceEncoder:
 
 
 def library_encoder(definition: str) -> Callable[[list[str]], list[bytes]]:
-    """Encode pieces with a tokenizers definition (the JSON text), special tokens as plain text."""
+    """Encode pieces with a tokenizers definition (the JSON text), special tokens as plain text.
+
+    Most pieces are plain words. These skip the library's normalising and splitting,
+    whose result is known for them, and go straight to its model.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     import numpy as np
     from tokenizers import Tokenizer
+    from tokenizers.pre_tokenizers import ByteLevel
 
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
+    tokenize, as_bytes = tokenizer.model.tokenize, ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+
+    def pack(ids: list[int]) -> bytes:
+        return array("I", ids).tobytes()
+
+    def whole(text: str) -> bytes:
+        return pack(tokenizer.encode(text, add_special_tokens=False).ids)
+
+    gap = as_bytes(" ")[0][0] if whole(" a") != whole("a") else ""
+    lowers = whole("A") == whole("a")
+    marks = {mark: whole(mark) if mark else b"" for mark in (None, "", ".", ",", "\n")}
+
+    @functools.lru_cache(maxsize=MAX_HELD // 2)
+    def word(letters: str, space: bool) -> bytes:
+        if lowers:
+            letters = letters.lower()
+        if not letters.isascii():
+            letters = as_bytes(letters)[0][0]
+        return pack([t.id for t in tokenize(gap + letters if space else letters)])
 
     def encode(pieces: list[str]) -> list[bytes]:
-        found = []
-        for at in range(0, len(pieces), 4096):
-            some = pieces[at : at + 4096]
+        found, others = [b""] * len(pieces), []
+        for i, piece in enumerate(pieces):
+            if m := _PLAIN.fullmatch(piece):
+                space, first, mark, line, second, last = m.groups()
+                found[i] = word(first, bool(space)) + marks[mark]
+                if line:
+                    found[i] += marks[line] + word(second, False) + marks[last]
+            else:
+                others.append(i)
+        for at in range(0, len(others), 4096):
+            some = others[at : at + 4096]
             # One call for many pieces; word_ids tells which piece each id is from.
-            encoded = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoded.ids, dtype="<u4").tobytes()
+            encoded = tokenizer.encode([pieces[i] for i in some], is_pretokenized=True, add_special_tokens=False)
+            ids = pack(encoded.ids)
             cuts = (4 * np.searchsorted(np.array(encoded.word_ids, dtype=np.int64), np.arange(len(some) + 1))).tolist()
-            found += [ids[a:b] for a, b in zip(cuts, cuts[1:])]
+            for i, a, b in zip(some, cuts, cuts[1:]):
+                found[i] = ids[a:b]
         return found
 
     return encode

@@ -22,6 +22,8 @@ SYMBOLS = b"#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 KEEP_FROM = 0.5
+#: Rules are made so that they take at most this share of sound texts for junk.
+MAX_ERROR = 0.002
 
 ABSTAIN, SOUND, JUNK = 0, 1, 2
 
@@ -68,7 +70,7 @@ def measure(texts: list[str | None]) -> list[tuple]:
         # looks sound, and the share from which it looks like junk.
         shares = (
             (symbols / max(chars, 1), 0.02, 0.1),
-            (dup_bytes / max(len(data), 1), 0.1, 0.45),
+            (dup_bytes / max(len(data), 1), 0.1, 0.6),
             (repeated[i] / max(n, 1), 0.1, 0.45),
             (1 - distinct / max(n, 1), 0.5, 0.75),
             (upper / max(chars, 1), 0.1, 0.4),
@@ -101,7 +103,8 @@ def fit_votes(patterns: dict[str, int], rounds: int = 100) -> VoteModel:
     Junk is of several kinds that have little in common, so each rule has a class
     of its own in which it votes junk nearly always; how the other rules vote
     there, and how often each rule is wrong about sound texts, is estimated. A
-    pattern starts as junk of the kinds voted for. Without texts the model is empty.
+    pattern starts as junk of the kinds voted for, and one that no rule votes against
+    stays sound. Without texts the model is empty.
     """
     if not patterns:
         return VoteModel(np.zeros((0, 0, 3)), np.ones(1), {})
@@ -119,10 +122,12 @@ def fit_votes(patterns: dict[str, int], rounds: int = 100) -> VoteModel:
         tables = np.einsum("pc,prv->crv", mass, cast) + [0, 0.5, 0.5]
         tables /= tables.sum(2, keepdims=True)
         tables[own + 1, own] = [0, 0.1, 0.9]
+        tables[0, :, JUNK] = np.minimum(tables[0, :, JUNK], MAX_ERROR)
         shares = (mass.sum(0) + 0.5) / (weight.sum() + 0.5 * (rules + 1))
         logs = np.log(shares) + np.einsum("prv,crv->pc", cast, np.log(np.maximum(tables, 1e-300)))
         member = np.exp(logs - logs.max(1, keepdims=True))
         member /= member.sum(1, keepdims=True)
+        member[~junk.any(1)] = np.eye(rules + 1)[0]
     return VoteModel(tables, shares, dict(zip(keys, member[:, 0].tolist())))
 
 

@@ -11,7 +11,7 @@ from orderflow.config import LOCAL_OFFSET_MS
 
 DAY_MS = 86_400_000
 # Epoch milliseconds a Spark timestamp (microseconds in a long) can hold.
-TIMESTAMP_MS_LIMIT = 9_223_372_036_854
+TIMESTAMP_MS_LIMIT = 9_223_372_036_854_775
 
 
 def in_timestamp_range(c) -> Column:

@@ -1,17 +1,9 @@
 """Customer accounts linked through shared email addresses.
 
 Customers and normalised emails form a bipartite graph; a cluster is a
-connected component. Components are found by min-label propagation with
-DataFrames: each round every email takes the smallest label of its
-customers and every customer the smallest label of its emails, until no
-label changes. The label of a component is its smallest customer id.
-
-Only emails used by two or more customer ids can link anything, so the
-graph is reduced to those edges first. Per-email and per-customer minima
-are map-side combinable aggregates, so an email shared by a huge number
-of accounts costs one row per task in the shuffle. The label table is
-checkpointed to the shared checkpoint folder every round, which keeps the
-plan from growing with the number of rounds.
+connected component, labelled by its smallest customer id. Only emails used
+by two or more customer ids can link anything, so the graph is reduced to
+those edges first.
 """
 
 from __future__ import annotations
@@ -19,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.session import checkpoint_root
+from orderflow.functions.components import connected_components
 
 
 def normalised_email(col="customer_email"):
@@ -40,25 +32,10 @@ def shared_email_edges(valid_checkouts: DataFrame) -> DataFrame:
 
 def connected_labels(edges: DataFrame) -> DataFrame:
     """(customer_id, label): the smallest customer id of its component."""
-    spark = edges.sparkSession
-    root = checkpoint_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    edges = edges.checkpoint()
-    labels = edges.select("customer_id").distinct().withColumn("label", F.col("customer_id")).checkpoint()
-    while True:
-        email_label = edges.join(labels, "customer_id").groupBy("email").agg(F.min("label").alias("label"))
-        new_labels = (
-            edges.join(email_label, "email").groupBy("customer_id").agg(F.min("label").alias("label"))
-            .checkpoint()
-        )
-        changed = (
-            new_labels.alias("n").join(labels.alias("o"), "customer_id")
-            .where(F.col("n.label") < F.col("o.label")).limit(1).count()
-        )
-        labels = new_labels
-        if changed == 0:
-            return labels
+    # Every customer of an email hangs on the email's smallest one.
+    first = edges.groupBy("email").agg(F.min("customer_id").alias("b"))
+    links = edges.join(first, "email").select(F.col("customer_id").alias("a"), "b")
+    return connected_components(links).select(F.col("node").alias("customer_id"), F.col("component").alias("label"))
 
 
 def email_clusters(valid_checkouts: DataFrame) -> DataFrame:

@@ -56,17 +56,20 @@ PAYMENT_NUMBERS = ["paid_amount", "fraud_score", "quantity", "hour", "amount_gap
 
 
 def payment_failure_scores(decisions: DataFrame, train_share: float = 0.7) -> DataFrame:
-    """Chance that a payment is not authorized, for held-out (newer) pairs.
+    """Chance that a payment fails, for held-out (newer) pairs.
 
-    Label: the payment status is not AUTHORIZED. The failure reason is left
-    out of the features, as it is only known once the payment has failed.
+    Label: the payment status is FAILED; pairs whose payment is neither failed
+    nor authorized have no outcome yet and are left out. The failure reason is
+    left out of the features, as it is only known once the payment has failed.
     """
-    data = _fill_codes(decisions, PAYMENT_CODES).select(
+    status = F.upper(F.trim("payment_status"))
+    settled = decisions.where(status.isin("FAILED", C.AUTHORIZED_STATUS))
+    data = _fill_codes(settled, PAYMENT_CODES).select(
         "order_id", "payment_id", "payment_event_id", "payment_ts", *PAYMENT_CODES,
         F.col("paid_amount"), F.col("fraud_score"), F.col("quantity").cast("double").alias("quantity"),
         _hour_of_day("payment_ts").alias("hour"),
         (F.col("paid_amount") - F.col("expected_amount")).alias("amount_gap"),
-        (F.col("payment_status") != C.AUTHORIZED_STATUS).cast("double").alias("label"),
+        (status == "FAILED").cast("double").alias("label"),
     )
     train, test = _time_split(data, "payment_ts", train_share)
     model = _pipeline(PAYMENT_CODES, PAYMENT_NUMBERS).fit(train)

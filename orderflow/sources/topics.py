@@ -35,11 +35,10 @@ for _fields in TOPIC_FIELDS.values():
         if _name not in [n for n, _ in _ALL_FIELDS]:
             _ALL_FIELDS.append((_name, _type))
 
-_CORRUPT = "_corrupt_record"
+_END = "_end"
 _PARSED = "_parsed"
 JSON_OPTIONS = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": _CORRUPT,
     "allowNonNumericNumbers": "true",
     "allowSingleQuotes": "false",
 }
@@ -48,8 +47,14 @@ _INT_MIN, _INT_MAX = -(2 ** 31), 2 ** 31 - 1
 
 
 def _parse_schema() -> str:
-    cols = [f"`{name}` VARIANT" for name, _ in _ALL_FIELDS]
-    return ", ".join(cols + [f"`{_CORRUPT}` STRING"])
+    cols = [f"`{name}`: VARIANT" for name, _ in _ALL_FIELDS]
+    return f"ARRAY<STRUCT<{', '.join(cols)}, `{_END}`: BIGINT>>"
+
+
+def _only_object(read: Column, value: Column) -> Column:
+    """The object read from a value, null unless the value is that object alone."""
+    alone = (F.size(read) == 2) & (F.get(read, F.lit(1)).getField(_END) == F.length(value))
+    return F.when(alone, F.get(read, F.lit(0)))
 
 
 def _field(name: str) -> Column:
@@ -114,8 +119,13 @@ def classify(records: DataFrame) -> DataFrame:
     # The parse runs inside a generator (one output row per record): a filter
     # on anything derived from it then stays above it, instead of being
     # pushed below the projection with the parse inlined and run twice.
-    parse = F.struct(F.from_json(value, _parse_schema(), JSON_OPTIONS).alias(_PARSED))
+    # The parser stops after the first object, so the value is read as the first
+    # element of an array whose last one is a mark: text after the object then
+    # breaks the array or adds to it.
+    framed = F.concat(F.lit("["), value, F.lit(f',{{"{_END}":'), F.length(value), F.lit("}]"))
+    parse = F.struct(F.from_json(framed, _parse_schema(), JSON_OPTIONS).alias("_read"))
     parsed = records.select("*", F.inline(F.array(parse)))
+    parsed = parsed.withColumn(_PARSED, _only_object(F.col("_read"), value)).drop("_read")
     # The JSON type of every declared field, computed once per record, so the
     # reason and the filters on it only compare strings.
     parsed = parsed.select("*", *[F.schema_of_variant(_field(n)).alias(_type_col(n)) for n, _ in _ALL_FIELDS])
@@ -127,7 +137,7 @@ def classify(records: DataFrame) -> DataFrame:
     reason = (
         F.when(~F.coalesce(known, F.lit(False)), REASONS[0])
         .when(value.isNull() | value.rlike(r"(?U)^\s*$"), REASONS[1])
-        .when(F.col(_PARSED).isNull() | F.col(f"{_PARSED}.{_CORRUPT}").isNotNull(), REASONS[2])
+        .when(F.col(_PARSED).isNull(), REASONS[2])
         .when(~types_ok, REASONS[3])
         .when(~_event_ts_ok(), REASONS[4])
     )

@@ -149,3 +149,11 @@ def test_keyed_sink_round_trips_and_colocates(spark):
     per_key = recs.withColumn("pid", topics.F.spark_partition_id()).groupBy("key").agg(
         topics.F.countDistinct("pid").alias("n"))
     assert per_key.where("n > 1").count() == 0
+
+
+def test_text_after_the_object_is_quarantined(spark):
+    good = '{"order_id": "made-up"}'
+    values = [good, f" {good}\n", f"{good} xyz", good + good, good + "}", good + ",", good + ',{"_end":1}]', "null", f"[{good}]"]
+    rows = [("shop.checkout.v1", 0, i, None, None, v) for i, v in enumerate(values)]
+    got = topics.classify(spark.createDataFrame(rows, TOPIC_RECORD_SCHEMA)).select("kafka_offset", "reason").collect()
+    assert {r["kafka_offset"] for r in got if r["reason"] == "MALFORMED_JSON"} == set(range(2, len(values)))

@@ -176,7 +176,7 @@ def test_time_helpers_survive_extreme_instants(spark):
     rows = df.select(local_date("t").cast("string").alias("d"), local_time_string("t").alias("s"),
                      millis_to_timestamp("t").alias("ts")).collect()
     assert rows[0]["s"] == "1970-01-01 05:30:00" and rows[1]["s"] == "1970-01-01 05:29:59"
-    assert rows[2]["s"] is None or rows[2]["s"].endswith("05:29:59")
+    assert rows[2]["s"].endswith("05:29:59") and rows[2]["d"] is not None
     assert rows[3]["d"] is None and rows[3]["s"] is None and rows[3]["ts"] is None
 
 
@@ -185,3 +185,9 @@ def test_join_ignores_instants_beyond_timestamps(spark):
     rows = decide(spark, [checkout(), checkout(event_id="c_big", event_ts=big)],
                   [payment(), payment(event_id="p_big", event_ts=big)]).collect()
     assert [(r["checkout_event_id"], r["payment_event_id"]) for r in rows] == [("c1", "p1")]
+
+
+def test_pairs_match_in_any_year_that_events_may_have(spark):
+    for ts in (9_290_000_000_000, 253_402_200_000_000):  # made-up instants in 2264 and 9999
+        rows = decide(spark, [checkout(event_ts=ts)], [payment(event_ts=ts + 60_000)]).collect()
+        assert [(r["checkout_event_id"], r["payment_event_id"]) for r in rows] == [("c1", "p1")]

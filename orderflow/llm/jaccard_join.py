@@ -318,9 +318,10 @@ def _links_within(docs: DataFrame, near: DataFrame, n: int, percent: int) -> Dat
 def drop_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """One document of each component, the one with the smallest id, with all its columns.
 
-    Rows with a null id stay only where their component has no other id.
+    A row without an id can't be told from others without one, so it always stays.
+    Rows that repeat both the id and the text of a kept one are one document.
     """
-    joined = link_components(docs, n, percent)
-    kept = joined.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept_id")).distinct()
-    same = docs["doc_id"].eqNullSafe(kept["_kept_id"])
-    return docs.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    kept = link_components(docs, n, percent).filter("doc_id = component_id").select("doc_id").distinct()
+    # Joined and freed of repeats under one partitioning by id: texts move once.
+    chosen = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return chosen.select(docs.columns).unionByName(docs.filter("doc_id is null"))

@@ -21,7 +21,7 @@ from orderflow.llm.batches import map_texts
 from orderflow.llm.pieces import PieceEncoder, tokenizer_path
 
 #: Unicode white space, as in the property White_Space.
-SPACE = r"\t-\r \x85\xa0  -     　"
+SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: How a text is split into words before merging; the vocabulary was made for it.
 SPLIT = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"

@@ -19,7 +19,7 @@ join works in three steps that never lose a link:
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.functions.components import connected_components
-from orderflow.llm.batches import map_texts
+from orderflow.llm.batches import ROWS, map_texts
 from orderflow.llm.hot_keys import left_join
 from orderflow.llm.storage import materialize
 from orderflow.llm.words import hash_ngrams, hash_words, mix
@@ -35,6 +35,10 @@ from orderflow.llm.words import hash_ngrams, hash_words, mix
 #: Most n-grams that one task of the last step holds of one neighbourhood; larger
 #: neighbourhoods are compared block by block.
 BLOCK_GRAMS = 4_000_000
+#: Signatures that a task gathers before it sends them on, and n-grams whose
+#: signatures meet in one task.
+LOAD_SIGNATURES = 1_000_000
+BUCKET_GRAMS = 2_000_000
 LEAF = 64
 PIVOTS = 8
 
@@ -188,23 +192,14 @@ def _compare(sets: Sets, members: np.ndarray, classes: Union) -> None:
             waiting = [j for j in waiting if classes.find(j) != classes.find(i)]
 
 
-def _describe(n: int, percent: int) -> Callable[[], Callable]:
-    """Per text: the size and hash of its set, and the set's signatures.
-
-    Copies within a task's batch have the same signatures; one of them lists them.
-    """
+def _describe(n: int) -> Callable[[], Callable]:
+    """Per text: the size and the hash of its set."""
 
     def start() -> Callable:
-        def compute(texts: list[str | None]) -> tuple[list, list, list]:
+        def compute(texts: list[str | None]) -> tuple[np.ndarray, list]:
             grams, bounds = gram_sets(texts, n)
-            keys, parts, seen = [], [], set()
-            for a, b in zip(bounds[:-1], bounds[1:]):
-                own = grams[a:b]
-                key = _set_key(own) if b > a else None
-                parts.append(part_signatures(own, percent).view(np.int64) if b > a and key not in seen else None)
-                keys.append(key)
-                seen.add(key)
-            return np.diff(bounds), keys, parts
+            keys = [_set_key(grams[a:b]) if b > a else None for a, b in zip(bounds[:-1], bounds[1:])]
+            return np.diff(bounds), keys
 
         return compute
 
@@ -215,6 +210,65 @@ def _set_key(grams: np.ndarray) -> int:
     return int(mix(np.array([mix(grams + np.uint64(len(grams))).sum()], np.uint64)).view(np.int64)[0])
 
 
+def _tie(signatures: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each signature once with its smallest key, and the pairs (other key, smallest key)."""
+    order = np.lexsort((keys, signatures))
+    signatures, keys = signatures[order], keys[order]
+    first = np.flatnonzero(np.diff(signatures, prepend=~signatures[:1]))
+    lowest = np.repeat(keys[first], np.diff(first, append=len(keys)))
+    pairs = np.stack([keys, lowest], axis=1)[keys != lowest]
+    return signatures[first], keys[first], np.unique(pairs, axis=0)
+
+
+def _deal_signatures(n: int, percent: int, buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Texts to packed arrays of signatures and set keys, one row per range of signatures.
+
+    Sets that share a signature within one load are tied here, and only one of them
+    goes on with it. So a signature that many documents share arrives once per load.
+    """
+    edges = np.array([(i << 64) // buckets for i in range(1, buckets)], dtype=np.uint64)
+
+    def pack(signatures: list[np.ndarray], keys: list[int]) -> pa.RecordBatch:
+        owners = np.repeat(np.array(keys, np.int64), [len(x) for x in signatures])
+        found, owners, pairs = _tie(np.concatenate(signatures), owners)
+        cuts = [0, *np.searchsorted(found, edges).tolist(), len(found)]
+        rows = [
+            {"bucket": i, "signatures": found[a:b].tobytes(), "set_keys": owners[a:b].tobytes(), "pairs": pairs[i::buckets].tobytes()}
+            for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:]))
+            if b > a or i < len(pairs)
+        ]
+        kinds = {"bucket": pa.int32(), "signatures": pa.binary(), "set_keys": pa.binary(), "pairs": pa.binary()}
+        return pa.RecordBatch.from_pylist(rows, schema=pa.schema(kinds))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        load: dict[int, np.ndarray] = {}
+        size = 0
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS):
+                grams, bounds = gram_sets(batch.column(0).slice(at, ROWS).to_pylist(), n)
+                for a, b in zip(bounds[:-1], bounds[1:]):
+                    if b > a and (key := _set_key(grams[a:b])) not in load:
+                        load[key] = part_signatures(grams[a:b], percent)
+                        size += len(load[key])
+                if size >= LOAD_SIGNATURES:
+                    yield pack(list(load.values()), list(load))
+                    load, size = {}, 0
+        if load:
+            yield pack(list(load.values()), list(load))
+
+    return run
+
+
+def _tie_bucket(table: pa.Table) -> pa.Table:
+    """Ties between all sets that share a signature of one range."""
+    signatures, keys, pairs = (
+        np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
+        for name, kind in (("signatures", np.uint64), ("set_keys", np.int64), ("pairs", np.int64))
+    )
+    pairs = np.concatenate([pairs.reshape(-1, 2), _tie(signatures, keys)[2]])
+    return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+
 def _join_task(percent: int) -> Callable[[pa.Table], pa.Table]:
     def run(table: pa.Table) -> pa.Table:
         places = table.column("place").to_pylist()
@@ -248,25 +302,21 @@ def link_components(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     the component_id only where the whole component has no other. Rows that repeat
     an id are joined by their texts like all others. Other columns are ignored.
     """
-    described = materialize(
-        map_texts(docs, ["doc_id"], "n_shingles long, set_key long, parts array<long>", _describe(n, percent)),
-        "jaccard-signatures",
-    )
-    filled = described.filter("set_key is not null")
+    described = materialize(map_texts(docs, ["doc_id"], "n_shingles long, set_key long", _describe(n)), "jaccard-sizes")
     sets = materialize(
-        filled.groupBy("set_key").agg(
+        described.filter("set_key is not null").groupBy("set_key").agg(
             F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.first("n_shingles").alias("size")
         ),
         "jaccard-sets",
     )
 
-    # Different sets that share the content of a part hang on one of them.
-    signatures = filled.filter("parts is not null").select("set_key", F.explode("parts").alias("signature"))
-    shared = (
-        signatures.groupBy("signature").agg(F.min("set_key").alias("b"), F.max("set_key").alias("last"))
-        .filter("b != last").drop("last")
+    # Different sets that share the content of a part hang on one of them. Computing
+    # the signatures from the texts again costs less than keeping them on disk.
+    buckets = max(1, math.ceil((sets.agg(F.sum("size")).first()[0] or 0) / BUCKET_GRAMS))
+    packed = docs.select("text").mapInArrow(
+        _deal_signatures(n, percent, buckets), "bucket int, signatures binary, set_keys binary, pairs binary"
     )
-    edges = signatures.join(shared, "signature").select(F.col("set_key").alias("a"), "b")
+    edges = packed.groupBy("bucket").applyInArrow(_tie_bucket, "a long, b long")
     near = connected_components(edges).withColumnRenamed("node", "set_key").join(sets, "set_key")
 
     links = materialize(_links_within(docs, materialize(near, "jaccard-neighbourhoods"), n, percent), "jaccard-links")

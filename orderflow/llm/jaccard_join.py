@@ -3,11 +3,11 @@
 The distance between two sets is 1 minus their Jaccard similarity, a metric. The
 join works in three steps that never lose a link:
 
-1. Pivot sets. The universe of n-grams is cut into parts by hash. Two linked sets
-   differ in at most (1 - t) / (1 + t) * (|a| + |b|) n-grams, so of one part more
-   than that, at least one holds the same n-grams of both. Documents meet in the
-   region of each part's content; a region's members are tied to one of them, and
-   connected members form a neighbourhood. Unrelated documents never meet.
+1. Pivot n-grams. Of two linked sets each lacks at most size - ceil(t * size) members
+   of the other, so they share one of their first that many plus one in any common
+   order. The order puts rare n-grams first, so that passages that many documents
+   quote tie nobody. Documents meet in the region of each such n-gram; a region's
+   members are tied to one of them, and connected members form a neighbourhood.
 2. Pivot documents. Inside a neighbourhood each document goes to the Voronoi region
    of its nearest pivot and, where the triangle inequality allows a partner across
    the border, to that region too. Regions are split again until they are small or
@@ -35,10 +35,13 @@ from orderflow.llm.words import hash_ngrams, hash_words, mix
 #: Most n-grams that one task of the last step holds of one neighbourhood; larger
 #: neighbourhoods are compared block by block.
 BLOCK_GRAMS = 4_000_000
-#: Signatures that a task gathers before it sends them on, and n-grams whose
-#: signatures meet in one task.
-LOAD_SIGNATURES = 1_000_000
-BUCKET_GRAMS = 2_000_000
+#: Pivots that a task gathers before it sends them on, and n-grams of the sets for
+#: whose pivots there is one more task.
+LOAD_PIVOTS = 1_000_000
+BUCKET_GRAMS = 4_000_000
+#: Slots of the table of frequencies, and the slices in which it is added up.
+SLOTS = 1 << 22
+SLICES = 64
 LEAF = 64
 PIVOTS = 8
 
@@ -65,42 +68,48 @@ def gram_sets(texts: list[str | None], n: int) -> tuple[np.ndarray, np.ndarray]:
     return grams[first], np.searchsorted(text[first], np.arange(len(texts) + 1))
 
 
-def _size_class(size: int) -> int:
-    return int(size).bit_length()
+def count_grams(docs: DataFrame, n: int) -> np.ndarray:
+    """How frequent the n-grams of each slot are, as the binary logarithm of their count.
 
+    A slot holds all n-grams whose hashes begin alike. The table has SLOTS bytes at
+    every size of the corpus. It only sets an order, so a slot that mixes rare and
+    frequent n-grams costs time and never a link.
+    """
 
-def _parts(size_class: int, percent: int) -> tuple[int, int]:
-    """The parts into which a class's sets are cut, and how many may be empty.
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(SLOTS, np.int64)
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS):
+                grams, _ = gram_sets(batch.column(0).slice(at, ROWS).to_pylist(), n)
+                total += np.bincount(_slots(grams), minlength=SLOTS)
+        slices = np.minimum(total, 65535).astype(np.uint16).reshape(SLICES, -1)
+        yield pa.RecordBatch.from_pydict({"slice": pa.array(range(SLICES), pa.int32()), "counts": [x.tobytes() for x in slices]})
 
-    Linked sets differ in at most `apart` parts, so more than `spare` parts are
-    the same in both. Where a set has no more than `spare` empty parts, one of
-    those holds something.
-    """
-    apart = (100 - percent) * 2 * ((1 << size_class) - 1) // (100 + percent)
-    spare = 3 + apart // 50 + math.isqrt(apart) // 2 if apart else 0
-    return apart + 1 + spare, spare
+    def add(table: pa.Table) -> pa.Table:
+        total = np.zeros(SLOTS // SLICES, np.int64)
+        for counts in table.column("counts"):
+            total += np.frombuffer(counts.as_py(), np.uint16)
+        return pa.table({"slice": table.column("slice")[:1], "counts": [np.minimum(total, 65535).astype(np.uint16).tobytes()]})
 
+    kind = "slice int, counts binary"
+    counted = docs.select("text").mapInArrow(count, kind).withColumn("task", F.spark_partition_id() % 256)
+    # Added up in two steps, so that no task receives a slice from every other task.
+    sums = counted.groupBy("slice", "task").applyInArrow(lambda t: add(t.select(["slice", "counts"])), kind)
+    found = {row["slice"]: row["counts"] for row in sums.groupBy("slice").applyInArrow(add, kind).collect()}
+    if not found:
+        return np.zeros(SLOTS, np.uint8)
+    total = np.frombuffer(b"".join(found[i] for i in range(SLICES)), np.uint16)
+    return np.log2(total + 1.0).astype(np.uint8)
 
-def part_signatures(grams: np.ndarray, percent: int) -> np.ndarray:
-    """One signature per part of a set: which part it is, and all it holds.
 
-    Sets of one class, from a power of two up to the next, are cut alike. A set
-    that can link with larger ones of the next class is cut for that class as well.
-    Empty parts count only for a set that has more of them than `_parts` allows.
-    """
-    found, spread = [], mix(grams)
-    for size_class in {_size_class(len(grams)), _size_class(100 * len(grams) // percent)}:
-        parts, spare = _parts(size_class, percent)
-        part = (spread % np.uint64(parts)).astype(np.int64)
-        order = np.argsort(part, kind="stable")
-        first = np.flatnonzero(np.diff(part[order], prepend=-1))
-        content = np.zeros(parts, dtype=np.uint64)
-        used = part[order][first]
-        content[used] = np.add.reduceat(mix(spread[order] + np.uint64(7)), first)
-        numbers = np.arange(parts, dtype=np.uint64)
-        signatures = mix(content + mix(numbers * np.uint64(64) + np.uint64(size_class)))
-        found.append(signatures[used] if parts - len(used) <= spare else signatures)
-    return np.concatenate(found)
+def _slots(grams: np.ndarray) -> np.ndarray:
+    return (grams // np.uint64((1 << 64) // SLOTS)).astype(np.int64)
+
+
+def pivot_grams(grams: np.ndarray, percent: int, frequency: np.ndarray) -> np.ndarray:
+    """The rarest n-grams of a set, of which any linked set has one among its own rarest."""
+    lacking = len(grams) - -(-percent * len(grams) // 100)
+    return grams[np.lexsort((grams, frequency[_slots(grams)]))[: lacking + 1]]
 
 
 class Sets:
@@ -210,34 +219,36 @@ def _set_key(grams: np.ndarray) -> int:
     return int(mix(np.array([mix(grams + np.uint64(len(grams))).sum()], np.uint64)).view(np.int64)[0])
 
 
-def _tie(signatures: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each signature once with its smallest key, and the pairs (other key, smallest key)."""
-    order = np.lexsort((keys, signatures))
-    signatures, keys = signatures[order], keys[order]
-    first = np.flatnonzero(np.diff(signatures, prepend=~signatures[:1]))
+def _tie(pivots: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each pivot once with its smallest key, and the pairs (other key, smallest key)."""
+    order = np.lexsort((keys, pivots))
+    pivots, keys = pivots[order], keys[order]
+    first = np.flatnonzero(np.diff(pivots, prepend=~pivots[:1]))
     lowest = np.repeat(keys[first], np.diff(first, append=len(keys)))
     pairs = np.stack([keys, lowest], axis=1)[keys != lowest]
-    return signatures[first], keys[first], np.unique(pairs, axis=0)
+    return pivots[first], keys[first], np.unique(pairs, axis=0)
 
 
-def _deal_signatures(n: int, percent: int, buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Texts to packed arrays of signatures and set keys, one row per range of signatures.
+def _deal_pivots(
+    n: int, percent: int, buckets: int, frequency: np.ndarray
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Texts to packed arrays of pivots and set keys, one row per range of pivots.
 
-    Sets that share a signature within one load are tied here, and only one of them
-    goes on with it. So a signature that many documents share arrives once per load.
+    Sets that share a pivot within one load are tied here, and only one of them
+    goes on with it. So a pivot that many documents share arrives once per load.
     """
     edges = np.array([(i << 64) // buckets for i in range(1, buckets)], dtype=np.uint64)
 
-    def pack(signatures: list[np.ndarray], keys: list[int]) -> pa.RecordBatch:
-        owners = np.repeat(np.array(keys, np.int64), [len(x) for x in signatures])
-        found, owners, pairs = _tie(np.concatenate(signatures), owners)
+    def pack(pivots: list[np.ndarray], keys: list[int]) -> pa.RecordBatch:
+        owners = np.repeat(np.array(keys, np.int64), [len(x) for x in pivots])
+        found, owners, pairs = _tie(np.concatenate(pivots), owners)
         cuts = [0, *np.searchsorted(found, edges).tolist(), len(found)]
         rows = [
-            {"bucket": i, "signatures": found[a:b].tobytes(), "set_keys": owners[a:b].tobytes(), "pairs": pairs[i::buckets].tobytes()}
+            {"bucket": i, "pivots": found[a:b].tobytes(), "set_keys": owners[a:b].tobytes(), "pairs": pairs[i::buckets].tobytes()}
             for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:]))
             if b > a or i < len(pairs)
         ]
-        kinds = {"bucket": pa.int32(), "signatures": pa.binary(), "set_keys": pa.binary(), "pairs": pa.binary()}
+        kinds = {"bucket": pa.int32(), "pivots": pa.binary(), "set_keys": pa.binary(), "pairs": pa.binary()}
         return pa.RecordBatch.from_pylist(rows, schema=pa.schema(kinds))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -248,9 +259,9 @@ def _deal_signatures(n: int, percent: int, buckets: int) -> Callable[[Iterator[p
                 grams, bounds = gram_sets(batch.column(0).slice(at, ROWS).to_pylist(), n)
                 for a, b in zip(bounds[:-1], bounds[1:]):
                     if b > a and (key := _set_key(grams[a:b])) not in load:
-                        load[key] = part_signatures(grams[a:b], percent)
+                        load[key] = pivot_grams(grams[a:b], percent, frequency)
                         size += len(load[key])
-                if size >= LOAD_SIGNATURES:
+                if size >= LOAD_PIVOTS:
                     yield pack(list(load.values()), list(load))
                     load, size = {}, 0
         if load:
@@ -260,12 +271,12 @@ def _deal_signatures(n: int, percent: int, buckets: int) -> Callable[[Iterator[p
 
 
 def _tie_bucket(table: pa.Table) -> pa.Table:
-    """Ties between all sets that share a signature of one range."""
-    signatures, keys, pairs = (
+    """Ties between all sets that share a pivot of one range."""
+    pivots, keys, pairs = (
         np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
-        for name, kind in (("signatures", np.uint64), ("set_keys", np.int64), ("pairs", np.int64))
+        for name, kind in (("pivots", np.uint64), ("set_keys", np.int64), ("pairs", np.int64))
     )
-    pairs = np.concatenate([pairs.reshape(-1, 2), _tie(signatures, keys)[2]])
+    pairs = np.concatenate([pairs.reshape(-1, 2), _tie(pivots, keys)[2]])
     return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
 
@@ -310,11 +321,11 @@ def link_components(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
         "jaccard-sets",
     )
 
-    # Different sets that share the content of a part hang on one of them. Computing
-    # the signatures from the texts again costs less than keeping them on disk.
+    # Different sets that share a pivot hang on one of them. Computing the n-grams
+    # from the texts again costs less than keeping them on disk.
     buckets = max(1, math.ceil((sets.agg(F.sum("size")).first()[0] or 0) / BUCKET_GRAMS))
     packed = docs.select("text").mapInArrow(
-        _deal_signatures(n, percent, buckets), "bucket int, signatures binary, set_keys binary, pairs binary"
+        _deal_pivots(n, percent, buckets, count_grams(docs, n)), "bucket int, pivots binary, set_keys binary, pairs binary"
     )
     edges = packed.groupBy("bucket").applyInArrow(_tie_bucket, "a long, b long")
     near = connected_components(edges).withColumnRenamed("node", "set_key").join(sets, "set_key")

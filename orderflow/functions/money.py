@@ -11,9 +11,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType
 
-# Fixed-point types for exact aggregation. Money keeps 26 integer digits,
-# scores (bounded to [0, 1] by validation) keep 18 decimals.
-MONEY = DecimalType(38, 12)
+# Fixed-point types for exact aggregation. Ten billion rows of any of them can
+# be added up. A double from SMALL_BELOW on has at most 7 decimals in its
+# shortest form, so LARGE_MONEY holds it exactly.
+SMALL_BELOW = 1e10
+SMALL_MONEY = DecimalType(38, 18)
+LARGE_MONEY = DecimalType(38, 8)
 SCORE = DecimalType(38, 18)
 
 
@@ -26,48 +29,47 @@ def round_half_up(c, places: int = 2) -> Column:
     return F.round(_col(c), places)
 
 
-def exact_money(c) -> Column:
-    """A money double as an exact decimal of its shortest form."""
-    return _col(c).cast(MONEY)
-
-
 def exact_score(c) -> Column:
     """A score double in [0, 1] as an exact decimal of its shortest form."""
     return _col(c).cast(SCORE)
 
 
-# Magnitude up to which a value is summed exactly; beyond it (or for NaN and
-# infinities) the group falls back to a plain double sum.
-EXACT_LIMIT = 1e24
+# From this magnitude on neighbouring doubles are more than 10,000 apart and hold
+# no cents; a group with such a value, a NaN or an infinity is summed as doubles.
+EXACT_LIMIT = 1e20
 
 
 def _exactable(x: Column) -> Column:
     return ~F.isnan(x) & (F.abs(x) < EXACT_LIMIT)
 
 
-def exact_sum_parts(c):
-    """Aggregates behind sum_money: exact decimal sum, double sum, inexact count."""
+def exact_sum_parts(c) -> dict[str, Column]:
+    """Aggregates behind sum_money, by the names of finish_money_sum's arguments."""
     x = _col(c)
-    return (
-        F.sum(F.when(_exactable(x), exact_money(x))),
-        F.sum(x),
-        F.count(F.when(~_exactable(x), 1)),
-    )
+    small = F.abs(x) < SMALL_BELOW
+    return {
+        "small": F.sum(F.when(small, x.cast(SMALL_MONEY))),
+        "large": F.sum(F.when(~small & _exactable(x), x.cast(LARGE_MONEY))),
+        "plain": F.sum(x),
+        "inexact": F.count(F.when(~_exactable(x), 1)),
+    }
 
 
-def finish_money_sum(exact: Column, plain: Column, inexact: Column, places: int = 2) -> Column:
+def finish_money_sum(small: Column, large: Column, plain: Column, inexact: Column, places: int = 2) -> Column:
     """The rounded sum from exact_sum_parts' results."""
-    return F.when(inexact > 0, F.round(plain, places)).otherwise(
-        F.round(exact, places).cast(DoubleType()))
+    both = small.cast(LARGE_MONEY) + large
+    exact = F.when(large.isNull(), F.round(small, places).cast(DoubleType())).otherwise(
+        F.round(F.coalesce(both, large), places).cast(DoubleType()))
+    return F.when(inexact > 0, F.round(plain, places)).otherwise(exact)
 
 
 def sum_money(c, places: int = 2) -> Column:
     """Order-independent sum of a money column, rounded half up.
 
-    Exact on the decimal values of the inputs; a group holding a NaN, an
-    infinity or an absurdly large value gets the IEEE double sum instead.
+    Exact on the decimal values of the inputs, to 18 places, or to 8 in a group
+    with values of ten billion or more; see EXACT_LIMIT for what lies beyond.
     """
-    return finish_money_sum(*exact_sum_parts(c), places=places)
+    return finish_money_sum(**exact_sum_parts(c), places=places)
 
 
 def mean_score(c, places: int = 3) -> Column:

@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow import config as C
-from orderflow.sources.tables import bounded_dimension
 
 
 def _hour_of_day(ts: str):
@@ -134,7 +133,7 @@ def amount_anomalies(decisions: DataFrame, catalog: DataFrame, threshold: float
     scored = with_centre.join(spread, [with_centre[k].eqNullSafe(spread[k]) for k in keys], "left") \
         .select(with_centre["*"], "mad")
     score = F.abs(F.col("ratio") - F.col("median_ratio")) / F.greatest(F.col("mad"), F.lit(0.001))
-    prices = bounded_dimension(catalog.select("product_id", F.col("list_price")))
+    prices = catalog.select("product_id", "list_price")
     return (
         scored.withColumn("anomaly_score", score)
         .join(prices, "product_id", "left")

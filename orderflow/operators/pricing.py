@@ -1,24 +1,19 @@
 """Catalogue and tier pricing of checkouts.
 
-The catalogue and the tier table are reference data joined by key. They
-are marked for broadcast only after their row count is checked against a
-bound; a larger catalogue falls back to a shuffle join.
+The catalogue and the tier table are reference data joined by key. Spark
+broadcasts them while their size in bytes allows, and shuffles them beyond it.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.functions.money import round_half_up
-from orderflow.sources.tables import bounded_dimension
 
 
-def tier_pricing(checkout_events: DataFrame, catalog: DataFrame, tiers: DataFrame,
-                 max_dimension_rows: int = 1_000_000) -> DataFrame:
+def tier_pricing(checkout_events: DataFrame, catalog: DataFrame, tiers: DataFrame) -> DataFrame:
     """Price each checkout from the list price and its tier's discount rate."""
-    prices = bounded_dimension(catalog.select("product_id", "list_price"), max_dimension_rows)
-    rates = bounded_dimension(
-        tiers.select(F.col("customer_tier").alias("tier_key"), "discount_rate"), max_dimension_rows
-    )
+    prices = catalog.select("product_id", "list_price")
+    rates = tiers.select(F.col("customer_tier").alias("tier_key"), "discount_rate")
     gross = F.col("list_price") * F.col("quantity")
     discount = round_half_up(gross * F.col("discount_rate"), 2)
     return (
@@ -34,11 +29,9 @@ def tier_pricing(checkout_events: DataFrame, catalog: DataFrame, tiers: DataFram
 
 
 def tier_discount_audit(valid_checkouts: DataFrame, tiers: DataFrame,
-                        tolerance: float = 0.01, max_dimension_rows: int = 1_000_000) -> DataFrame:
+                        tolerance: float = 0.01) -> DataFrame:
     """Valid checkouts whose discount disagrees with their tier's rate."""
-    rates = bounded_dimension(
-        tiers.select(F.col("customer_tier").alias("tier_key"), "discount_rate"), max_dimension_rows
-    )
+    rates = tiers.select(F.col("customer_tier").alias("tier_key"), "discount_rate")
     expected = round_half_up(F.col("quantity") * F.col("unit_price") * F.col("discount_rate"), 2)
     return (
         valid_checkouts.join(rates, F.col("customer_tier") == F.col("tier_key"), "left")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderflow import config as C
-from orderflow.functions.money import exact_score, sum_money
+from orderflow.functions.money import sum_money
 from orderflow.functions.timefmt import lateness_ms, local_date, millis_to_timestamp
 from orderflow.operators.outcomes import pair_event_ts
 
@@ -297,9 +297,14 @@ def payment_latency_stats(decisions: DataFrame) -> DataFrame:
 
 
 def fraud_score_distribution(valid_payments: DataFrame) -> DataFrame:
-    """Fraud-score histogram in twentieths per gateway, on exact decimals."""
-    twentieths = F.floor(exact_score("fraud_score") * F.lit(20))
-    bucket = (F.least(twentieths, F.lit(19)) / F.lit(20)).cast("double")
+    """Fraud-score histogram in twentieths per gateway.
+
+    A score is compared with the bounds themselves, as a product with 20 could
+    round it up into the next bucket. A score of 1 belongs to the last bucket.
+    """
+    score = F.col("fraud_score")
+    reached = [F.when(score >= F.lit(k / 20), 1).otherwise(0) for k in range(1, 20)]
+    bucket = sum(reached, F.lit(0)) / F.lit(20)
     return valid_payments.groupBy("gateway", bucket.alias("bucket_start")).agg(
         F.count(F.lit(1)).alias("payments"),
         F.count(F.when(F.col("payment_status") == "AUTHORIZED", 1)).alias("authorized"),

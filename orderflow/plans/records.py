@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderflow.operators import json_records
 from orderflow.plans.core import payment_decisions
+from orderflow.plans.stored import stored
 from orderflow.sources import tables, topics
 
 
@@ -24,9 +25,9 @@ def quarantine_undecodable_records(spark: SparkSession, base: str) -> DataFrame:
 
 def keyless_json_publish(spark: SparkSession, base: str) -> DataFrame:
     """Checkout events as keyless JSON records with explicit nulls."""
-    return json_records.keyless_records(tables.checkout_events(spark, base))
+    return stored(json_records.keyless_records(tables.checkout_events(spark, base)), "keyless_json_publish")
 
 
 def keyed_json_sink(spark: SparkSession, base: str) -> DataFrame:
     """Decision pairs as JSON records keyed and partitioned by order id."""
-    return json_records.keyed_records(payment_decisions(spark, base))
+    return stored(json_records.keyed_records(payment_decisions(spark, base)), "keyed_json_sink")

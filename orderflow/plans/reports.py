@@ -11,6 +11,7 @@ from orderflow.functions import rules
 from orderflow.functions.timefmt import local_date
 from orderflow.operators import matching, pricing, reports, sketches
 from orderflow.plans.core import payment_decisions, valid_checkouts, valid_payments
+from orderflow.plans.stored import stored
 from orderflow.sources import tables
 
 
@@ -90,7 +91,7 @@ def duplicate_event_report(spark: SparkSession, base: str) -> DataFrame:
 
 def dedup_checkout_events(spark: SparkSession, base: str) -> DataFrame:
     """One checkout row per event id, the first delivered."""
-    return reports.first_delivery_per_event(tables.checkout_events(spark, base))
+    return stored(reports.first_delivery_per_event(tables.checkout_events(spark, base)), "dedup_checkout_events")
 
 
 def late_arrival_profile(spark: SparkSession, base: str) -> DataFrame:
@@ -218,7 +219,7 @@ def review_audit_sample(spark: SparkSession, base: str) -> DataFrame:
 def payment_failure_model(spark: SparkSession, base: str) -> DataFrame:
     """Held-out payment failure probabilities from a model trained on older pairs."""
     from orderflow.operators import models
-    return models.payment_failure_scores(payment_decisions(spark, base))
+    return models.payment_failure_scores(stored(payment_decisions(spark, base), "decisions"))
 
 
 def checkout_abandonment_model(spark: SparkSession, base: str) -> DataFrame:
@@ -231,7 +232,7 @@ def checkout_abandonment_model(spark: SparkSession, base: str) -> DataFrame:
 def amount_anomaly_detector(spark: SparkSession, base: str) -> DataFrame:
     """Decision pairs scored for unusual paid amounts per product, tier and gateway."""
     from orderflow.operators import models
-    return models.amount_anomalies(payment_decisions(spark, base), tables.product_catalog(spark, base))
+    return models.amount_anomalies(stored(payment_decisions(spark, base), "decisions"), tables.product_catalog(spark, base))
 
 
 def customer_email_clusters(spark: SparkSession, base: str) -> DataFrame:
@@ -247,4 +248,4 @@ def payment_retry_recovery(spark: SparkSession, base: str) -> DataFrame:
 
 def review_backlog_hourly(spark: SparkSession, base: str) -> DataFrame:
     """Hourly review pairs per decision, resolved by a later ready pair or still open."""
-    return reports.review_backlog_hourly(payment_decisions(spark, base))
+    return reports.review_backlog_hourly(stored(payment_decisions(spark, base), "decisions"))

@@ -7,10 +7,9 @@ filters applied later are pushed into the Parquet reader.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+from orderflow.streaming.publish import exists
 
 CHECKOUT_EVENTS = "checkout_events"
 PAYMENT_EVENTS = "payment_events"
@@ -19,17 +18,15 @@ PRODUCT_CATALOG = "product_catalog"
 TIER_DISCOUNTS = "tier_discounts"
 
 
-def table_path(base: str, name: str) -> str:
-    """Location of a table under a base folder: NAME.parquet, else NAME."""
-    candidate = os.path.join(base, f"{name}.parquet")
-    if "://" in base or os.path.exists(candidate):
-        return candidate
-    return os.path.join(base, name)
+def table_path(spark: SparkSession, base: str, name: str) -> str:
+    """Location of a table under a base folder in any file system: NAME.parquet, else NAME."""
+    candidate = f"{base.rstrip('/')}/{name}.parquet"
+    return candidate if exists(spark, candidate) else f"{base.rstrip('/')}/{name}"
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one table of the base folder."""
-    return spark.read.parquet(table_path(base, name))
+    return spark.read.parquet(table_path(spark, base, name))
 
 
 def checkout_events(spark: SparkSession, base: str) -> DataFrame:
@@ -50,15 +47,3 @@ def product_catalog(spark: SparkSession, base: str) -> DataFrame:
 
 def tier_discounts(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, TIER_DISCOUNTS)
-
-
-def bounded_dimension(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Mark a reference table for broadcast only when it is proven small.
-
-    The row count is one cheap aggregate over the dimension. Above the
-    bound the table is returned unmarked, so the join falls back to a
-    shuffle join (and adaptive execution may still broadcast it at run
-    time if its shuffled size turns out small).
-    """
-    n = df.select(F.count(F.lit(1)).alias("n")).first()["n"]
-    return F.broadcast(df) if n <= max_rows else df

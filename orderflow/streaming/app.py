@@ -74,17 +74,42 @@ STAGES = [
 ]
 
 
-def start_application(spark: SparkSession, records: DataFrame, root: str):
-    """Start all stages as continuous queries; returns them in pipeline order."""
+# Derived streams that other services read as topics, keyed by order.
+TOPIC_OUTPUTS = {
+    "valid_checkouts": S.valid_checkout_stream,
+    "valid_payments": S.valid_payment_stream,
+    "decisions": S.decision_stream,
+    "fulfillment": S.fulfillment_stream,
+    "review": S.review_stream,
+}
+
+
+def publish_topics(spark: SparkSession, layout: S.Layout, bootstrap: str, available_now: bool = False) -> list:
+    """Write the derived streams to the Kafka topics orderflow.NAME, each from its own checkpoint."""
+    return [
+        kafka_sink(stream(spark, layout), bootstrap, f"orderflow.{name}", layout.checkpoint(f"topic_{name}"),
+                   "order_id", available_now)
+        for name, stream in TOPIC_OUTPUTS.items()
+    ]
+
+
+def start_application(spark: SparkSession, records: DataFrame, root: str, publish_to: str = None):
+    """Start all stages as continuous queries; returns them in pipeline order.
+
+    publish_to: Kafka servers that also receive the derived streams as topics.
+    """
     layout = S.Layout(root)
-    return [stage(spark, records, layout, False) for stage in STAGES]
+    started = [stage(spark, records, layout, False) for stage in STAGES]
+    return started + (publish_topics(spark, layout, publish_to) if publish_to else [])
 
 
-def run_once(spark: SparkSession, records: DataFrame, root: str) -> None:
+def run_once(spark: SparkSession, records: DataFrame, root: str, publish_to: str = None) -> None:
     """Process all available input through every stage, in pipeline order."""
     layout = S.Layout(root)
     for stage in STAGES:
         S.run_to_end(stage(spark, records, layout, True))
+    for query in publish_topics(spark, layout, publish_to, True) if publish_to else []:
+        S.run_to_end(query)
 
 
 def main(argv=None) -> None:
@@ -92,16 +117,19 @@ def main(argv=None) -> None:
     parser.add_argument("--root", required=True, help="shared folder for outputs and checkpoints")
     parser.add_argument("--records", help="folder of raw topic records (Parquet)")
     parser.add_argument("--kafka-bootstrap", help="Kafka bootstrap servers")
+    parser.add_argument("--starting-offsets", default="earliest",
+                        help="where a first start begins on Kafka: earliest, latest or offsets as JSON")
+    parser.add_argument("--publish-to", help="Kafka bootstrap servers that receive the derived streams as topics")
     parser.add_argument("--once", action="store_true", help="process available input, then stop")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("orderflow").getOrCreate()
     apply_unset(spark, STREAMING_CONF)
-    records = (kafka_records(spark, args.kafka_bootstrap) if args.kafka_bootstrap
+    records = (kafka_records(spark, args.kafka_bootstrap, args.starting_offsets) if args.kafka_bootstrap
                else folder_records(spark, args.records))
     if args.once:
-        run_once(spark, records, args.root)
+        run_once(spark, records, args.root, args.publish_to)
         return
-    start_application(spark, records, args.root)
+    start_application(spark, records, args.root, args.publish_to)
     spark.streams.awaitAnyTermination()
 
 

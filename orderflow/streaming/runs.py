@@ -10,6 +10,7 @@ time, and returns the stage outputs as batch DataFrames.
 from __future__ import annotations
 
 from contextlib import contextmanager
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from orderflow.operators import routing
 from orderflow.plans import core
+from orderflow.plans.stored import stored
 from orderflow.schemas import (
     CHECKOUT_TABLE_SCHEMA,
     DECISION_SCHEMA,
@@ -34,18 +36,19 @@ from orderflow.streaming import table
 
 # Replays cut the history into this many arrival-ordered micro-batches.
 SLICES = 3
-# Shuffle partitions, and so state-store partitions, of replay runs.
-STATE_PARTITIONS = 8
-
 TOPIC_STAGES = ["checkout_validation", "payment_validation", "decisions", "fulfillment", "review", "outcomes"]
 
 
 @contextmanager
-def replay_settings(spark: SparkSession, partitions: int = STATE_PARTITIONS):
-    """Use few shuffle partitions for a replay, restoring the session after."""
+def replay_settings(spark: SparkSession):
+    """One shuffle and state partition per core of the cluster, restoring the session after.
+
+    Every micro-batch opens the state of every partition, so a replay of few
+    batches gains nothing from more partitions than run at once.
+    """
     key = "spark.sql.shuffle.partitions"
     before = spark.conf.get(key)
-    spark.conf.set(key, str(partitions))
+    spark.conf.set(key, str(min(int(before), spark.sparkContext.defaultParallelism)))
     try:
         yield
     finally:
@@ -208,12 +211,27 @@ PUSH_DECISION_COLUMNS = ["order_id", "checkout_event_id", "payment_event_id", "p
                          "payment_latency_ms", "decision", "is_fulfillment_ready"]
 
 
-def follow_decisions(spark: SparkSession, layout: S.Layout, subscriber: str, available_now: bool = True):
-    """Subscribe to the decisions output from its earliest row."""
-    rows = S.decision_stream(spark, layout).select(*PUSH_DECISION_COLUMNS)
+def follow_decisions(spark: SparkSession, layout: S.Layout, subscriber: str, available_now: bool = True,
+                     since: datetime = None):
+    """Subscribe to the decisions output from its earliest row, or to rows written since a time."""
+    rows = S.decision_stream(spark, layout, since).select(*PUSH_DECISION_COLUMNS)
     return S.file_sink(rows, layout.out(subscriber), layout.checkpoint(subscriber), subscriber, available_now)
 
 
+def follow_fulfillment(spark: SparkSession, layout: S.Layout, subscriber: str, available_now: bool = True,
+                       since: datetime = None):
+    """Subscribe to the fulfilment output from its earliest row, or to rows written since a time."""
+    return S.file_sink(S.fulfillment_stream(spark, layout, since), layout.out(subscriber),
+                       layout.checkpoint(subscriber), subscriber, available_now)
+
+
+def follow_review(spark: SparkSession, layout: S.Layout, subscriber: str, available_now: bool = True,
+                  since: datetime = None):
+    """Subscribe to the review output from its earliest row, or to rows written since a time."""
+    return S.file_sink(S.review_stream(spark, layout, since), layout.out(subscriber),
+                       layout.checkpoint(subscriber), subscriber, available_now)
+
+
 def follow_outcome_updates(spark: SparkSession, layout: S.Layout, subscriber: str, available_now: bool = True):
     """Subscribe to the outcomes table's published updates."""
     updates = S.read_published_stream(spark, layout.out("outcomes"), table.CHANGELOG_SCHEMA)
@@ -336,14 +354,14 @@ def write_outcome_changelog(spark: SparkSession, decisions: DataFrame, layout: S
 def table_changelog_sink(spark: SparkSession, base: str) -> DataFrame:
     """Changelog records of the outcomes table built from the event tables."""
     layout = _layout(spark, "table_changelog_sink")
-    write_outcome_changelog(spark, core.payment_decisions(spark, base), layout)
+    write_outcome_changelog(spark, stored(core.payment_decisions(spark, base), "decisions"), layout)
     return P.read_published(spark, layout.out("outcomes"), table.CHANGELOG_SCHEMA)
 
 
 def outcomes_changelog_compaction(spark: SparkSession, base: str) -> DataFrame:
     """The outcomes changelog after compacting closed windows, as table rows."""
     layout = _layout(spark, "outcomes_changelog_compaction")
-    decisions = core.payment_decisions(spark, base)
+    decisions = stored(core.payment_decisions(spark, base), "decisions")
     write_outcome_changelog(spark, decisions, layout)
     newest = decisions.agg(F.max(F.greatest("checkout_ts", "payment_ts"))).first()[0]
     if newest is not None:
@@ -355,7 +373,7 @@ def order_status_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Order status kept by upserting decision batches, in payment-time order."""
     layout = _layout(spark, "order_status_upsert")
     source = layout.out("decision_source")
-    decisions = core.payment_decisions(spark, base)
+    decisions = stored(core.payment_decisions(spark, base), "decisions")
     with replay_settings(spark):
         for _ in replay.replay(decisions, source, "payment_ts", SLICES):
             stream = spark.readStream.schema(DECISION_SCHEMA).parquet(source)

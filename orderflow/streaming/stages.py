@@ -17,6 +17,7 @@ committed files.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,12 +58,22 @@ def read_published_stream(spark: SparkSession, folder: str, schema) -> DataFrame
     return spark.readStream.schema(schema).parquet(P.batch_glob(folder))
 
 
-def read_sink_stream(spark: SparkSession, folder: str, schema) -> DataFrame:
-    """Follow the committed files of a file-sink output."""
-    return spark.readStream.schema(schema).parquet(folder)
+def read_sink_stream(spark: SparkSession, folder: str, schema, since: datetime = None) -> DataFrame:
+    """Follow the committed files of a file-sink output, from the earliest or since a time.
+
+    A subscriber that restarts from its checkpoint passes the same time again,
+    so it also gets what was written while it was stopped.
+    """
+    rows = spark.readStream.schema(schema).parquet(folder)
+    if since is None:
+        return rows
+    return rows.where(F.col("_metadata.file_modification_time") >= F.lit(since))
 
 
-def _file_sink(df: DataFrame, folder: str, checkpoint: str, name: str, available_now: bool) -> StreamingQuery:
+def _file_sink(df: DataFrame, folder: str, checkpoint: str, name: str, available_now: bool,
+               key: str = None) -> StreamingQuery:
+    """Append a stream to a folder; with a key, each batch has all rows of a key in one file."""
+    df = df.repartition(key) if key else df
     w = df.writeStream.format("parquet").option("path", folder).option("checkpointLocation", checkpoint) \
         .outputMode("append").queryName(name)
     return _trigger(w, available_now).start()
@@ -167,11 +178,21 @@ def decision_stage(spark: SparkSession, layout: Layout, available_now: bool = Tr
     """Validated checkouts and payments -> durable decision pairs."""
     decisions = stream_decisions(valid_checkout_stream(spark, layout), valid_payment_stream(spark, layout))
     return _file_sink(decisions, layout.out("decisions"), layout.checkpoint("decisions"), "decisions",
-                      available_now)
+                      available_now, key="order_id")
+
+
+def decision_stream(spark: SparkSession, layout: Layout, since: datetime = None) -> DataFrame:
+    return read_sink_stream(spark, layout.out("decisions"), DECISION_SCHEMA, since)
+
+
+def fulfillment_stream(spark: SparkSession, layout: Layout, since: datetime = None) -> DataFrame:
+    schema = routing.fulfillment_orders(spark.createDataFrame([], DECISION_SCHEMA)).schema
+    return read_sink_stream(spark, layout.out("fulfillment"), schema, since)
 
 
-def decision_stream(spark: SparkSession, layout: Layout) -> DataFrame:
-    return read_sink_stream(spark, layout.out("decisions"), DECISION_SCHEMA)
+def review_stream(spark: SparkSession, layout: Layout, since: datetime = None) -> DataFrame:
+    schema = routing.review_orders(spark.createDataFrame([], DECISION_SCHEMA)).schema
+    return read_sink_stream(spark, layout.out("review"), schema, since)
 
 
 # ------------------------------------------------------------- consumers
@@ -179,13 +200,13 @@ def decision_stream(spark: SparkSession, layout: Layout) -> DataFrame:
 def fulfillment_stage(spark: SparkSession, layout: Layout, available_now: bool = True) -> StreamingQuery:
     """Decisions -> fulfilment records."""
     return _file_sink(routing.fulfillment_orders(decision_stream(spark, layout)), layout.out("fulfillment"),
-                      layout.checkpoint("fulfillment"), "fulfillment", available_now)
+                      layout.checkpoint("fulfillment"), "fulfillment", available_now, key="order_id")
 
 
 def review_stage(spark: SparkSession, layout: Layout, available_now: bool = True) -> StreamingQuery:
     """Decisions -> payment review records."""
     return _file_sink(routing.review_orders(decision_stream(spark, layout)), layout.out("review"),
-                      layout.checkpoint("review"), "review", available_now)
+                      layout.checkpoint("review"), "review", available_now, key="order_id")
 
 
 def stream_outcomes(decisions: DataFrame, size_ms: int = C.OUTCOME_WINDOW_MS,
@@ -199,18 +220,17 @@ def stream_outcomes(decisions: DataFrame, size_ms: int = C.OUTCOME_WINDOW_MS,
     timed = decisions.withColumn(
         "pair_time", millis_to_timestamp(F.greatest("checkout_ts", "payment_ts"))
     ).withWatermark("pair_time", f"{grace_ms // 1000} seconds")
-    exact, plain, inexact = exact_sum_parts("paid_amount")
+    paid = exact_sum_parts("paid_amount")
     agg = timed.groupBy(F.window("pair_time", f"{size_ms // 1000} seconds"), "shipping_city", "decision").agg(
         F.count(F.lit(1)).alias("order_count"),
-        exact.alias("paid_exact"), plain.alias("paid_plain"), inexact.alias("paid_inexact"),
+        *[part.alias(f"paid_{name}") for name, part in paid.items()],
         F.avg(exact_score("fraud_score")).alias("score_mean"),
     )
     return agg.select(
         F.unix_millis(F.col("window.start")).alias("window_start"),
         F.unix_millis(F.col("window.end")).alias("window_end"),
         "shipping_city", "decision", "order_count",
-        finish_money_sum(F.col("paid_exact"), F.col("paid_plain"), F.col("paid_inexact"))
-        .alias("total_payment_amount"),
+        finish_money_sum(**{name: F.col(f"paid_{name}") for name in paid}).alias("total_payment_amount"),
         F.round("score_mean", 3).cast("double").alias("average_fraud_score"),
     )
 

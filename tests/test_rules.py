@@ -3,6 +3,8 @@
 Every row here is made up for the test.
 """
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from orderflow.operators import correlation, outcomes, validation
@@ -191,3 +193,22 @@ def test_pairs_match_in_any_year_that_events_may_have(spark):
     for ts in (9_290_000_000_000, 253_402_200_000_000):  # made-up instants in 2264 and 9999
         rows = decide(spark, [checkout(event_ts=ts)], [payment(event_ts=ts + 60_000)]).collect()
         assert [(r["checkout_event_id"], r["payment_event_id"]) for r in rows] == [("c1", "p1")]
+
+
+def test_money_sums_keep_small_and_large_values(spark):
+    from orderflow.functions.money import sum_money
+    cases = {"just below half a cent": [0.0049999999999999], "huge": [9e23] * 200,
+             "mixed": [1e10, 0.005], "large": [12345678901.25, 0.5], "none": [None]}
+    rows = [(name, x) for name, xs in cases.items() for x in xs]
+    df = spark.createDataFrame(rows, "g string, x double").repartition(4)
+    got = {r["g"]: r["s"] for r in df.groupBy("g").agg(sum_money("x").alias("s")).collect()}
+    assert got.pop("huge") == pytest.approx(1.8e26)
+    assert got == {"just below half a cent": 0.0, "mixed": 10000000000.01, "large": 12345678901.75, "none": None}
+
+
+def test_fraud_score_buckets_at_their_bounds(spark):
+    from orderflow.operators.reports import fraud_score_distribution
+    expected = {0.04999999999999999: 0.0, 0.05: 0.05, 0.15: 0.15, 0.3: 0.3, 0.8: 0.8, 0.95: 0.95, 1.0: 0.95, 0.0: 0.0}
+    df = spark.createDataFrame([(str(x), x, "FAILED") for x in expected], "gateway string, fraud_score double, payment_status string")
+    got = {float(r["gateway"]): r["bucket_start"] for r in fraud_score_distribution(df).collect()}
+    assert got == expected

@@ -367,3 +367,26 @@ def test_outcomes_stage_compacts_as_it_goes(spark):
     folder = layout.out("outcomes")
     assert P.published_batches(spark, folder, P.COMPACT_PREFIX)
     assert bag(table.snapshot(spark, folder)) == bag(core.payment_outcomes(spark, base))
+
+
+def test_decisions_are_keyed_and_followed_since_a_time(spark):
+    from datetime import datetime, timedelta
+
+    from orderflow.plans import core
+    layout = S.Layout(job_folder(spark, "test_follow_since"))
+    core.valid_checkouts(spark, scale_dir("sf0.001")).write.parquet(f"{layout.out('valid_checkouts')}/b000000000000")
+    core.valid_payments(spark, scale_dir("sf0.001")).write.parquet(f"{layout.out('valid_payments')}/b000000000000")
+    with runs.replay_settings(spark):
+        for stage in (S.decision_stage, S.fulfillment_stage, S.review_stage):
+            S.run_to_end(stage(spark, layout))
+        written = {name: spark.read.parquet(layout.out(name)) for name in ("decisions", "fulfillment", "review")}
+        for rows in written.values():
+            files = rows.groupBy("order_id").agg(F.countDistinct("_metadata.file_path").alias("n"))
+            assert files.where("n > 1").count() == 0
+        past, future = datetime.now() - timedelta(days=1), datetime.now() + timedelta(days=2)
+        follow = {"decisions": runs.follow_decisions, "fulfillment": runs.follow_fulfillment, "review": runs.follow_review}
+        for name, subscribe in follow.items():
+            S.run_to_end(subscribe(spark, layout, f"all_{name}", since=past))
+            assert spark.read.parquet(layout.out(f"all_{name}")).count() == written[name].count() > 0
+        S.run_to_end(runs.follow_decisions(spark, layout, "later", since=future))
+        assert spark.read.schema(written["decisions"].schema).parquet(layout.out("later")).count() == 0

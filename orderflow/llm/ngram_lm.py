@@ -1,35 +1,36 @@
 """A language model as a weighted backoff automaton, learnt from and applied to a corpus.
 
-The most frequent tokens are the automaton's states. An arc leads from a state over
-a next token that is a state too and carries the discounted bigram probability. All
-other tokens follow the state's failure arc to the root, whose arcs are the smoothed
-probabilities of single tokens; the failure arc's weight makes the probabilities of
-a state sum to one. One pass over a text from left to right keeps the state and adds
-up the logarithms.
-
-States and their arcs are bounded and go to every task. The root's arcs grow with the
-corpus and stay distributed: documents are dealt to blocks, every block asks for the
-tokens that it holds, and gets their counts back.
+Every token is a state of the automaton. An arc leads from a state over each token that
+follows it in training, and carries the discounted bigram probability. All other tokens
+follow the state's failure arc to the root, whose arcs are the smoothed probabilities of
+single tokens. An arc's weight includes what the failure path gives its token, so the
+probabilities of a state sum to one. One pass over a text from left to right keeps the
+state and adds up the logarithms.
+
+The automaton grows with the corpus and stays distributed: documents are dealt to blocks,
+every block asks for the arcs and states that it holds, and gets their counts back.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.llm.storage import materialize
-from orderflow.llm.words import hash_words
+from orderflow.llm.words import hash_words, mix
 
-BLOCK_BYTES = 16 << 20
-STATES = 1024
+BLOCK_BYTES = 8 << 20
 DISCOUNT = 0.5
 SMOOTHING = 0.1
+#: The arcs of so many frequent states are dealt out one by one, those of others by
+#: state. Which states these are is read from a sample; it affects only the speed.
+SPREAD = 2000
+SAMPLE_BYTES = 32 << 20
 #: Stands for the end of a text, which is a token like any other.
 END = np.uint64(0x5851F42D4C957F2D)
 
@@ -40,76 +41,79 @@ def tokens_of(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words, bounds[1:], END), bounds + np.arange(len(bounds))
 
 
-@dataclass
-class Automaton:
-    """States by token hash (sorted), arcs by state pair (sorted), weights as log10."""
-
-    states: np.ndarray
-    arcs: np.ndarray
-    weights: np.ndarray
-    failure: np.ndarray
-
-    def state_of(self, tokens: np.ndarray) -> np.ndarray:
-        """The state that each token leads to, or the number of states for the root."""
-        if not len(self.states):
-            return np.zeros(len(tokens), dtype=np.int64)
-        at = np.minimum(np.searchsorted(self.states, tokens), len(self.states) - 1)
-        return np.where(self.states[at] == tokens, at, len(self.states))
-
-    def score(self, tokens: np.ndarray, starts: np.ndarray, root: np.ndarray) -> np.ndarray:
-        """log10 probability of each token given the state before it.
-
-        root has the tokens' log10 probabilities at the root; a text starts in the
-        state that the end of another one leads to.
-        """
-        reached = self.state_of(tokens)
-        before = np.roll(reached, 1)
-        before[starts] = self.state_of(np.array([END]))[0]
-        pair = before * (len(self.states) + 1) + reached
-        found = root + self.failure[before]
-        if len(self.arcs):
-            at = np.minimum(np.searchsorted(self.arcs, pair), len(self.arcs) - 1)
-            found = np.where(self.arcs[at] == pair, self.weights[at], found)
-        return found
-
-
-def build_automaton(counts: dict[int, int], pairs: dict[int, int], total: int, distinct: int) -> Automaton:
-    """From the states' token counts and the counts of state pairs, numbered as in Automaton."""
-    states = np.array(sorted(counts), dtype=np.uint64)
-    count = np.array([counts[s] for s in states.tolist()], dtype=float)
-    arcs = np.array(sorted(pairs), dtype=np.int64)
-    seen = np.array([pairs[a] for a in arcs.tolist()], dtype=float)
-    source, target = arcs // (len(states) + 1), arcs % (len(states) + 1)
-    chance = (seen - DISCOUNT) / count[source] if len(arcs) else seen
-    root = (count + SMOOTHING) / (total + SMOOTHING * (distinct + 1))
-    left = 1 - np.bincount(source, chance, len(states))
-    left_at_root = 1 - np.bincount(source, root[target] if len(arcs) else None, len(states))
-    failure = np.append(np.log10(np.maximum(left, 1e-12) / np.maximum(left_at_root, 1e-12)), 0.0)
-    return Automaton(states, arcs, np.log10(chance) if len(arcs) else chance, failure)
-
-
-def _state_pairs(train: DataFrame, states: list[int]) -> dict[int, int]:
-    """Counts of adjacent tokens that are both states; at most the square of their number."""
-    known, side = np.array(sorted(states), dtype=np.uint64), len(states) + 1
-    automaton = Automaton(known, np.zeros(0, np.int64), np.zeros(0), np.zeros(side))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(side * side, dtype=np.int64)
+class Arcs:
+    """The different arcs in a block's texts, in the order in which their counts are asked for.
+
+    A text starts in the state that the end of another one leads to, so every token
+    is a state too, as often as it occurs.
+    """
+
+    def __init__(self, texts: list[str | None], spread: np.ndarray, parts: int):
+        tokens, self.bounds = tokens_of(texts)
+        self.tokens, token_at = np.unique(tokens, return_inverse=True)
+        del tokens
+        arcs = np.roll(token_at, 1)
+        arcs[self.bounds[:-1]] = np.searchsorted(self.tokens, END)
+        arcs *= len(self.tokens)
+        arcs += token_at
+        del token_at
+        arcs, arc_at = np.unique(arcs, return_inverse=True)
+        state, token = np.divmod(arcs, len(self.tokens))
+        by = np.where(np.isin(self.tokens, spread)[state], self.tokens[token], self.tokens[state])
+        part = (by % np.uint64(parts)).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        self.part, self.state, self.token = part[order], state[order], token[order]
+        place = np.empty(len(arcs), dtype=np.int32)
+        place[order] = np.arange(len(arcs), dtype=np.int32)
+        #: The ordered arc that leads over each token of the texts.
+        self.at = place[arc_at]
+        #: Where the next state begins among the ordered arcs.
+        self.first = np.flatnonzero(np.diff(self.part, prepend=-1) | np.diff(self.state, prepend=-1))
+
+
+def sum_arcs(
+    states: np.ndarray, sizes: np.ndarray, tokens: np.ndarray, n: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Add up the counts of equal arcs; states[i] has the next sizes[i] of tokens and n.
+
+    Returns each arc's sum, the different states, where each of states is among them,
+    how often they occur and how many different arcs with a count they have.
+    """
+    different, state_at = np.unique(states, return_inverse=True)
+    _, arc_at = np.unique(mix(np.repeat(states, sizes)) + tokens, return_inverse=True)
+    sums = np.bincount(arc_at, n).astype(np.int64)
+    owner = np.zeros(len(sums), dtype=np.int64)
+    owner[arc_at] = np.repeat(state_at, sizes)
+    seen = np.bincount(owner, sums, len(different)).astype(np.int64)
+    return sums[arc_at], different, state_at, seen, np.bincount(owner[sums > 0], minlength=len(different))
+
+
+def probability(arc: np.ndarray, seen: np.ndarray, arcs: np.ndarray, root: np.ndarray) -> np.ndarray:
+    """Of tokens after a state that occurs seen times and has so many different arcs.
+
+    arc is how often each token follows the state, root its probability at the root.
+    """
+    often = np.maximum(seen, 1)
+    failure = np.where(seen > 0, DISCOUNT * arcs / often, 1.0)
+    return np.where(arc > 0, arc - DISCOUNT, 0.0) / often + failure * root
+
+
+def _frequent(docs: DataFrame, size: int) -> np.ndarray:
+    """The most frequent tokens of a sample of bounded size."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 512):
-                tokens, bounds = tokens_of(batch.column(0).slice(at, 512).to_pylist())
-                reached = automaton.state_of(tokens)
-                before = np.roll(reached, 1)
-                before[bounds[:-1]] = automaton.state_of(np.array([END]))[0]
-                inner = (reached < side - 1) & (before < side - 1)
-                pairs, n = np.unique(before[inner] * side + reached[inner], return_counts=True)
-                table[pairs] += n
-        used = np.flatnonzero(table)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(table[used])], names=["pair", "n"])
-
-    found = train.select("text").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    table = found.toArrow()
-    return dict(zip(table.column("pair").to_pylist(), table.column("n").to_pylist()))
+            tokens, n = np.unique(tokens_of(batch.column(0).to_pylist())[0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(tokens.view(np.int64)), pa.array(n)], names=["token", "n"])
+
+    sample = docs.select("text").sample(min(1.0, SAMPLE_BYTES / max(size, 1)), seed=1)
+    counts = sample.mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
+    top = counts.orderBy(F.desc("n"), "token").limit(SPREAD).collect()
+    return np.array([r["token"] for r in top], dtype=np.int64).view(np.uint64)
+
+
+def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), dtype=kind)
 
 
 def score(docs: DataFrame, folds: int = 10, held_out: int = 0) -> DataFrame:
@@ -127,45 +131,89 @@ def score(docs: DataFrame, folds: int = 10, held_out: int = 0) -> DataFrame:
     blocks = max(1, math.ceil(size / BLOCK_BYTES))
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int")
     dealt = docs.select("doc_id", "text", out.alias("held_out"), block.alias("block"))
+    spread = _frequent(docs, size)
 
     def ask(table: pa.Table) -> pa.Table:
-        """The block's different tokens, and how often each occurs in training rows."""
-        tokens, bounds = tokens_of(table.column("text").to_pylist())
-        train = np.repeat(~table.column("held_out").to_numpy(), np.diff(bounds))
-        keys, at = np.unique(tokens, return_inverse=True)
-        n = np.bincount(at[train], minlength=len(keys))
-        return pa.table({"token": keys.view(np.int64), "n": n, "block": np.full(len(keys), table.column("block")[0].as_py(), np.int32)})
-
-    asked = dealt.select("text", "held_out", "block").groupBy("block").applyInArrow(ask, "token long, n long, block int")
-    same = Window.partitionBy("token")
-    first = F.col("block") == F.min("block").over(same)
-    counts = materialize(
-        asked.select("token", "block", F.sum("n").over(same).alias("n"), first.alias("first")), "language-model-counts"
+        """The block's different arcs by part, and how often each occurs in training rows."""
+        arcs = Arcs(table.column("text").to_pylist(), spread, blocks)
+        train = np.repeat(~table.column("held_out").to_numpy(), np.diff(arcs.bounds))
+        n = np.bincount(arcs.at[train], minlength=len(arcs.part))
+        states, sizes = arcs.tokens[arcs.state[arcs.first]], np.diff(arcs.first, append=len(n))
+        tokens = arcs.tokens[arcs.token]
+        parts, starts = np.unique(arcs.part, return_index=True)
+        ends = np.append(starts[1:], len(n))
+        firsts, lasts = np.searchsorted(arcs.first, starts), np.searchsorted(arcs.first, ends)
+        return pa.table({
+            "block": np.full(len(parts), table.column("block")[0].as_py(), np.int32),
+            "part": parts.astype(np.int32),
+            "states": [states[a:b].tobytes() for a, b in zip(firsts, lasts)],
+            "sizes": [sizes[a:b].astype(np.uint32).tobytes() for a, b in zip(firsts, lasts)],
+            "tokens": [tokens[a:b].tobytes() for a, b in zip(starts, ends)],
+            "n": [n[a:b].astype(np.uint32).tobytes() for a, b in zip(starts, ends)],
+        })
+
+    def count(table: pa.Table) -> pa.Table:
+        """Answers to the blocks in the order of their questions, and sums without a block:
+        one of each spread state's share in this part, and one of all other states."""
+        states, sizes = _joined(table.column("states"), np.uint64), _joined(table.column("sizes"), np.uint32)
+        tokens, n = _joined(table.column("tokens"), np.uint64), _joined(table.column("n"), np.uint32)
+        sums, different, state_at, seen, arcs = sum_arcs(states, sizes, tokens, n)
+        shared = np.isin(different, spread)
+        arc_ends = np.cumsum([len(x) // 8 for x in table.column("tokens").to_pylist()])[:-1]
+        state_ends = np.cumsum([len(x) // 8 for x in table.column("states").to_pylist()])[:-1]
+        cut = lambda x, ends: [part.tobytes() for part in np.split(x, ends)]
+        more = int(shared.sum()) + 1
+        return pa.table({
+            "block": pa.array(table.column("block").to_pylist() + [None] * more, pa.int32()),
+            "part": pa.array(table.column("part").to_pylist() + [None] * more, pa.int32()),
+            "arc_n": cut(sums, arc_ends) + [None] * more,
+            "state_n": cut(seen[state_at], state_ends) + [None] * more,
+            "state_arcs": cut(arcs[state_at], state_ends) + [None] * more,
+            "state": pa.array([None] * table.num_rows + different[shared].view(np.int64).tolist() + [None], pa.int64()),
+            "seen": pa.array([None] * table.num_rows + seen[shared].tolist() + [int(seen[~shared].sum())], pa.int64()),
+            "kinds": pa.array([None] * table.num_rows + arcs[shared].tolist() + [int((seen[~shared] > 0).sum())], pa.int64()),
+        })
+
+    asked = dealt.select("text", "held_out", "block").groupBy("block").applyInArrow(
+        ask, "block int, part int, states binary, sizes binary, tokens binary, n binary"
+    )
+    answers = materialize(
+        asked.groupBy("part").applyInArrow(
+            count, "block int, part int, arc_n binary, state_n binary, state_arcs binary, state long, seen long, kinds long"
+        ),
+        "language-model-counts",
     )
-    vocabulary = counts.filter("first and n > 0")
-    total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = vocabulary.orderBy(F.desc("n"), "token").limit(STATES).collect()
-    states = {r["token"] % 2**64: r["n"] for r in top}
-    automaton = build_automaton(states, _state_pairs(dealt.filter("not held_out"), list(states)), total, distinct)
+    sums = answers.filter("block is null").groupBy("state").agg(F.sum("seen").alias("seen"), F.sum("kinds").alias("kinds")).collect()
+    total = sum(r["seen"] for r in sums)
+    distinct = sum(r["kinds"] if r["state"] is None else r["seen"] > 0 for r in sums)
+    shared = sorted((r["state"] % 2**64, r["seen"], r["kinds"]) for r in sums if r["state"] is not None)
+    shared_states = np.array([s for s, _, _ in shared], dtype=np.uint64)
+    shared_counts = np.array([x for _, *x in shared], dtype=np.int64).reshape(-1, 2)
 
     def apply(texts: pa.Table, answer: pa.Table) -> pa.Table:
-        tokens, bounds = tokens_of(texts.column("text").to_pylist())
-        keys = answer.column("token").to_numpy().view(np.uint64)
-        order = np.argsort(keys)
-        n = answer.column("n").to_numpy()[order][np.searchsorted(keys[order], tokens)] if len(keys) else np.zeros(len(tokens))
-        root = np.log10((n + SMOOTHING) / (total + SMOOTHING * (distinct + 1)))
-        starts = bounds[:-1]
+        arcs = Arcs(texts.column("text").to_pylist(), spread, blocks)
+        answer = answer.sort_by("part")
+        arc_n = _joined(answer.column("arc_n"), np.int64)
+        counts = np.zeros((len(arcs.tokens), 2), dtype=np.int64)
+        state = arcs.state[arcs.first]
+        counts[state, 0], counts[state, 1] = _joined(answer.column("state_n"), np.int64), _joined(answer.column("state_arcs"), np.int64)
+        _, own, there = np.intersect1d(arcs.tokens, shared_states, assume_unique=True, return_indices=True)
+        counts[own] = shared_counts[there]
+        seen, kinds = counts.T
+        root = (seen + SMOOTHING) / (total + SMOOTHING * (distinct + 1))
+        chance = np.log10(probability(arc_n, seen[arcs.state], kinds[arcs.state], root[arcs.token]))
+        known, base, starts = (seen > 0)[arcs.token], np.log10(root)[arcs.token], arcs.bounds[:-1]
         return pa.table({
             "doc_id": texts.column("doc_id"),
             "held_out": texts.column("held_out"),
-            "n_tokens": np.diff(bounds),
-            "n_known": np.add.reduceat((n > 0).astype(np.int64), starts) if len(starts) else starts,
+            "n_tokens": np.diff(arcs.bounds),
+            "n_known": np.add.reduceat(known[arcs.at], starts, dtype=np.int64),
             "train_tokens": np.full(len(starts), total, np.int64),
-            "base_score": np.add.reduceat(root, starts) if len(starts) else root,
-            "score": np.add.reduceat(automaton.score(tokens, starts, root), starts) if len(starts) else root,
+            "base_score": np.add.reduceat(base[arcs.at], starts),
+            "score": np.add.reduceat(chance[arcs.at], starts),
         })
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    answers = counts.select("token", "n", "block").groupBy("block")
-    return dealt.groupBy("block").cogroup(answers).applyInArrow(apply, schema)
+    replies = answers.filter("block is not null").select("block", "part", "arc_n", "state_n", "state_arcs").groupBy("block")
+    return dealt.groupBy("block").cogroup(replies).applyInArrow(apply, schema)

@@ -163,28 +163,41 @@ def test_regions_find_every_linked_pair():
     assert [found.find(i) for i in everyone] == [expected.find(i) for i in everyone]
 
 
-def test_language_model(docs, empty):
-    tokens = {i: words_of(t) + [None] for i, t in made_up_rows()}
+@pytest.mark.parametrize("block_bytes,spread", [(1 << 24, 2000), (20_000, 5)])
+def test_language_model(docs, empty, monkeypatch, block_bytes, spread):
+    """All pairs of neighbouring tokens count, however rare the tokens are."""
+    monkeypatch.setattr(ngram_lm, "BLOCK_BYTES", block_bytes)
+    monkeypatch.setattr(ngram_lm, "SPREAD", spread)
+    rare = [(9000 + i, f"rare{i // 2} pair{i // 2}") for i in range(3000)]
+    docs = docs.select("doc_id", "text").union(docs.sparkSession.createDataFrame(rare, "doc_id long, text string"))
+    tokens = {i: words_of(t) + [None] for i, t in made_up_rows() + rare}
     held_out = {i: zlib.crc32(str(i).encode()) % 10 == 0 for i in tokens}
     counts = Counter(w for i, ws in tokens.items() if not held_out[i] for w in ws)
+    pairs = Counter(p for i, ws in tokens.items() if not held_out[i] for p in zip([None, *ws], ws))
+    followers = Counter(before for before, _ in pairs)
     total = sum(counts.values())
-    for row in ngram_lm.score(docs).collect():
+
+    def root(w):
+        return (counts[w] + 0.1) / (total + 0.1 * (len(counts) + 1))
+
+    def after(before, w):
+        if not counts[before]:
+            return root(w)
+        return (max(pairs[before, w] - 0.5, 0) + 0.5 * followers[before] * root(w)) / counts[before]
+
+    rows = ngram_lm.score(docs).collect()
+    assert sorted(r["doc_id"] for r in rows) == sorted(tokens)
+    for row in rows:
         own = tokens[row["doc_id"]]
-        base = sum(math.log10((counts[w] + 0.1) / (total + 0.1 * (len(counts) + 1))) for w in own)
         assert row["held_out"] == held_out[row["doc_id"]]
         assert (row["n_tokens"], row["n_known"], row["train_tokens"]) == (len(own), sum(counts[w] > 0 for w in own), total)
-        assert row["base_score"] == pytest.approx(base)
+        assert row["base_score"] == pytest.approx(sum(math.log10(root(w)) for w in own))
+        assert row["score"] == pytest.approx(sum(math.log10(after(*p)) for p in zip([None, *own], own)))
     assert ngram_lm.score(empty).count() == 0
 
 
 def test_automaton_probabilities_sum_to_one():
-    counts, pairs = {11: 50, 22: 30, 33: 20}, {0: 20, 1: 10, 4: 15, 5: 2}  # pair = 4 * before + after
-    total, distinct = 200, 40
-    model = ngram_lm.build_automaton(counts, pairs, total, distinct)
-    # 3 states, the other known words and one unknown, from every state.
-    root = [(n + 0.1) / (total + 0.1 * (distinct + 1)) for n in counts.values()]
-    rest = 1 - sum(root)
-    for state in range(3):
-        arcs = dict(zip(model.arcs.tolist(), model.weights))
-        mass = sum(10 ** arcs[4 * state + k] if 4 * state + k in arcs else 10 ** model.failure[state] * root[k] for k in range(3))
-        assert mass + 10 ** model.failure[state] * rest == pytest.approx(1)
+    root = np.array([0.3, 0.2, 0.1, 0.4])  # the last stands for all other tokens
+    for arcs in ([20, 10, 0, 0], [1, 0, 0, 0], [5, 5, 5, 5], [0, 0, 0, 0]):
+        arc = np.array(arcs)
+        assert ngram_lm.probability(arc, arc.sum(), (arc > 0).sum(), root).sum() == pytest.approx(1)

@@ -22,6 +22,9 @@ SYMBOLS = b"#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 KEEP_FROM = 0.5
+#: Any text repeats more of its words the longer it is, so their variety is measured
+#: in windows of so many words.
+VARIETY_WORDS = 5000
 #: Rules are made so that they take at most this share of sound texts for junk.
 MAX_ERROR = 0.002
 
@@ -65,7 +68,8 @@ def measure(texts: list[str | None]) -> list[tuple]:
         different = set(lines)
         dup_lines = len(lines) - len(different)
         dup_bytes = sum(map(len, lines)) - sum(map(len, different))
-        distinct = len(np.unique(words[bounds[i] : bounds[i + 1]]))
+        windows = range(bounds[i], bounds[i + 1], VARIETY_WORDS)
+        distinct = sum(len(np.unique(words[a : min(a + VARIETY_WORDS, bounds[i + 1])])) for a in windows)
         # Share of the text that speaks for junk, the share up to which the text
         # looks sound, and the share from which it looks like junk.
         shares = (

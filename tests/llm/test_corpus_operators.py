@@ -80,6 +80,17 @@ def test_quality_measures(docs, empty):
     assert quality.judge(quality.with_measures(empty, ["doc_id"])).count() == 0
 
 
+def test_word_variety_does_not_depend_on_length():
+    rng = random.Random(11)
+    vocabulary = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(3, 8))) for _ in range(40_000)]
+    frequency = [1 / (i + 20) for i in range(len(vocabulary))]
+    clean = rng.choices(vocabulary, frequency, k=300_000)
+    poor = rng.choices(vocabulary[:500], k=300_000)
+    assert 1 - len(set(clean)) / len(clean) > 0.75
+    votes = quality.measure([" ".join(x) for x in (clean[:3000], clean, poor[:3000], poor)])[-1]
+    assert [int(v[3]) for v in votes] == [quality.SOUND, quality.SOUND, quality.JUNK, quality.JUNK]
+
+
 def test_votes_find_junk_of_several_kinds():
     patterns = {"111": 900, "211": 40, "121": 30, "112": 20, "011": 10}
     posterior = quality.fit_votes(patterns).posterior

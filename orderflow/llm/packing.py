@@ -10,6 +10,10 @@ are dealt to the plan by their rank within their length:
    the linear relaxation, whose whole multiples are used.
 3. Actual lengths take the places of the rounded ones.
 4. What is left goes by best fit, the largest first, into the remaining room.
+
+Rounding up costs room where lengths are many and varied, and best fit alone wastes it
+where few sizes must be combined. So both are planned and the one with fewer sequences
+is used.
 """
 
 from __future__ import annotations
@@ -27,7 +31,7 @@ from orderflow.llm.batches import map_texts
 from orderflow.llm.pieces import read_definition, shared_encoder
 from orderflow.llm.storage import materialize
 
-GROUPS = 16
+GROUPS = 64
 #: Lengths above this part of the capacity are large.
 LARGE = 1 / 8
 
@@ -39,19 +43,22 @@ def configurations(sizes: list[int], demand: list[int], capacity: int) -> list[t
     method; each new column is the best filling at the current prices, found by
     dynamic programming. The multiples are rounded down.
     """
-    n = len(sizes)
+    n, steps = len(sizes), np.array(sizes)
     basis = np.diag([capacity // s for s in sizes]).astype(float)
     demand_left = np.array(demand, dtype=float)
     for _ in range(50 * n):
         inverse = np.linalg.inv(basis)
         amounts, prices = inverse @ demand_left, inverse.sum(0)
-        best, last = np.zeros(capacity + 1), np.full(capacity + 1, -1)
+        # Shifted by the capacity, so that sizes over the room find no filling there.
+        best, last = np.full(2 * capacity + 1, -np.inf), np.full(capacity + 1, -1)
+        best[capacity : capacity + min(sizes)] = 0
         for room in range(min(sizes), capacity + 1):
-            best[room], last[room] = best[room - 1], -1
-            for i, s in enumerate(sizes):
-                if s <= room and best[room - s] + prices[i] > best[room] + 1e-12:
-                    best[room], last[room] = best[room - s] + prices[i], i
-        if best[capacity] <= 1 + 1e-7:
+            values = best[capacity + room - steps] + prices
+            i = int(values.argmax())
+            best[capacity + room] = best[capacity + room - 1]
+            if values[i] > best[capacity + room] + 1e-12:
+                best[capacity + room], last[room] = values[i], i
+        if best[-1] <= 1 + 1e-7:
             break
         column, room = np.zeros(n), capacity
         while room > 0:
@@ -74,12 +81,13 @@ class Plan:
     per sequence and consecutive sequences within a place.
     """
 
-    def __init__(self, counts: dict[int, int], capacity: int):
+    def __init__(self, counts: dict[int, int], capacity: int, by_configurations: bool = True):
         self.capacity, self.left, self.places = capacity, dict(counts), []
         self.ranks: dict[int, int] = defaultdict(int)
         self.room: dict[int, list[tuple[int, int]]] = defaultdict(list)
         self.sequences = 0
-        self._large()
+        if by_configurations:
+            self._large()
         for length in sorted(self.left, reverse=True):
             self._best_fit(length)
 
@@ -126,7 +134,7 @@ class Plan:
         heapq.heapify(fitting)
         while self.left[length]:
             if not fitting:
-                many = -(-self.left[length] // (self.capacity // length))
+                many = max(self.left[length] // (self.capacity // length), 1)
                 self.room[self.capacity].append((self.sequences, many))
                 self.sequences += many
                 heapq.heappush(fitting, self.capacity)
@@ -145,6 +153,11 @@ class Plan:
                     heapq.heappush(fitting, room - length)
 
 
+def shortest_plan(counts: dict[int, int], capacity: int) -> Plan:
+    """The plan with fewer sequences, of best fit alone and after configurations."""
+    return min((Plan(counts, capacity, way) for way in (False, True)), key=lambda plan: plan.sequences)
+
+
 def pack(docs: DataFrame, capacity: int = 1024, end_id: int = 2, tokenizer: str | None = None) -> DataFrame:
     """One row per piece of a document: its place in a sequence of at most capacity tokens.
 
@@ -190,7 +203,7 @@ def pack(docs: DataFrame, capacity: int = 1024, end_id: int = 2, tokenizer: str
     ranked = ranked.withColumn("rank", F.col("rank") + F.col("earlier"))
 
     counts = {r["first"]: r["count"] for r in tokens.groupBy("first").count().collect()}
-    plan = Plan(counts, capacity)
+    plan = shortest_plan(counts, capacity)
     places = np.array(sorted(plan.places), dtype=np.int64).reshape(-1, 5)
     key = places[:, 0] << 44 | places[:, 1]
 

@@ -155,13 +155,19 @@ def infer(secrets: list[str]) -> Automaton | None:
     return automaton
 
 
+def _is_plain(value: str) -> bool:
+    """Whether a string looks like a number or a word: all digits, or letters of one
+    case but for a capital first one. Random keys may well lack digits, but not mix case."""
+    return value.isdigit() or value.isalpha() and (value[1:].islower() or value.isupper())
+
+
 def find_secrets(text: str | None, formats: list[Automaton | None]) -> tuple[list[Span], list[Span]]:
     """Spans of known formats, and further ones whose likelihood fits an inferred format."""
     text = text or ""
     known, more = known_secrets(text), []
     for m in _CANDIDATE.finditer(text):
         value = m[0]
-        if value.isalpha() or value.isdigit() or any(s < m.end() and m.start() < e for s, _, e, _ in known):
+        if _is_plain(value) or any(s < m.end() and m.start() < e for s, _, e, _ in known):
             continue
         word = value.translate(_CLASSES)
         for kind, automaton in enumerate(formats):

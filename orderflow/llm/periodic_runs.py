@@ -97,7 +97,7 @@ class RunFinder:
             half = block // 2
             offset, halves = self._prints[half]
             left, right = halves[first - offset : stop - offset], halves[first + half - offset : stop + half - offset]
-            new = (left ^ (left >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + right
+            new = (left ^ (left >> np.uint64(29))) * np.uint64(pow(0x9E3779B97F4A7C15, half, 1 << 64)) + right
         # Periods are less than 4 blocks long, and the next level begins before 8 blocks.
         drop = max(first - 8 * block - base, 0)
         self._prints[block] = base + drop, np.concatenate([prints[drop:], new])
@@ -128,10 +128,10 @@ class RunFinder:
         for p, at in zip(period[head].tolist(), start[head].tolist()):
             run, q = self.covering[at].tolist()
             if not (q and p % q == 0 and self.ends.get((run, q), 0) >= at + p + block):
-                self._keep(at - self._equal_before(at, p), p, at + p + block)
+                self._keep(at - self._equal_before(at, p), p, at + p)
 
     def _keep(self, start: int, period: int, end: int) -> None:
-        """Store the stretch from start with a period, known to reach end, as far as it goes."""
+        """Store the stretch from start with a period, known to reach end, as far as its words repeat."""
         end += self._equal_from(end, period)
         if end == self.n:
             self.open.add((start, period))

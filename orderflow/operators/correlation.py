@@ -76,13 +76,14 @@ def _join_buckets(ts: str, within_ms: int, bucket_ms: int, replicate: bool):
 
 
 def keyed_checkouts(valid_checkouts: DataFrame, within_ms: int = C.MATCH_WITHIN_MS,
-                    bucket_ms: int = C.JOIN_BUCKET_MS, replicate: bool = True) -> DataFrame:
+                    bucket_ms: int = C.JOIN_BUCKET_MS, replicate: bool = True, carry: dict = None) -> DataFrame:
     """Checkout side of the join: renamed, with event time and join bucket(s).
 
     Exactly one side of a join is replicated into the buckets its interval
     touches; the other carries the single bucket of its own event time.
+    carry: new names of further columns to keep, by their old names.
     """
-    c = _renamed(valid_checkouts, CHECKOUT_SIDE)
+    c = _renamed(valid_checkouts, CHECKOUT_SIDE | (carry or {}))
     return (
         c.withColumn("checkout_time", millis_to_timestamp("checkout_ts"))
         .withColumn("join_bucket", _join_buckets("checkout_ts", within_ms, bucket_ms, replicate))
@@ -90,9 +91,9 @@ def keyed_checkouts(valid_checkouts: DataFrame, within_ms: int = C.MATCH_WITHIN_
 
 
 def keyed_payments(valid_payments: DataFrame, within_ms: int = C.MATCH_WITHIN_MS,
-                   bucket_ms: int = C.JOIN_BUCKET_MS, replicate: bool = False) -> DataFrame:
+                   bucket_ms: int = C.JOIN_BUCKET_MS, replicate: bool = False, carry: dict = None) -> DataFrame:
     """Payment side of the join: renamed, with event time and join bucket(s)."""
-    p = _renamed(valid_payments, PAYMENT_SIDE)
+    p = _renamed(valid_payments, PAYMENT_SIDE | (carry or {}))
     return (
         p.withColumn("payment_time", millis_to_timestamp("payment_ts"))
         .withColumn("p_join_bucket", _join_buckets("payment_ts", within_ms, bucket_ms, replicate))
@@ -120,8 +121,8 @@ def pair(checkouts: DataFrame, payments: DataFrame, within_ms: int = C.MATCH_WIT
     return checkouts.join(payments, match_condition(within_ms), "inner")
 
 
-def decide(pairs: DataFrame) -> DataFrame:
-    """Project a joined pair to the 31 decision columns."""
+def decide(pairs: DataFrame, carry=()) -> DataFrame:
+    """Project a joined pair to the 31 decision columns, followed by the columns carry."""
     exprs = {
         "payment_latency_ms": F.col("payment_ts") - F.col("checkout_ts"),
         "checkout_time_ist": local_time_string("checkout_ts"),
@@ -136,7 +137,7 @@ def decide(pairs: DataFrame) -> DataFrame:
             cols.append((rules.decision() == C.DECISION_READY).alias(name))
         else:
             cols.append(F.col(name))
-    return pairs.select(*cols)
+    return pairs.select(*cols, *carry)
 
 
 def payment_decisions(valid_checkouts: DataFrame, valid_payments: DataFrame,

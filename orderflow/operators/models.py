@@ -83,22 +83,20 @@ CHECKOUT_CODES = ["customer_tier", "category", "sales_channel", "order_value_ban
 CHECKOUT_NUMBERS = ["quantity", "unit_price", "discount_share", "expected_amount", "hour"]
 
 
-def abandonment_scores(valid_checkouts: DataFrame, unpaid: DataFrame, train_share: float = 0.7) -> DataFrame:
+def abandonment_scores(matched_checkouts: DataFrame, train_share: float = 0.7) -> DataFrame:
     """Chance that a valid checkout stays unpaid within the match interval.
 
-    unpaid: the valid checkout rows that took part in no pair (the label).
-    Rows are matched to their label by event id and event time.
+    matched_checkouts: valid checkouts whose column matched tells whether they
+    took part in a pair; those that didn't are the unpaid ones to learn from.
     """
-    labels = unpaid.groupBy("event_id", "event_ts").agg(F.lit(1.0).alias("label"))
     data = (
-        _fill_codes(valid_checkouts, CHECKOUT_CODES)
-        .join(labels, ["event_id", "event_ts"], "left")
+        _fill_codes(matched_checkouts, CHECKOUT_CODES)
         .select(
             "event_id", "event_ts", "order_id", "customer_id", *CHECKOUT_CODES,
             F.col("quantity").cast("double").alias("quantity"), "unit_price",
             (F.col("discount_amount") / (F.col("quantity") * F.col("unit_price"))).alias("discount_share"),
             "expected_amount", _hour_of_day("event_ts").alias("hour"),
-            F.coalesce("label", F.lit(0.0)).alias("label"),
+            (~F.col("matched")).cast("double").alias("label"),
         )
     )
     train, test = _time_split(data, "event_ts", train_share)

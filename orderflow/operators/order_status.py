@@ -1,11 +1,10 @@
 """The order status table: one current row per order, kept by upserts.
 
-A batch of decision pairs is reduced to one partial row per order: the
-latest pair by (payment_ts, payment_event_id, checkout_event_id), the pair
-count and whether any pair was ready. Merging partials is associative and
-commutative (max-by, sum, or), so applying batches in any order and any
-grouping gives the same table, and the merge is a map-side combinable
-aggregate even for an order id with very many pairs.
+The current pair of an order is the latest by (payment_ts, payment_event_id,
+checkout_event_id). Beside it the table has the order's pair count and whether
+any pair was ready. These are a maximum, a count and a sum, so applying
+decisions in any order and any batches gives the same table, and an order id
+with very many pairs is combined before it is shuffled.
 """
 
 from pyspark.sql import DataFrame
@@ -16,29 +15,31 @@ from orderflow import config as C
 STATUS_COLUMNS = ["order_id", "decision", "payment_id", "paid_amount", "payment_ts", "pair_count", "ever_ready"]
 
 
-def status_partials(decisions: DataFrame) -> DataFrame:
-    """One partial status row per order of a batch of decision pairs."""
-    key = F.struct("payment_ts", "payment_event_id", "checkout_event_id")
-    current = F.struct("decision", "payment_id", "paid_amount", "payment_ts")
+def status_state(decisions: DataFrame) -> DataFrame:
+    """Per order the latest pair, the number of pairs and of ready ones; keeps up with a stream, too."""
+    latest = F.struct("payment_ts", "payment_event_id", "checkout_event_id", "decision", "payment_id", "paid_amount")
     return decisions.groupBy("order_id").agg(
-        F.max(key).alias("latest_key"),
-        F.max_by(current, key).alias("cur"),
-        F.count(F.lit(1)).alias("pair_count"),
-        F.bool_or(F.col("decision") == C.DECISION_READY).alias("ever_ready"),
+        F.max(latest).alias("max"),
+        F.count(F.lit(1)).alias("count"),
+        F.sum((F.col("decision") == C.DECISION_READY).cast("long")).alias("sum"),
     )
 
 
-def merge_partials(partials: DataFrame) -> DataFrame:
-    """Fold partial rows (from any number of batches) per order."""
-    return partials.groupBy("order_id").agg(
-        F.max("latest_key").alias("latest_key"),
-        F.max_by("cur", "latest_key").alias("cur"),
-        F.sum("pair_count").cast("long").alias("pair_count"),
-        F.bool_or("ever_ready").alias("ever_ready"),
-    )
+def _rows(states: DataFrame) -> DataFrame:
+    columns = {"decision": "max.decision", "payment_id": "max.payment_id", "paid_amount": "max.paid_amount",
+               "payment_ts": "max.payment_ts", "pair_count": "count"}
+    return states.select("order_id", *[F.col(source).alias(name) for name, source in columns.items()],
+                         (F.col("sum") > 0).alias("ever_ready"))
+
+
+def current_status(decisions: DataFrame) -> DataFrame:
+    """The table that follows from all decisions."""
+    return _rows(status_state(decisions))
+
 
+def stored_status(state: DataFrame) -> DataFrame:
+    """The table from the state that a stream of status_state keeps, as Spark's state reader gives it.
 
-def status_rows(merged: DataFrame) -> DataFrame:
-    """The table's columns from merged partials."""
-    return merged.select("order_id", "cur.decision", "cur.payment_id", "cur.paid_amount", "cur.payment_ts",
-                         "pair_count", "ever_ready")
+    The state's fields are named after the aggregate functions.
+    """
+    return _rows(state.select("key.order_id", "value.*"))

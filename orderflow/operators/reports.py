@@ -162,19 +162,20 @@ def rejection_reason_daily(usable_checkouts_with_reason: DataFrame) -> DataFrame
 def duplicate_events(events: DataFrame, table_name: str) -> DataFrame:
     """Event ids delivered more than once, with copies and distinct versions.
 
-    Rows are first grouped by all their columns (nulls compare equal), so
-    each distinct version is one row before the per-id aggregate.
+    Only ids, times and digests of the rows are shuffled. Two rows are the same
+    version when their digests of 96 bits, taken over values and nulls, are equal.
     """
-    versions = events.where(F.col("event_id").isNotNull()).groupBy(*events.columns).agg(
-        F.count(F.lit(1)).alias("copies")
-    )
+    values = [x for c in events.columns for x in (F.col(c), F.col(c).isNull())]
+    digest = [F.xxhash64(*values).alias("x"), F.hash(*values).alias("y")]
+    versions = events.where(F.col("event_id").isNotNull()).groupBy("event_id", *digest).agg(
+        F.count(F.lit(1)).alias("copies"), F.min("record_ts").alias("first"), F.max("record_ts").alias("last"))
     return (
         versions.groupBy("event_id")
         .agg(
             F.sum("copies").cast("long").alias("copies"),
             F.count(F.lit(1)).alias("distinct_versions"),
-            F.min("record_ts").alias("first_record_ts"),
-            F.max("record_ts").alias("last_record_ts"),
+            F.min("first").alias("first_record_ts"),
+            F.max("last").alias("last_record_ts"),
         )
         .where(F.col("copies") > 1)
         .select(F.lit(table_name).alias("table_name"), "event_id", "copies", "distinct_versions",
@@ -349,42 +350,49 @@ def duplicate_fulfillment_orders(decisions: DataFrame) -> DataFrame:
     )
 
 
-def order_status(decisions: DataFrame) -> DataFrame:
-    """Current status per order: the latest pair, pair count, ever ready.
+def funnel_counts(groups, flagged: DataFrame, raw: DataFrame = None) -> DataFrame:
+    """Valid, matched and ready checkout rows per group, and raw ones if given.
 
-    The latest pair is the one with the largest (payment_ts,
-    payment_event_id, checkout_event_id). Every measure is an associative
-    merge, so applying decision batches in any order gives this table.
+    flagged has valid checkouts with their match flags. Groups without a raw row
+    are left out where raw rows are given. Null groups stay groups of their own.
     """
-    latest_key = F.struct("payment_ts", "payment_event_id", "checkout_event_id")
-    current = F.struct("decision", "payment_id", "paid_amount", "payment_ts")
-    return (
-        decisions.groupBy("order_id")
-        .agg(
-            F.max_by(current, latest_key).alias("cur"),
-            F.count(F.lit(1)).alias("pair_count"),
-            F.bool_or(F.col("decision") == C.DECISION_READY).alias("ever_ready"),
-        )
-        .select("order_id", "cur.decision", "cur.payment_id", "cur.paid_amount", "cur.payment_ts",
-                "pair_count", "ever_ready")
-    )
+    rows = flagged.select(*groups, F.lit(0).alias("a"), F.lit(1).alias("v"), F.col("matched").cast("int").alias("m"),
+                          F.col("ready").cast("int").alias("r"))
+    measures = {"v": "valid_rows", "m": "matched_rows", "r": "ready_rows"}
+    if raw is not None:
+        rows = rows.unionByName(raw.select(*groups, *[F.lit(int(c == "a")).alias(c) for c in "avmr"]))
+        measures = {"a": "raw_rows"} | measures
+    keys = rows.columns[: len(groups)]
+    counts = rows.groupBy(*keys).agg(*[F.sum(c).cast("long").alias(name) for c, name in measures.items()])
+    return counts if raw is None else counts.where(F.col("raw_rows") > 0)
 
 
-def funnel_counts(groups, valid: DataFrame, matched: DataFrame, ready: DataFrame) -> DataFrame:
-    """Valid, matched and ready checkout rows per group, from three row sets.
+def with_rate(counts: DataFrame, name: str) -> DataFrame:
+    """Funnel counts with the share of valid checkouts that got ready."""
+    return counts.withColumn(name, F.try_divide(F.col("ready_rows").cast("double"), F.col("valid_rows").cast("double")))
 
-    The three sets are tagged and unioned into one aggregate, so the counts
-    take a single shuffle and null groups stay groups of their own.
+
+QUANTILES = {"p50_latency_ms": 50, "p90_latency_ms": 90, "p99_latency_ms": 99}
+
+
+def fulfilment_latency(decisions: DataFrame) -> DataFrame:
+    """Ready pairs per local payment day and city, with latencies at exact ranks.
+
+    Equal latencies are counted before anything is ordered, so a day of a city has
+    at most one row per millisecond of the match interval, whatever it sells. The
+    value of a quantile q of n pairs is that at rank ceil(q * n); nothing is
+    interpolated.
     """
-    def tagged(df, v, m, r):
-        return df.select(*groups, F.lit(v).alias("v"), F.lit(m).alias("m"), F.lit(r).alias("r"))
-
-    rows = tagged(valid, 1, 0, 0).unionByName(tagged(matched, 0, 1, 0)).unionByName(tagged(ready, 0, 0, 1))
-    return rows.groupBy(*groups).agg(
-        F.sum("v").cast("long").alias("valid_rows"),
-        F.sum("m").cast("long").alias("matched_rows"),
-        F.sum("r").cast("long").alias("ready_rows"),
-    )
+    group = ["event_date", "shipping_city"]
+    counted = decisions.where("is_fulfillment_ready").groupBy(
+        local_date("payment_ts").alias("event_date"), "shipping_city", "payment_latency_ms").agg(F.count(F.lit(1)).alias("n"))
+    upto = Window.partitionBy(*group).orderBy("payment_latency_ms").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counted.withColumn("reached", F.sum("n").over(upto)).withColumn("total", F.sum("n").over(Window.partitionBy(*group)))
+    latency = F.col("payment_latency_ms")
+    return ranked.groupBy(*group).agg(
+        F.sum("n").alias("ready_pairs"), F.min(latency).alias("min_latency_ms"),
+        *[F.min(F.when(F.col("reached") * 100 >= F.col("total") * q, latency)).alias(name) for name, q in QUANTILES.items()],
+        F.max(latency).alias("max_latency_ms"))
 
 
 def payment_retry_recovery(valid_payments: DataFrame) -> DataFrame:

@@ -22,11 +22,12 @@ CHECKOUT_UPPERCASED = ("customer_tier", "category", "currency", "sales_channel")
 PAYMENT_UPPERCASED = ("payment_method", "payment_status", "currency", "gateway")
 
 
-def valid_checkouts(events: DataFrame) -> DataFrame:
+def valid_checkouts(events: DataFrame, carry=()) -> DataFrame:
     """Checkouts passing the seven rules, standardised and priced.
 
     Adds expected_amount (net rounded to paise) and order_value_band (on the
-    unrounded net). Repeated records stay repeated.
+    unrounded net). Repeated records stay repeated. carry: extra columns of
+    events to keep after the output columns.
     """
     kept = events.where(rules.usable_event_time() & rules.checkout_is_valid())
     cols = []
@@ -39,7 +40,7 @@ def valid_checkouts(events: DataFrame) -> DataFrame:
             cols.append(rules.order_value_band().alias(name))
         else:
             cols.append(F.col(name))
-    return kept.select(*cols)
+    return kept.select(*cols, *carry)
 
 
 def rejected_checkouts(events: DataFrame) -> DataFrame:
@@ -57,12 +58,13 @@ def unusable_checkouts(events: DataFrame) -> DataFrame:
     return events.where(~F.coalesce(rules.usable_event_time(), F.lit(False)))
 
 
-def valid_payments(events: DataFrame) -> DataFrame:
+def valid_payments(events: DataFrame, carry=()) -> DataFrame:
     """Payments passing the six rules with their codes upper-cased.
 
-    Failing payments are dropped without a trace.
+    Failing payments are dropped without a trace. carry: extra columns of
+    events to keep after the output columns.
     """
     return events.where(rules.payment_is_valid()).select(*[
         F.upper(F.col(c)).alias(c) if c in PAYMENT_UPPERCASED else F.col(c)
         for c in PAYMENT_COLUMNS
-    ])
+    ], *carry)

@@ -30,7 +30,8 @@ JOBS = {
                    "fraud_score_distribution", "order_status_upsert", "approx_latency_quantiles",
                    "approx_distinct_customers", "approx_top_products", "review_audit_sample",
                    "customer_email_clusters", "payment_failure_model", "checkout_abandonment_model",
-                   "amount_anomaly_detector", "payment_retry_recovery", "review_backlog_hourly"]),
+                   "amount_anomaly_detector", "payment_retry_recovery", "review_backlog_hourly",
+                   "decision_rule_backtest", "fulfilment_latency_by_city", "payment_settlement_reconciliation"]),
         (backfill, ["historical_decision_backfill"]),
     ]
     for name in names

@@ -421,3 +421,59 @@ LEFT JOIN (SELECT order_id, max(payment_ts) AS last_ready_ts FROM payment_decisi
            WHERE is_fulfillment_ready GROUP BY order_id) g USING (order_id)
 GROUP BY 1, 2
 """
+
+DECISION_RULE_BACKTEST_SQL = BASE_CTES + """
+, wide AS (
+  SELECT c.order_id, abs(p.event_ts - c.event_ts) AS distance, p.amount, p.fraud_score,
+         p.payment_status = 'AUTHORIZED' AND c.currency = p.currency
+           AND abs(c.expected_amount - p.amount) <= 1.0 AS passes
+  FROM valid_checkouts c JOIN valid_payments p
+    ON c.order_id = p.order_id AND abs(p.event_ts - c.event_ts) <= 2400000
+),
+settings AS (
+  SELECT CAST(m AS INTEGER) AS match_minutes, CAST(f AS DOUBLE) AS fraud_threshold
+  FROM (SELECT unnest([5, 10, 20, 40]) AS m), (SELECT unnest([0.6, 0.7, 0.8, 0.9]) AS f)
+)
+SELECT match_minutes, fraud_threshold, count(distance) AS matched_pairs,
+       count(distance) FILTER (passes AND fraud_score < fraud_threshold) AS ready_pairs,
+       count(DISTINCT order_id) FILTER (passes AND fraud_score < fraud_threshold) AS ready_orders,
+       CAST(round(coalesce(sum(CAST(CAST(amount AS VARCHAR) AS DECIMAL(38,12)))
+         FILTER (passes AND fraud_score < fraud_threshold), 0), 2) AS DOUBLE) AS ready_paid_total
+FROM settings LEFT JOIN wide ON distance <= match_minutes * 60000
+GROUP BY ALL
+"""
+
+FULFILMENT_LATENCY_BY_CITY_SQL = BASE_CTES + f"""
+, sorted AS (
+  SELECT {_ist_date('payment_ts')} AS event_date, shipping_city,
+         list(payment_latency_ms ORDER BY payment_latency_ms) AS l
+  FROM payment_decisions WHERE is_fulfillment_ready GROUP BY ALL
+)
+SELECT event_date, shipping_city, len(l) AS ready_pairs, l[1] AS min_latency_ms,
+       l[(len(l) * 50 + 99) // 100] AS p50_latency_ms, l[(len(l) * 90 + 99) // 100] AS p90_latency_ms,
+       l[(len(l) * 99 + 99) // 100] AS p99_latency_ms, l[len(l)] AS max_latency_ms
+FROM sorted
+"""
+
+PAYMENT_SETTLEMENT_RECONCILIATION_SQL = BASE_CTES + """
+, authorized AS (SELECT DISTINCT * FROM valid_payments WHERE payment_status = 'AUTHORIZED'),
+judged AS (
+  SELECT a.*, EXISTS (FROM payment_decisions d WHERE d.order_id = a.order_id AND d.payment_ts = a.event_ts
+                      AND d.payment_id = a.payment_id AND d.paid_amount = a.amount AND d.fraud_score = a.fraud_score
+                      AND d.payment_currency = a.currency AND d.payment_status = 'AUTHORIZED') AS paired,
+         EXISTS (FROM payment_decisions d WHERE d.order_id = a.order_id AND d.payment_ts = a.event_ts
+                 AND d.payment_id = a.payment_id AND d.paid_amount = a.amount AND d.fraud_score = a.fraud_score
+                 AND d.payment_currency = a.currency AND d.is_fulfillment_ready) AS ready
+  FROM authorized a
+),
+firsts AS (
+  SELECT order_id, first(payment_id ORDER BY event_ts, payment_id) AS settled FROM judged WHERE ready GROUP BY order_id
+)
+SELECT event_id, event_ts, order_id, payment_id, gateway, amount, currency,
+       CASE WHEN ready AND payment_id = settled THEN 'FULFILLED' WHEN ready THEN 'EXTRA_CHARGE'
+            WHEN paired THEN 'IN_REVIEW'
+            WHEN order_id IN (SELECT order_id FROM valid_checkouts) THEN 'OUTSIDE_WINDOW'
+            WHEN order_id IN (SELECT order_id FROM usable_checkouts WHERE order_id IS NOT NULL) THEN 'CHECKOUT_REJECTED'
+            ELSE 'NO_CHECKOUT' END AS settlement
+FROM judged LEFT JOIN firsts USING (order_id)
+"""

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from orderflow.functions import rules
 from orderflow.functions.timefmt import local_date
-from orderflow.operators import matching, pricing, reports, sketches
-from orderflow.plans.core import payment_decisions, valid_checkouts, valid_payments
+from orderflow.operators import backtest, matching, order_status, pricing, reports, settlement, sketches
+from orderflow.plans.core import payment_decisions, rejected_checkouts, valid_checkouts, valid_payments
 from orderflow.plans.stored import stored
 from orderflow.sources import tables
 
@@ -140,36 +140,21 @@ def hot_order_fanout(spark: SparkSession, base: str) -> DataFrame:
 
 def checkout_funnel_daily(spark: SparkSession, base: str) -> DataFrame:
     """Daily funnel from raw to valid, matched and ready checkouts."""
-    events = tables.checkout_events(spark, base)
-    vc, vp = valid_checkouts(spark, base), valid_payments(spark, base)
+    usable = tables.checkout_events(spark, base).where(rules.usable_event_time())
     day = local_date("event_ts").alias("event_date")
-    raw = events.where(rules.usable_event_time()).select(day, F.lit(1).alias("raw"))
-    valid = vc.select(day)
-    matched = matching.checkouts_in_pairs(vc, vp).select(day)
-    ready = matching.checkouts_in_pairs(vc, vp, ready_only=True).select(day)
+    return reports.with_rate(reports.funnel_counts([day], _matched_checkouts(spark, base), usable), "ready_rate")
 
-    def tagged(df, flags):
-        return df.select("event_date", *[F.lit(f).alias(n) for n, f in zip(["a", "v", "m", "r"], flags)])
 
-    rows = (tagged(raw, [1, 0, 0, 0]).unionByName(tagged(valid, [0, 1, 0, 0]))
-            .unionByName(tagged(matched, [0, 0, 1, 0])).unionByName(tagged(ready, [0, 0, 0, 1])))
-    counts = rows.groupBy("event_date").agg(*[F.sum(c).cast("long").alias(n) for c, n in
-                                              [("a", "raw_rows"), ("v", "valid_rows"), ("m", "matched_rows"),
-                                               ("r", "ready_rows")]])
-    return counts.where(F.col("raw_rows") > 0).withColumn(
-        "ready_rate", F.try_divide(F.col("ready_rows").cast("double"), F.col("valid_rows").cast("double")))
+def _matched_checkouts(spark: SparkSession, base: str, *columns: str) -> DataFrame:
+    """Valid checkouts with their match flags, narrowed before the join."""
+    needed = valid_checkouts(spark, base).select("order_id", "event_ts", "currency", "expected_amount", *columns)
+    return matching.checkouts_with_matches(needed, valid_payments(spark, base))
 
 
 def sales_channel_conversion(spark: SparkSession, base: str) -> DataFrame:
     """Conversion from valid checkout to ready pair per channel and band."""
-    vc, vp = valid_checkouts(spark, base), valid_payments(spark, base)
     groups = ["sales_channel", "order_value_band"]
-    counts = reports.funnel_counts(
-        groups, vc, matching.checkouts_in_pairs(vc, vp), matching.checkouts_in_pairs(vc, vp, ready_only=True)
-    )
-    return counts.withColumn(
-        "conversion_rate", F.try_divide(F.col("ready_rows").cast("double"), F.col("valid_rows").cast("double"))
-    )
+    return reports.with_rate(reports.funnel_counts(groups, _matched_checkouts(spark, base, *groups)), "conversion_rate")
 
 
 def value_band_distribution(spark: SparkSession, base: str) -> DataFrame:
@@ -189,7 +174,7 @@ def fraud_score_distribution(spark: SparkSession, base: str) -> DataFrame:
 
 def order_status_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Current status per order from all decision pairs."""
-    return reports.order_status(payment_decisions(spark, base))
+    return order_status.current_status(payment_decisions(spark, base))
 
 
 def approx_latency_quantiles(spark: SparkSession, base: str) -> DataFrame:
@@ -225,8 +210,8 @@ def payment_failure_model(spark: SparkSession, base: str) -> DataFrame:
 def checkout_abandonment_model(spark: SparkSession, base: str) -> DataFrame:
     """Held-out probabilities that a valid checkout stays unpaid."""
     from orderflow.operators import models
-    vc, vp = valid_checkouts(spark, base), valid_payments(spark, base)
-    return models.abandonment_scores(vc, matching.checkouts_in_pairs(vc, vp, matched=False))
+    flagged = matching.checkouts_with_matches(valid_checkouts(spark, base), valid_payments(spark, base))
+    return models.abandonment_scores(stored(flagged, "matched_checkouts"))
 
 
 def amount_anomaly_detector(spark: SparkSession, base: str) -> DataFrame:
@@ -249,3 +234,19 @@ def payment_retry_recovery(spark: SparkSession, base: str) -> DataFrame:
 def review_backlog_hourly(spark: SparkSession, base: str) -> DataFrame:
     """Hourly review pairs per decision, resolved by a later ready pair or still open."""
     return reports.review_backlog_hourly(stored(payment_decisions(spark, base), "decisions"))
+
+
+def decision_rule_backtest(spark: SparkSession, base: str) -> DataFrame:
+    """What other match intervals and fraud thresholds would have sent to fulfilment."""
+    return backtest.rule_backtest(valid_checkouts(spark, base), valid_payments(spark, base))
+
+
+def fulfilment_latency_by_city(spark: SparkSession, base: str) -> DataFrame:
+    """Exact latency quantiles of ready pairs per local day and shipping city."""
+    return reports.fulfilment_latency(payment_decisions(spark, base))
+
+
+def payment_settlement_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """Every authorized payment as fulfilled, charged twice, in review or without a usable checkout."""
+    return settlement.settlements(valid_checkouts(spark, base), valid_payments(spark, base),
+                                  rejected_checkouts(spark, base))

@@ -54,6 +54,11 @@ VALID_CHECKOUT_SCHEMA = _struct(
 )
 # Rejected checkouts: the event fields as received and the first failing rule.
 REJECTED_CHECKOUT_SCHEMA = _struct(CHECKOUT_FIELDS + [("rejection_reason", S)])
+# What stages write for the stages after them: the rows, and when the later of
+# their source records reached the broker.
+_ARRIVAL = [StructField("record_ts", TimestampType())]
+STAGED_CHECKOUT_SCHEMA = StructType(VALID_CHECKOUT_SCHEMA.fields + _ARRIVAL)
+STAGED_PAYMENT_SCHEMA = StructType(PAYMENT_SCHEMA.fields + _ARRIVAL)
 # Quarantined topic records: the envelope without the key, and the reason.
 QUARANTINE_SCHEMA = _struct([
     ("topic", S), ("kafka_partition", I), ("kafka_offset", L),
@@ -93,6 +98,8 @@ DECISION_SCHEMA = _struct([
     ("is_fulfillment_ready", B),
 ])
 
+STAGED_DECISION_SCHEMA = StructType(DECISION_SCHEMA.fields + _ARRIVAL)
+
 FULFILMENT_COLUMNS = [
     "order_id", "customer_id", "customer_name", "customer_email",
     "product_id", "product_name", "quantity", "paid_amount", "payment_id",

@@ -3,10 +3,10 @@
 Reprocessing history through the streaming jobs needs the stored records
 to arrive in the order the broker delivered them. The table is cut into
 slices by arrival time (cut points come from a distributed quantile
-sketch, not from collecting rows), and each slice is appended to a folder
-that a file-stream source watches. Running the streaming jobs after each
-slice makes every slice its own micro-batch, so watermarks advance as they
-would have live.
+sketch, not from collecting rows) and written once, one folder per slice.
+The folders are then revealed one at a time to a stream that follows them.
+Running the streaming jobs after each slice makes every slice its own
+micro-batch, so watermarks advance as they would have live.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderflow.streaming import publish as P
+
 
 def _arrival_key(df: DataFrame, order_by: str) -> Column:
     col = df.schema[order_by].dataType.simpleString()
@@ -23,62 +25,39 @@ def _arrival_key(df: DataFrame, order_by: str) -> Column:
     return F.unix_micros(c) if col.startswith("timestamp") else c.cast("long")
 
 
-def arrival_cuts(df: DataFrame, order_by: str, slices: int) -> list:
-    """Cut points splitting the table into about equal slices by arrival."""
+def arrival_cuts(tables: list, order_by: str, slices: int) -> list:
+    """Cut points splitting the tables together into about equal slices by arrival."""
     if slices <= 1:
         return []
-    key = df.select(_arrival_key(df, order_by).alias("k")).where(F.col("k").isNotNull())
+    keys = None
+    for df in tables:
+        k = df.select(_arrival_key(df, order_by).alias("k")).where(F.col("k").isNotNull())
+        keys = k if keys is None else keys.unionByName(k)
     probs = [i / slices for i in range(1, slices)]
-    cuts = key.approxQuantile("k", probs, 0.001)
-    return sorted(set(int(c) for c in cuts))
-
-
-def slice_filters(df: DataFrame, order_by: str, slices: int) -> list:
-    """One filter per slice, in arrival order; rows without a key go first."""
-    key = _arrival_key(df, order_by)
-    cuts = arrival_cuts(df, order_by, slices)
-    bounds = [None] + cuts + [None]
-    filters = []
-    for i, (lo, hi) in enumerate(zip(bounds, bounds[1:])):
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (key >= lo)
-        if hi is not None:
-            cond = cond & (key < hi)
-        if i == 0:
-            cond = cond | key.isNull()
-        filters.append(F.coalesce(cond, F.lit(False)))
-    return filters
+    return sorted(set(int(c) for c in keys.approxQuantile("k", probs, 0.001)))
 
 
-def replay(df: DataFrame, folder: str, order_by: str, slices: int) -> Iterator[int]:
-    """Append the table's slices to `folder` one at a time, in arrival order.
+def replay_together(tables: list, folders: list, order_by: str, slices: int, cuts: list = None) -> Iterator[int]:
+    """Reveal the tables' slices in their folders step by step, cut at the same arrival times.
 
-    A generator: it yields the slice number after each slice is fully
-    written, so the caller can run the streaming jobs in between.
+    A generator: it yields the slice number after each slice is there, so the
+    caller can run the streaming jobs in between. Rows without an arrival time
+    come first. cuts: where to cut instead of into slices of equal size, in
+    microseconds for times.
     """
-    for i, cond in enumerate(slice_filters(df, order_by, slices)):
-        df.where(cond).write.mode("append").parquet(folder)
+    cuts = arrival_cuts(tables, order_by, slices) if cuts is None else sorted(cuts)
+    for df, folder in zip(tables, folders):
+        number = F.lit(0)
+        for cut in cuts:
+            number = number + F.when(_arrival_key(df, order_by) >= cut, 1).otherwise(0)
+        df.withColumn("slice", number).write.partitionBy("slice").parquet(f"{folder}/_slices")
+    for i in range(len(cuts) + 1):
+        for df, folder in zip(tables, folders):
+            if P.exists(df.sparkSession, f"{folder}/_slices/slice={i}"):
+                P.rename(df.sparkSession, f"{folder}/_slices/slice={i}", f"{folder}/{P.batch_name(i)}")
         yield i
 
 
-def replay_together(tables: list, folders: list, order_by: str, slices: int) -> Iterator[int]:
-    """Replay several tables in step, cut at the same arrival times."""
-    union_keys = None
-    for df in tables:
-        k = df.select(_arrival_key(df, order_by).alias("k"))
-        union_keys = k if union_keys is None else union_keys.unionByName(k)
-    cuts = arrival_cuts(union_keys, "k", slices)
-    bounds = [None] + cuts + [None]
-    for i, (lo, hi) in enumerate(zip(bounds, bounds[1:])):
-        for df, folder in zip(tables, folders):
-            key = _arrival_key(df, order_by)
-            cond = F.lit(True)
-            if lo is not None:
-                cond = cond & (key >= lo)
-            if hi is not None:
-                cond = cond & (key < hi)
-            if i == 0:
-                cond = cond | key.isNull()
-            df.where(F.coalesce(cond, F.lit(False))).write.mode("append").parquet(folder)
-        yield i
+def replay(df: DataFrame, folder: str, order_by: str, slices: int, cuts: list = None) -> Iterator[int]:
+    """Reveal one table's slices in its folder step by step, in arrival order."""
+    return replay_together([df], [folder], order_by, slices, cuts)

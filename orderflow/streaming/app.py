@@ -14,6 +14,8 @@ exits (a backfill or a catch-up run).
 from __future__ import annotations
 
 import argparse
+import json
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,43 +23,56 @@ from orderflow import config as C
 from orderflow.schemas import TOPIC_RECORD_SCHEMA
 from orderflow.session import STREAMING_CONF, apply_unset
 from orderflow.sources import topics
+from orderflow.sources.positions import Start, fixed_offsets, parse_start, records_from
+from orderflow.streaming import derived
 from orderflow.streaming import stages as S
 
 
-def kafka_records(spark: SparkSession, bootstrap: str, starting: str = "earliest", **options) -> DataFrame:
-    """The two raw topics from Kafka, as the record envelope.
+def kafka_records(spark: SparkSession, bootstrap: str, start: Start = "earliest", **options) -> DataFrame:
+    """The two raw topics from Kafka, as the record envelope, from a start on.
 
     Needs the Spark Kafka connector on the classpath.
     """
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", bootstrap)
-              .option("subscribe", f"{C.CHECKOUT_TOPIC},{C.PAYMENT_TOPIC}")
-              .option("startingOffsets", starting))
-    for k, v in options.items():
+              .option("subscribe", f"{C.CHECKOUT_TOPIC},{C.PAYMENT_TOPIC}"))
+    for k, v in (start_options(start) | options).items():
         reader = reader.option(k, v)
     return topics.from_kafka(reader.load())
 
 
-def kafka_sink(df: DataFrame, bootstrap: str, topic: str, checkpoint: str, key: str = None,
-               available_now: bool = False):
-    """Write a stream to a Kafka topic as JSON values, keyed by a column if given.
+def start_options(start: Start) -> dict[str, str]:
+    """The Kafka source's options for a start; a partition without records since a time begins with its next one."""
+    if isinstance(start, datetime):
+        return {"startingTimestamp": str(int(start.timestamp() * 1000)), "startingOffsetsByTimestampStrategy": "latest"}
+    if isinstance(start, dict):
+        return {"startingOffsets": json.dumps({t: {str(p): o for p, o in parts.items()} for t, parts in start.items()})}
+    return {"startingOffsets": start}
+
+
+def kafka_sink(records: DataFrame, bootstrap: str, topic: str, checkpoint: str, available_now: bool = False):
+    """Write a stream of keys and values to a Kafka topic.
 
     Kafka's default partitioner hashes the key, so records with equal keys
     land on the same partition. Needs the Spark Kafka connector.
     """
-    from orderflow.operators.json_records import json_value
-    from pyspark.sql import functions as F
-    key_col = F.col(key).cast("string") if key else F.lit(None).cast("string")
-    records = df.select(key_col.alias("key"), json_value(df.columns).alias("value"))
     writer = (records.writeStream.format("kafka").option("kafka.bootstrap.servers", bootstrap)
               .option("topic", topic).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def folder_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw topic records landed as Parquet files in a folder."""
-    return spark.readStream.schema(TOPIC_RECORD_SCHEMA).parquet(folder)
+def folder_records(spark: SparkSession, folder: str, start: Start = "earliest", root: str = None) -> DataFrame:
+    """Raw topic records landed as Parquet files in a folder, from a start on.
+
+    The offsets that a start stands for are kept under root, so that a restart
+    goes on from the same ones.
+    """
+    records = spark.readStream.schema(TOPIC_RECORD_SCHEMA).parquet(folder)
+    if start == "earliest":
+        return records
+    landed = spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(folder)
+    return records_from(records, fixed_offsets(spark, f"{root}/start", landed, start))
 
 
 # Micro-batches between compactions of the outcomes changelog.
@@ -71,25 +86,16 @@ STAGES = [
     lambda spark, records, layout, once: S.fulfillment_stage(spark, layout, once),
     lambda spark, records, layout, once: S.review_stage(spark, layout, once),
     lambda spark, records, layout, once: S.outcomes_stage(spark, layout, once, compact_every=COMPACT_EVERY),
+    lambda spark, records, layout, once: S.order_status_stage(spark, layout, once),
 ]
 
 
-# Derived streams that other services read as topics, keyed by order.
-TOPIC_OUTPUTS = {
-    "valid_checkouts": S.valid_checkout_stream,
-    "valid_payments": S.valid_payment_stream,
-    "decisions": S.decision_stream,
-    "fulfillment": S.fulfillment_stream,
-    "review": S.review_stream,
-}
-
-
 def publish_topics(spark: SparkSession, layout: S.Layout, bootstrap: str, available_now: bool = False) -> list:
     """Write the derived streams to the Kafka topics orderflow.NAME, each from its own checkpoint."""
     return [
-        kafka_sink(stream(spark, layout), bootstrap, f"orderflow.{name}", layout.checkpoint(f"topic_{name}"),
-                   "order_id", available_now)
-        for name, stream in TOPIC_OUTPUTS.items()
+        kafka_sink(derived.record_stream(spark, layout, name), bootstrap, f"orderflow.{name}",
+                   layout.checkpoint(f"topic_{name}"), available_now)
+        for name in derived.TOPICS
     ]
 
 
@@ -117,15 +123,15 @@ def main(argv=None) -> None:
     parser.add_argument("--root", required=True, help="shared folder for outputs and checkpoints")
     parser.add_argument("--records", help="folder of raw topic records (Parquet)")
     parser.add_argument("--kafka-bootstrap", help="Kafka bootstrap servers")
-    parser.add_argument("--starting-offsets", default="earliest",
-                        help="where a first start begins on Kafka: earliest, latest or offsets as JSON")
+    parser.add_argument("--start", default="earliest", type=parse_start,
+                        help="where a first start begins: earliest, latest, offsets as JSON or a time like 2026-02-16T00:00")
     parser.add_argument("--publish-to", help="Kafka bootstrap servers that receive the derived streams as topics")
     parser.add_argument("--once", action="store_true", help="process available input, then stop")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("orderflow").getOrCreate()
     apply_unset(spark, STREAMING_CONF)
-    records = (kafka_records(spark, args.kafka_bootstrap, args.starting_offsets) if args.kafka_bootstrap
-               else folder_records(spark, args.records))
+    records = (kafka_records(spark, args.kafka_bootstrap, args.start) if args.kafka_bootstrap
+               else folder_records(spark, args.records, args.start, args.root))
     if args.once:
         run_once(spark, records, args.root, args.publish_to)
         return

@@ -16,6 +16,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 BATCH_PREFIX = "b"
+# Batches that a repair adds to a stream's own ones; readers take both.
+REPAIR_PREFIX = "br"
 COMPACT_PREFIX = "c"
 
 
@@ -36,6 +38,11 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     return fs.rename(s, d)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    fs, p = _fs(spark, path)
+    fs.mkdirs(p)
+
+
 def list_names(spark: SparkSession, folder: str) -> list:
     fs, p = _fs(spark, folder)
     if not fs.exists(p):
@@ -51,14 +58,14 @@ def batch_glob(folder: str) -> str:
     return f"{folder}/{BATCH_PREFIX}*"
 
 
-def publish(df: DataFrame, folder: str, batch_id: int, prefix: str = BATCH_PREFIX) -> bool:
+def publish(df: DataFrame, folder: str, batch_id: int, prefix: str = BATCH_PREFIX, partition_by=()) -> bool:
     """Atomically publish one batch's rows under folder; False if already there."""
     spark = df.sparkSession
     target = f"{folder}/{batch_name(batch_id, prefix)}"
     if exists(spark, target):
         return False
     staging = f"{folder}/_staging/{batch_name(batch_id, prefix)}-{uuid.uuid4().hex}"
-    df.write.parquet(staging)
+    df.write.parquet(staging, partitionBy=list(partition_by) or None)
     if not rename(spark, staging, target):
         if exists(spark, target):
             return False
@@ -74,7 +81,10 @@ def published_batches(spark: SparkSession, folder: str, prefix: str = BATCH_PREF
 
 def read_published(spark: SparkSession, folder: str, schema, after: int = -1) -> DataFrame:
     """All batches published under folder (optionally only those after a batch id)."""
-    paths = [f"{folder}/{batch_name(b)}" for b in published_batches(spark, folder) if b > after]
+    names = [batch_name(b) for b in published_batches(spark, folder) if b > after]
+    if after < 0:
+        names += [batch_name(b, REPAIR_PREFIX) for b in published_batches(spark, folder, REPAIR_PREFIX)]
+    paths = [f"{folder}/{name}" for name in names]
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)

@@ -9,14 +9,14 @@ time, and returns the stage outputs as batch DataFrames.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from contextlib import contextmanager
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from orderflow.operators import routing
 from orderflow.plans import core
 from orderflow.plans.stored import stored
 from orderflow.schemas import (
@@ -25,14 +25,13 @@ from orderflow.schemas import (
     PAYMENT_SCHEMA,
     PAYMENT_TABLE_SCHEMA,
     TOPIC_RECORD_SCHEMA,
-    VALID_CHECKOUT_COLUMNS,
     VALID_CHECKOUT_SCHEMA,
 )
 from orderflow.session import job_folder
-from orderflow.sources import replay, tables
+from orderflow.sources import positions, replay, tables
 from orderflow.streaming import publish as P
 from orderflow.streaming import stages as S
-from orderflow.streaming import table
+from orderflow.streaming import derived, table
 
 # Replays cut the history into this many arrival-ordered micro-batches.
 SLICES = 3
@@ -85,28 +84,42 @@ def _run_topic_waves(spark, layout, stages, source) -> None:
         queries = []
         for stage in wave:
             if stage in stages:
-                records = spark.readStream.schema(TOPIC_RECORD_SCHEMA).parquet(source)
+                records = S.read_published_stream(spark, source, TOPIC_RECORD_SCHEMA)
                 queries.append(_start_topic_stage(spark, layout, stage, records))
         _run(queries)
 
 
-def run_topic_application(spark: SparkSession, base: str, layout: S.Layout, stages=TOPIC_STAGES,
-                          slices: int = SLICES, restart_rounds: int = 0) -> S.Layout:
-    """Replay topic_records and run the given stages after every slice.
+def topic_application_steps(spark: SparkSession, records: DataFrame, layout: S.Layout, stages=TOPIC_STAGES,
+                            slices: int = SLICES, cuts: list = None) -> Iterator[int]:
+    """Replay raw topic records and run the given stages after every slice; yields once they are done.
 
     Stages run in waves: a wave's queries run side by side and only start
     once the waves feeding them have finished the slice; every slice
-    restarts each stage from its checkpoint. With restart_rounds, every
-    stage is started that many more times after the last slice with no new
-    input, which must change no output.
+    restarts each stage from its checkpoint. cuts: broker times, in
+    microseconds, at which the slices begin.
     """
     source = layout.out("topic_source")
-    records_table = tables.topic_records(spark, base)
-    with replay_settings(spark):
-        for _ in replay.replay(records_table, source, "record_ts", slices):
+    for i in replay.replay(records, source, "record_ts", slices, cuts):
+        with replay_settings(spark):
             _run_topic_waves(spark, layout, stages, source)
+        yield i
+
+
+def run_topic_application(spark: SparkSession, base: str, layout: S.Layout, stages=TOPIC_STAGES,
+                          slices: int = SLICES, restart_rounds: int = 0, start: positions.Start = "earliest") -> S.Layout:
+    """Replay topic_records from a start on and run the given stages after every slice.
+
+    With restart_rounds, every stage is started that many more times after the
+    last slice with no new input, which must change no output.
+    """
+    records = tables.topic_records(spark, base)
+    if start != "earliest":
+        records = positions.records_from(records, positions.fixed_offsets(spark, layout.out("start"), records, start))
+    for _ in topic_application_steps(spark, records, layout, stages, slices):
+        pass
+    with replay_settings(spark):
         for _ in range(restart_rounds):
-            _run_topic_waves(spark, layout, stages, source)
+            _run_topic_waves(spark, layout, stages, layout.out("topic_source"))
     return layout
 
 
@@ -124,8 +137,8 @@ def run_table_application(spark: SparkSession, base: str, layout: S.Layout, wave
             for wave in waves:
                 queries = []
                 for stage in wave:
-                    checkouts = spark.readStream.schema(CHECKOUT_TABLE_SCHEMA).parquet(c_src)
-                    payments = spark.readStream.schema(PAYMENT_TABLE_SCHEMA).parquet(p_src)
+                    checkouts = S.read_published_stream(spark, c_src, CHECKOUT_TABLE_SCHEMA)
+                    payments = S.read_published_stream(spark, p_src, PAYMENT_TABLE_SCHEMA)
                     queries.append(stage(checkouts, payments))
                 _run(queries)
     return layout
@@ -135,27 +148,13 @@ def _layout(spark: SparkSession, job: str) -> S.Layout:
     return S.Layout(job_folder(spark, job))
 
 
-def _sink_output(spark: SparkSession, folder: str, schema) -> DataFrame:
-    """Batch read of a file-sink output; empty when the stage never wrote."""
-    if not P.exists(spark, folder):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(folder)
-
-
-def _schema_of(build) -> StructType:
-    """Output schema of a decision consumer, from an empty decision frame."""
-    spark = SparkSession.getActiveSession()
-    return build(spark.createDataFrame([], DECISION_SCHEMA)).schema
-
-
 # ------------------------------------------------------- topic-record jobs
 
 def checkout_validation_job(spark: SparkSession, base: str) -> DataFrame:
     """Valid checkouts of the checkout topic, validated as a stream."""
     layout = run_topic_application(spark, base, _layout(spark, "checkout_validation_job"),
                                    ["checkout_validation"])
-    return P.read_published(spark, layout.out("valid_checkouts"), VALID_CHECKOUT_SCHEMA) \
-        .select(*VALID_CHECKOUT_COLUMNS)
+    return P.read_published(spark, layout.out("valid_checkouts"), VALID_CHECKOUT_SCHEMA)
 
 
 def payment_validation_job(spark: SparkSession, base: str) -> DataFrame:
@@ -169,21 +168,21 @@ def order_payment_decision_job(spark: SparkSession, base: str) -> DataFrame:
     """Decision pairs of the topics, joined as streams."""
     layout = run_topic_application(spark, base, _layout(spark, "order_payment_decision_job"),
                                    TOPIC_STAGES[:3])
-    return _sink_output(spark, layout.out("decisions"), DECISION_SCHEMA)
+    return S.written_decisions(spark, layout)
 
 
 def fulfillment_routing_job(spark: SparkSession, base: str) -> DataFrame:
     """Fulfilment records routed from the streamed decisions."""
     layout = run_topic_application(spark, base, _layout(spark, "fulfillment_routing_job"),
                                    TOPIC_STAGES[:3] + ["fulfillment"])
-    return _sink_output(spark, layout.out("fulfillment"), _schema_of(routing.fulfillment_orders))
+    return S.written_fulfillment(spark, layout)
 
 
 def payment_review_routing_job(spark: SparkSession, base: str) -> DataFrame:
     """Review records routed from the streamed decisions."""
     layout = run_topic_application(spark, base, _layout(spark, "payment_review_routing_job"),
                                    TOPIC_STAGES[:3] + ["review"])
-    return _sink_output(spark, layout.out("review"), _schema_of(routing.review_orders))
+    return S.written_reviews(spark, layout)
 
 
 def payment_outcomes_table_job(spark: SparkSession, base: str) -> DataFrame:
@@ -197,7 +196,7 @@ def checkout_payment_correlation_app(spark: SparkSession, base: str) -> DataFram
     """The whole application over the topics; returns the fulfilment output."""
     layout = run_topic_application(spark, base, _layout(spark, "checkout_payment_correlation_app"),
                                    TOPIC_STAGES, restart_rounds=1)
-    return _sink_output(spark, layout.out("fulfillment"), _schema_of(routing.fulfillment_orders))
+    return S.written_fulfillment(spark, layout)
 
 
 def outcomes_pull_snapshot(spark: SparkSession, base: str) -> DataFrame:
@@ -212,31 +211,29 @@ PUSH_DECISION_COLUMNS = ["order_id", "checkout_event_id", "payment_event_id", "p
 
 
 def follow_decisions(spark: SparkSession, layout: S.Layout, subscriber: str, available_now: bool = True,
-                     since: datetime = None):
-    """Subscribe to the decisions output from its earliest row, or to rows written since a time."""
-    rows = S.decision_stream(spark, layout, since).select(*PUSH_DECISION_COLUMNS)
-    return S.file_sink(rows, layout.out(subscriber), layout.checkpoint(subscriber), subscriber, available_now)
+                     from_now: bool = False):
+    """Subscribe to the decisions output from its earliest row, or from now on."""
+    rows = S.decision_stream(spark, layout).select(*PUSH_DECISION_COLUMNS)
+    return S.subscribe(rows, layout, subscriber, available_now, from_now)
 
 
 def follow_fulfillment(spark: SparkSession, layout: S.Layout, subscriber: str, available_now: bool = True,
-                       since: datetime = None):
-    """Subscribe to the fulfilment output from its earliest row, or to rows written since a time."""
-    return S.file_sink(S.fulfillment_stream(spark, layout, since), layout.out(subscriber),
-                       layout.checkpoint(subscriber), subscriber, available_now)
+                       from_now: bool = False):
+    """Subscribe to the fulfilment output from its earliest row, or from now on."""
+    return S.subscribe(S.fulfillment_stream(spark, layout), layout, subscriber, available_now, from_now)
 
 
 def follow_review(spark: SparkSession, layout: S.Layout, subscriber: str, available_now: bool = True,
-                  since: datetime = None):
-    """Subscribe to the review output from its earliest row, or to rows written since a time."""
-    return S.file_sink(S.review_stream(spark, layout, since), layout.out(subscriber),
-                       layout.checkpoint(subscriber), subscriber, available_now)
+                  from_now: bool = False):
+    """Subscribe to the review output from its earliest row, or from now on."""
+    return S.subscribe(S.review_stream(spark, layout), layout, subscriber, available_now, from_now)
 
 
-def follow_outcome_updates(spark: SparkSession, layout: S.Layout, subscriber: str, available_now: bool = True):
+def follow_outcome_updates(spark: SparkSession, layout: S.Layout, subscriber: str, available_now: bool = True,
+                           from_now: bool = False):
     """Subscribe to the outcomes table's published updates."""
     updates = S.read_published_stream(spark, layout.out("outcomes"), table.CHANGELOG_SCHEMA)
-    rows = table.decode_changelog(updates)
-    return S.file_sink(rows, layout.out(subscriber), layout.checkpoint(subscriber), subscriber, available_now)
+    return S.subscribe(table.decode_changelog(updates), layout, subscriber, available_now, from_now)
 
 
 def decisions_push_follow(spark: SparkSession, base: str) -> DataFrame:
@@ -244,8 +241,8 @@ def decisions_push_follow(spark: SparkSession, base: str) -> DataFrame:
     layout = run_topic_application(spark, base, _layout(spark, "decisions_push_follow"), TOPIC_STAGES[:3])
     with replay_settings(spark):
         S.run_to_end(follow_decisions(spark, layout, "decision_subscriber"))
-    return _sink_output(spark, layout.out("decision_subscriber"),
-                        _schema_of(lambda d: d.select(*PUSH_DECISION_COLUMNS)))
+    schema = S.decision_stream(spark, layout).select(*PUSH_DECISION_COLUMNS).schema
+    return P.read_published(spark, layout.out("decision_subscriber"), schema)
 
 
 def outcomes_push_changelog(spark: SparkSession, base: str) -> DataFrame:
@@ -254,8 +251,51 @@ def outcomes_push_changelog(spark: SparkSession, base: str) -> DataFrame:
                                    TOPIC_STAGES[:3] + ["outcomes"])
     with replay_settings(spark):
         S.run_to_end(follow_outcome_updates(spark, layout, "outcome_subscriber"))
-    return _sink_output(spark, layout.out("outcome_subscriber"),
-                        table.decode_changelog(spark.createDataFrame([], table.CHANGELOG_SCHEMA)).schema)
+    return P.read_published(spark, layout.out("outcome_subscriber"),
+                            table.decode_changelog(spark.createDataFrame([], table.CHANGELOG_SCHEMA)).schema)
+
+
+#: The time from which the jobs below take the topics' records, unless told otherwise.
+RECENT = datetime(2026, 2, 16, tzinfo=timezone.utc)
+ROUTED_COLUMNS = ["order_id", "customer_id", "customer_name", "customer_email", "payment_id", "paid_amount", "next_action"]
+
+
+def routed_orders_push_follow(spark: SparkSession, base: str, since: datetime = RECENT) -> DataFrame:
+    """Orders routed to fulfilment or review after a subscription that began when records of that time came in."""
+    layout = _layout(spark, "routed_orders_push_follow")
+    follow = {"fulfillment_orders": follow_fulfillment, "review_orders": follow_review}
+    steps = topic_application_steps(spark, tables.topic_records(spark, base), layout, TOPIC_STAGES[:5],
+                                    cuts=[int(since.timestamp()) * 10**6])
+    for _ in steps:
+        _run([start(spark, layout, name, from_now=True) for name, start in follow.items()])
+    delivered = [
+        P.read_published(spark, layout.out(name), written(spark, layout).schema).select(F.lit(name).alias("output"), *ROUTED_COLUMNS)
+        for name, written in {"fulfillment_orders": S.written_fulfillment, "review_orders": S.written_reviews}.items()
+    ]
+    return delivered[0].unionByName(delivered[1])
+
+
+def correlation_replay_from_position(spark: SparkSession, base: str, start: positions.Start = RECENT) -> DataFrame:
+    """Decisions of a new run of the whole application over the records from a start on."""
+    layout = run_topic_application(spark, base, _layout(spark, "correlation_replay"), start=start)
+    return S.written_decisions(spark, layout)
+
+
+def derived_topics_publish(spark: SparkSession, base: str) -> DataFrame:
+    """All records written to the topics of the application's derived streams."""
+    layout = run_topic_application(spark, base, _layout(spark, "derived_topics_publish"))
+    with replay_settings(spark):
+        _run(derived.publish_to_folders(spark, layout))
+    return derived.written_records(spark, layout)
+
+
+def late_decision_repair_job(spark: SparkSession, base: str) -> DataFrame:
+    """The decisions output after the pairs that it had lost to late records were added and routed."""
+    layout = run_topic_application(spark, base, _layout(spark, "late_decision_repair_job"), TOPIC_STAGES[:5])
+    S.repair_decisions(spark, layout)
+    with replay_settings(spark):
+        _run_topic_waves(spark, layout, TOPIC_STAGES[3:5], layout.out("topic_source"))
+    return S.written_decisions(spark, layout)
 
 
 # ------------------------------------------------------- event-table jobs
@@ -274,8 +314,7 @@ def stream_valid_checkouts(spark: SparkSession, base: str) -> DataFrame:
     """Valid checkouts of the checkout table read as a stream."""
     layout = _layout(spark, "stream_valid_checkouts")
     run_table_application(spark, base, layout, [_validate_tables(spark, layout)[:1]])
-    return P.read_published(spark, layout.out("valid_checkouts"), VALID_CHECKOUT_SCHEMA) \
-        .select(*VALID_CHECKOUT_COLUMNS)
+    return P.read_published(spark, layout.out("valid_checkouts"), VALID_CHECKOUT_SCHEMA)
 
 
 def _join_stage(spark, layout):
@@ -288,7 +327,7 @@ def stream_interval_join(spark: SparkSession, base: str) -> DataFrame:
     """Decision pairs of the event tables joined as streams."""
     layout = _layout(spark, "stream_interval_join")
     run_table_application(spark, base, layout, [_validate_tables(spark, layout), [_join_stage(spark, layout)]])
-    return _sink_output(spark, layout.out("decisions"), DECISION_SCHEMA).select(
+    return S.written_decisions(spark, layout).select(
         "order_id", "checkout_event_id", "payment_event_id", "paid_amount", "expected_amount",
         "shipping_city", "checkout_ts", "payment_ts", "payment_latency_ms", "decision",
         "is_fulfillment_ready")
@@ -317,10 +356,10 @@ def stream_unmatched_checkout_alerts(spark: SparkSession, base: str) -> DataFram
 
     def alerts(checkouts, payments):
         rows = S.stream_unpaid_alerts(S.valid_checkout_stream(spark, layout), S.valid_payment_stream(spark, layout))
-        return S.file_sink(rows, layout.out("alerts"), layout.checkpoint("alerts"), "alerts")
+        return S.subscribe(rows, layout, "alerts")
 
     run_table_application(spark, base, layout, [_validate_tables(spark, layout), [alerts]])
-    return _sink_output(spark, layout.out("alerts"), _ALERT_SCHEMA)
+    return P.read_published(spark, layout.out("alerts"), _ALERT_SCHEMA)
 
 
 def stream_dedup_events(spark: SparkSession, base: str) -> DataFrame:
@@ -328,11 +367,10 @@ def stream_dedup_events(spark: SparkSession, base: str) -> DataFrame:
     layout = _layout(spark, "stream_dedup_events")
 
     def dedup(checkouts, payments):
-        return S.file_sink(S.stream_first_copies(checkouts), layout.out("dedup"), layout.checkpoint("dedup"),
-                           "dedup")
+        return S.subscribe(S.stream_first_copies(checkouts), layout, "dedup")
 
     run_table_application(spark, base, layout, [[dedup]])
-    return _sink_output(spark, layout.out("dedup"), CHECKOUT_TABLE_SCHEMA)
+    return P.read_published(spark, layout.out("dedup"), CHECKOUT_TABLE_SCHEMA)
 
 
 # ---------------------------------------------------- changelog of the table
@@ -347,7 +385,7 @@ def write_outcome_changelog(spark: SparkSession, decisions: DataFrame, layout: S
     ordered = decisions.withColumn("pair_ts", F.greatest("checkout_ts", "payment_ts"))
     with replay_settings(spark):
         for _ in replay.replay(ordered, source, "pair_ts", slices):
-            stream = spark.readStream.schema(_TIMED_DECISIONS).parquet(source)
+            stream = S.read_published_stream(spark, source, _TIMED_DECISIONS)
             S.run_to_end(S.outcomes_stage(spark, layout, decisions=stream, compact_every=compact_every))
 
 
@@ -376,6 +414,17 @@ def order_status_upsert(spark: SparkSession, base: str) -> DataFrame:
     decisions = stored(core.payment_decisions(spark, base), "decisions")
     with replay_settings(spark):
         for _ in replay.replay(decisions, source, "payment_ts", SLICES):
-            stream = spark.readStream.schema(DECISION_SCHEMA).parquet(source)
+            stream = S.read_published_stream(spark, source, DECISION_SCHEMA)
             S.run_to_end(S.order_status_stage(spark, layout, decisions=stream))
     return S.current_order_status(spark, layout)
+
+
+def stream_order_status_upsert(spark: SparkSession, base: str) -> DataFrame:
+    """Order status kept live from the streamed decisions of the event tables."""
+    layout = _layout(spark, "stream_order_status_upsert")
+
+    def status(checkouts, payments):
+        return S.order_status_stage(spark, layout)
+
+    run_table_application(spark, base, layout, [_validate_tables(spark, layout), [_join_stage(spark, layout)], [status]])
+    return S.current_order_status(spark, layout)

@@ -4,6 +4,7 @@ import math
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderflow.plans import core, reports as J, reference_sql as R
 
@@ -40,6 +41,9 @@ EXACT = [
     ("order_status_upsert", J.order_status_upsert, R.ORDER_STATUS_UPSERT_SQL),
     ("payment_retry_recovery", J.payment_retry_recovery, R.PAYMENT_RETRY_RECOVERY_SQL),
     ("review_backlog_hourly", J.review_backlog_hourly, R.REVIEW_BACKLOG_HOURLY_SQL),
+    ("decision_rule_backtest", J.decision_rule_backtest, R.DECISION_RULE_BACKTEST_SQL),
+    ("fulfilment_latency_by_city", J.fulfilment_latency_by_city, R.FULFILMENT_LATENCY_BY_CITY_SQL),
+    ("payment_settlement_reconciliation", J.payment_settlement_reconciliation, R.PAYMENT_SETTLEMENT_RECONCILIATION_SQL),
 ]
 
 
@@ -141,3 +145,56 @@ def test_review_sample_sizes_and_membership(spark):
     for k, rows in got.items():
         assert sum(rows.values()) == min(50, sum(pool[k].values()))
         assert not (rows - pool[k])
+
+
+def small_shop(spark, folder, checkouts, payments):
+    """Tables of a few made-up orders: (order, minute, amount) and (order, payment, minute, amount, status, score)."""
+    c_rows = [(f"c{i}", int(m * 60_000), o, "cust", 1, a, 0.0, "INR", "Pune") for i, (o, m, a) in enumerate(checkouts)]
+    p_rows = [(f"p{i}", int(m * 60_000), o, pid, s, a, "INR", "G", score) for i, (o, pid, m, a, s, score) in enumerate(payments)]
+    missing = {"checkout_events": "customer_name customer_email customer_tier product_id product_name category sales_channel",
+               "payment_events": "payment_method failure_reason"}
+    tables = {"checkout_events": (c_rows, "event_id string, event_ts long, order_id string, customer_id string, quantity int, "
+                                          "unit_price double, discount_amount double, currency string, shipping_city string"),
+              "payment_events": (p_rows, "event_id string, event_ts long, order_id string, payment_id string, "
+                                         "payment_status string, amount double, currency string, gateway string, fraud_score double")}
+    for name, (rows, schema) in tables.items():
+        extra = [f"cast(null as string) as {c}" for c in missing[name].split()]
+        spark.createDataFrame(rows, schema).selectExpr("*", *extra).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def test_reports_on_a_shop_worked_out_by_hand(spark, tmp_path):
+    base = small_shop(spark, tmp_path, [
+        ("a", 100, 50.0), ("a", 100, 50.0), ("b", 100, 20.0), ("c", 100, 30.0), ("d", 100, -1.0), ("e", 100, 10.0),
+    ], [
+        ("a", "a1", 103, 50.0, "AUTHORIZED", 0.1), ("a", "a1", 103, 50.0, "AUTHORIZED", 0.1),
+        ("a", "a2", 104, 50.0, "AUTHORIZED", 0.1), ("b", "b1", 102, 20.0, "AUTHORIZED", 0.75),
+        ("c", "c1", 115, 30.0, "AUTHORIZED", 0.1), ("d", "d1", 100, 5.0, "AUTHORIZED", 0.1),
+        ("x", "x1", 100, 5.0, "AUTHORIZED", 0.1), ("e", "e1", 98, 99.0, "AUTHORIZED", 0.1), ("e", "e2", 98, 10.0, "FAILED", 0.1),
+    ])
+    settled = {(r["payment_id"], r["settlement"]) for r in J.payment_settlement_reconciliation(spark, base).collect()}
+    assert settled == {("a1", "FULFILLED"), ("a2", "EXTRA_CHARGE"), ("b1", "FULFILLED"), ("c1", "OUTSIDE_WINDOW"),
+                       ("d1", "CHECKOUT_REJECTED"), ("x1", "NO_CHECKOUT"), ("e1", "IN_REVIEW")}
+    assert J.payment_settlement_reconciliation(spark, base).count() == 8  # two deliveries of a1 have ids of their own
+
+    tested = {tuple(r)[:2]: tuple(r)[2:] for r in J.decision_rule_backtest(spark, base).collect()}
+    assert len(tested) == 16
+    # Order a has two checkouts and three payments: six ready pairs of 50.
+    assert tested[10, 0.8] == (9, 7, 2, 320.0)
+    assert tested[10, 0.7] == (9, 6, 1, 300.0)
+    assert tested[20, 0.7] == (10, 7, 2, 330.0)
+
+    latency = [tuple(r)[1:] for r in J.fulfilment_latency_by_city(spark, base).collect()]
+    assert latency == [("Pune", 7, 120_000, 180_000, 240_000, 240_000, 240_000)]
+
+    funnel = J.checkout_funnel_daily(spark, base).first()
+    assert (funnel["raw_rows"], funnel["valid_rows"], funnel["matched_rows"], funnel["ready_rows"]) == (6, 5, 4, 3)
+
+
+def test_abandonment_labels_follow_the_pairs(spark, tmp_path):
+    from orderflow.operators import matching
+    base = small_shop(spark, tmp_path, [("paid", 1, 10.0), ("paid", 1, 10.0), ("alone", 1, 10.0)], [("paid", "p", 2, 10.0, "FAILED", 0.1)])
+    checkouts = core.valid_checkouts(spark, base).withColumn("event_id", F.lit(None).cast("string"))
+    flags = matching.checkouts_with_matches(checkouts, core.valid_payments(spark, base)).collect()
+    assert sorted((r["order_id"], r["matched"], r["ready"]) for r in flags) == [
+        ("alone", False, False), ("paid", True, False), ("paid", True, False)]

@@ -72,7 +72,7 @@ def test_topic_validation_equals_batch(spark, topic_app):
 
 def test_topic_decisions_within_allowed_error(spark, topic_app):
     base, layout = topic_app
-    got = bag(spark.read.schema(DECISION_SCHEMA).parquet(layout.out("decisions")))
+    got = bag(S.written_decisions(spark, layout))
 
     def batch(max_late):
         c = validation.valid_checkouts(_decoded(spark, base, "shop.checkout.v1", max_late))
@@ -80,9 +80,9 @@ def test_topic_decisions_within_allowed_error(spark, topic_app):
         return bag(correlation.payment_decisions(c, p))
 
     within(got, batch(None), batch(600_000))
-    fulfil = spark.read.parquet(layout.out("fulfillment"))
-    review = spark.read.parquet(layout.out("review"))
-    decisions = spark.read.schema(DECISION_SCHEMA).parquet(layout.out("decisions"))
+    fulfil = S.written_fulfillment(spark, layout)
+    review = S.written_reviews(spark, layout)
+    decisions = S.written_decisions(spark, layout)
     assert bag(fulfil, fulfil.columns) == bag(routing.fulfillment_orders(decisions))
     assert bag(review, review.columns) == bag(routing.review_orders(decisions))
     assert fulfil.count() + review.count() == sum(got.values())
@@ -92,7 +92,7 @@ def test_topic_outcomes_table_within_allowed_error(spark, topic_app):
     base, layout = topic_app
     snap = table.snapshot(spark, layout.out("outcomes"))
     assert snap.columns == OUTCOME_COLUMNS
-    written = spark.read.schema(DECISION_SCHEMA).parquet(layout.out("decisions"))
+    written = S.written_decisions(spark, layout)
     full = {tuple(r[:4]): r for r in outcomes.windowed_outcomes(written).collect()}
     got = {tuple(r[:4]): r for r in snap.collect()}
     c = validation.valid_checkouts(_decoded(spark, base, "shop.checkout.v1", 60_000))
@@ -106,15 +106,15 @@ def test_topic_outcomes_table_within_allowed_error(spark, topic_app):
 
 def test_restart_changes_nothing(spark, topic_app):
     base, layout = topic_app
-    before = {name: spark.read.parquet(layout.out(name)).count() for name in ["decisions", "fulfillment", "review"]}
+    written = [S.written_decisions, S.written_fulfillment, S.written_reviews]
+    before = [rows(spark, layout).count() for rows in written]
     batches = P.published_batches(spark, layout.out("outcomes"))
     snap = bag(table.snapshot(spark, layout.out("outcomes")))
     with runs.replay_settings(spark):
         for stage in runs.TOPIC_STAGES:
-            records = spark.readStream.schema(runs.TOPIC_RECORD_SCHEMA).parquet(layout.out("topic_source"))
+            records = S.read_published_stream(spark, layout.out("topic_source"), runs.TOPIC_RECORD_SCHEMA)
             S.run_to_end(runs._start_topic_stage(spark, layout, stage, records))
-    after = {name: spark.read.parquet(layout.out(name)).count() for name in before}
-    assert after == before
+    assert [rows(spark, layout).count() for rows in written] == before
     assert bag(table.snapshot(spark, layout.out("outcomes"))) == snap
     assert P.published_batches(spark, layout.out("outcomes"))[: len(batches)] == batches
 
@@ -124,10 +124,11 @@ def test_push_subscribers_replay_everything(spark, topic_app):
     with runs.replay_settings(spark):
         S.run_to_end(runs.follow_decisions(spark, layout, "sub_decisions"))
         S.run_to_end(runs.follow_outcome_updates(spark, layout, "sub_outcomes"))
-    decisions = spark.read.schema(DECISION_SCHEMA).parquet(layout.out("decisions"))
-    pushed = spark.read.parquet(layout.out("sub_decisions"))
+    decisions = S.written_decisions(spark, layout)
+    pushed = P.read_published(spark, layout.out("sub_decisions"), DECISION_SCHEMA)
     assert bag(pushed, runs.PUSH_DECISION_COLUMNS) == bag(decisions, runs.PUSH_DECISION_COLUMNS)
-    updates = spark.read.parquet(layout.out("sub_outcomes"))
+    updates = P.read_published(spark, layout.out("sub_outcomes"), table.decode_changelog(
+        spark.createDataFrame([], table.CHANGELOG_SCHEMA)).schema)
     latest = updates.groupBy("window_start", "shipping_city", "decision").agg(
         F.max_by(F.struct(*OUTCOME_COLUMNS), "update_seq").alias("r")).select("r.*")
     assert bag(latest) == bag(table.snapshot(spark, layout.out("outcomes")))
@@ -255,7 +256,7 @@ def test_join_lateness_script(spark):
             q = S.decision_stage(spark, layout)
             S.run_to_end(q)
             state_rows.append(sum(op["numRowsTotal"] for op in q.lastProgress["stateOperators"]))
-    joined = {r["order_id"] for r in spark.read.parquet(layout.out("decisions")).collect()}
+    joined = {r["order_id"] for r in S.written_decisions(spark, layout).collect()}
     assert joined == set("abcd")
     assert state_rows[-1] < state_rows[1]
 
@@ -299,17 +300,18 @@ def test_order_status_upserts_any_order(spark):
     base = scale_dir("sf0.01")
     assert_same_rows(runs.order_status_upsert(spark, base), duck(base), R.ORDER_STATUS_UPSERT_SQL)
     decisions = core.payment_decisions(spark, base)
-    want = bag(order_status.status_rows(order_status.merge_partials(order_status.status_partials(decisions))))
-    parts = decisions.randomSplit([0.3, 0.3, 0.4], seed=3)
-    partials = [order_status.status_partials(p) for p in reversed(parts)]
-    merged = partials[0].unionByName(partials[1]).unionByName(partials[2])
-    assert bag(order_status.status_rows(order_status.merge_partials(merged))) == want
-    layout = S.Layout(job_folder(spark, "test_status_replay"))
-    P.publish(partials[0], layout.out("order_status"), 0)
-    P.publish(partials[1], layout.out("order_status"), 1)
-    P.publish(partials[2], layout.out("order_status"), 2)
-    assert P.publish(partials[1], layout.out("order_status"), 1) is False
+    want = bag(order_status.current_status(decisions))
+    layout = S.Layout(job_folder(spark, "test_status"))
+    assert S.current_order_status(spark, layout).count() == 0
+    source = layout.out("decision_source")
+    with runs.replay_settings(spark):
+        for i, part in enumerate(reversed(decisions.randomSplit([0.3, 0.3, 0.4], seed=3))):
+            P.publish(part, source, i)
+            for _ in range(2):  # the second run finds no new batch and must change nothing
+                S.run_to_end(S.order_status_stage(spark, layout, decisions=S.read_published_stream(spark, source, DECISION_SCHEMA)))
     assert bag(S.current_order_status(spark, layout)) == want
+    state = spark.read.format("statestore").load(layout.checkpoint("order_status"))
+    assert state.count() == len(want)
 
 
 def test_application_run_once_is_idempotent(spark):
@@ -321,9 +323,9 @@ def test_application_run_once_is_idempotent(spark):
     stream = app.folder_records(spark, f"{root}/landing")
     with runs.replay_settings(spark):
         app.run_once(spark, stream, root)
-        first = spark.read.parquet(f"{root}/out/fulfillment").count()
+        first = S.written_fulfillment(spark, S.Layout(root)).count()
         app.run_once(spark, app.folder_records(spark, f"{root}/landing"), root)
-    assert spark.read.parquet(f"{root}/out/fulfillment").count() == first > 0
+    assert S.written_fulfillment(spark, S.Layout(root)).count() == first > 0
 
 
 def test_stream_outcomes_within_allowed_error(spark):
@@ -355,7 +357,7 @@ def test_stream_equals_batch_in_one_micro_batch(spark):
 
     runs.run_table_application(spark, base, layout, [runs._validate_tables(spark, layout), [join],
                                                      [outcomes_stage]], slices=1)
-    decisions = spark.read.schema(DECISION_SCHEMA).parquet(layout.out("decisions"))
+    decisions = S.written_decisions(spark, layout)
     assert bag(decisions) == bag(core.payment_decisions(spark, base))
     assert bag(table.snapshot(spark, layout.out("outcomes"))) == bag(core.payment_outcomes(spark, base))
 
@@ -369,24 +371,191 @@ def test_outcomes_stage_compacts_as_it_goes(spark):
     assert bag(table.snapshot(spark, folder)) == bag(core.payment_outcomes(spark, base))
 
 
-def test_decisions_are_keyed_and_followed_since_a_time(spark):
-    from datetime import datetime, timedelta
+def test_outputs_are_keyed_and_followed_from_now_or_from_the_start(spark):
+    layout = S.Layout(job_folder(spark, "test_follow"))
+    checkouts, payments = core.valid_checkouts(spark, scale_dir("sf0.001")), core.valid_payments(spark, scale_dir("sf0.001"))
+    follow = {"decisions": runs.follow_decisions, "fulfillment": runs.follow_fulfillment, "review": runs.follow_review}
+    stages = (S.decision_stage, S.fulfillment_stage, S.review_stage)
+    half = (F.col("event_ts") > checkouts.approxQuantile("event_ts", [0.5], 0.0)[0]).cast("int")
+    counts = {}
+    with runs.replay_settings(spark):
+        for i in range(2):
+            P.publish(checkouts.where(half == i), layout.out("valid_checkouts"), i)
+            P.publish(payments.where(half == i), layout.out("valid_payments"), i)
+            for stage in stages:
+                S.run_to_end(stage(spark, layout))
+            for name, subscribe in follow.items():
+                files = spark.read.parquet(P.batch_glob(layout.out(name)))
+                counts[name, i] = files.count()
+                places = files.groupBy("order_id", F.regexp_extract("_metadata.file_path", "/b[0-9]+/", 0)).agg(
+                    F.countDistinct("_metadata.file_path").alias("n"))
+                assert places.where("n > 1").count() == 0
+                S.run_to_end(subscribe(spark, layout, f"all_{name}"))
+                S.run_to_end(subscribe(spark, layout, f"new_{name}", from_now=True))
+    for name in follow:
+        got = [sum(spark.read.parquet(f"{layout.out(f'{kind}_{name}')}/{P.batch_name(b)}").count()
+                   for b in P.published_batches(spark, layout.out(f"{kind}_{name}"))) for kind in ("all", "new")]
+        assert got == [counts[name, 1], counts[name, 1] - counts[name, 0]] and got[1] > 0
+
+
+def test_future_dated_events_make_nothing_late(spark, tmp_path):
+    """A checkout and a payment dated 2100 must neither hide the other pairs nor miss each other."""
+    base = scale_dir("sf0.001")
+    future = 4_102_444_800_000
+    for name in ("checkout_events", "payment_events"):
+        events = spark.read.parquet(f"{base}/{name}.parquet")
+        arrivals = sorted(r[0] for r in events.select("record_ts").collect())
+        # Made up for the test: the checkout arrives among the first records, its payment among the last.
+        at = arrivals[10] if name == "checkout_events" else arrivals[-10]
+        one = events.where("order_id is not null and event_ts > 0").limit(1)
+        valid = {"order_id": "future", "customer_id": "c", "quantity": 1, "unit_price": 10.0, "discount_amount": 0.0,
+                 "currency": "INR", "payment_id": "p", "payment_status": "AUTHORIZED", "amount": 10.0, "fraud_score": 0.1,
+                 "event_ts": future}
+        for column, value in valid.items():
+            if column in events.columns:
+                one = one.withColumn(column, F.lit(value).cast(events.schema[column].dataType))
+        events.unionByName(one.withColumn("record_ts", F.lit(at))).write.parquet(f"{tmp_path}/{name}.parquet")
+    base = str(tmp_path)
+    pairs = ["order_id", "checkout_event_id", "payment_event_id", "checkout_ts", "payment_ts"]
+    on_time = lateness_ms("record_ts", "event_ts") <= 600_000
+    least = correlation.payment_decisions(validation.valid_checkouts(tables.checkout_events(spark, base).where(on_time)),
+                                          validation.valid_payments(tables.payment_events(spark, base).where(on_time)))
+    layout = S.Layout(job_folder(spark, "test_future"))
+    runs.run_table_application(spark, base, layout, [runs._validate_tables(spark, layout), [runs._join_stage(spark, layout)],
+                                                     [lambda c, p: S.outcomes_stage(spark, layout)]])
+    got = S.written_decisions(spark, layout)
+    within(bag(got, pairs), bag(core.payment_decisions(spark, base), pairs), bag(least, pairs))
+    assert got.where("order_id = 'future'").count() == 1
+    assert table.snapshot(spark, layout.out("outcomes")).agg(F.sum("order_count")).first()[0] > 0.9 * got.count()
+
+
+def test_late_decisions_are_repaired_and_routed_once(spark, topic_app):
+    base, _ = topic_app
+    layout = S.Layout(job_folder(spark, "test_repair"))
+    runs.run_topic_application(spark, base, layout, runs.TOPIC_STAGES[:5])
+    complete = bag(correlation.payment_decisions(validation.valid_checkouts(_decoded(spark, base, "shop.checkout.v1")),
+                                                 validation.valid_payments(_decoded(spark, base, "shop.payment.v1"))))
+    # Made up for the test: decisions that the live job lost beside those that were late.
+    lost = P.published_batches(spark, layout.out("decisions"))[0]
+    P.rename(spark, f"{layout.out('decisions')}/{P.batch_name(lost)}", f"{layout.out('decisions')}/_lost")
+    routed = [S.written_fulfillment(spark, layout).count(), S.written_reviews(spark, layout).count()]
+    added = S.repair_decisions(spark, layout)
+    assert added > 0 and bag(S.written_decisions(spark, layout)) == complete
+    for _ in range(2):
+        with runs.replay_settings(spark):
+            S.run_to_end(S.fulfillment_stage(spark, layout))
+            S.run_to_end(S.review_stage(spark, layout))
+        assert S.written_fulfillment(spark, layout).count() + S.written_reviews(spark, layout).count() == sum(routed) + added
+        assert S.repair_decisions(spark, layout) == 0
+    assert bag(S.written_decisions(spark, layout)) == complete
+
+
+def test_runs_start_where_they_are_told(spark):
+    from datetime import datetime, timezone
+
+    from orderflow.sources import positions
+    base = scale_dir("sf0.01")
+    records = tables.topic_records(spark, base)
+    rows = [r.asDict() for r in records.select("topic", "kafka_partition", "kafka_offset", F.unix_micros("record_ts").alias("t")).collect()]
+    time = positions.parse_start("2026-02-16T00:00")
+    assert time == datetime(2026, 2, 16, tzinfo=timezone.utc) == runs.RECENT
+    offsets = positions.parse_start('{"shop.checkout.v1": {"0": 50}}')
+
+    def expected(start):
+        first = {}
+        for r in rows:
+            place = r["topic"], r["kafka_partition"]
+            if start == "latest":
+                first[place] = 1 << 60
+            elif start == time and r["t"] >= int(time.timestamp()) * 10**6:
+                first[place] = min(first.get(place, 1 << 60), r["kafka_offset"])
+        if start == offsets:
+            first["shop.checkout.v1", 0] = 50
+        unknown = 1 << 60 if start == time else 0
+        return sum(r["kafka_offset"] >= first.get((r["topic"], r["kafka_partition"]), unknown) for r in rows)
+
+    for start in ("earliest", "latest", offsets, time):
+        got = positions.records_from(records, positions.first_offsets(records, start)).count()
+        assert got == expected(start)
+    folder = job_folder(spark, "test_positions")
+    first = bag(positions.fixed_offsets(spark, folder, records, time))
+    assert bag(positions.fixed_offsets(spark, folder, records, "latest")) == first  # a restart keeps its start
+
+
+def test_replay_from_a_time_pairs_only_later_records(spark):
+    from orderflow.sources import positions
+    base = scale_dir("sf0.01")
+    got = bag(runs.correlation_replay_from_position(spark, base))
+    records = tables.topic_records(spark, base)
+    later = positions.records_from(records, positions.first_offsets(records, runs.RECENT))
+
+    def batch(late):
+        rows = {}
+        for topic in ("shop.checkout.v1", "shop.payment.v1"):
+            rows[topic] = topics.decoded(topics.classify(later), topic).where(lateness_ms("record_ts", "event_ts") <= late)
+        return bag(correlation.payment_decisions(validation.valid_checkouts(rows["shop.checkout.v1"]),
+                                                 validation.valid_payments(rows["shop.payment.v1"])))
+
+    within(got, batch(1 << 50), batch(600_000))
+    assert got
+
 
-    from orderflow.plans import core
-    layout = S.Layout(job_folder(spark, "test_follow_since"))
-    core.valid_checkouts(spark, scale_dir("sf0.001")).write.parquet(f"{layout.out('valid_checkouts')}/b000000000000")
-    core.valid_payments(spark, scale_dir("sf0.001")).write.parquet(f"{layout.out('valid_payments')}/b000000000000")
+def test_routed_orders_are_followed_from_now(spark):
+    base = scale_dir("sf0.01")
+    got = bag(runs.routed_orders_push_follow(spark, base))
+    records = tables.topic_records(spark, base)
+
+    def routed(late, part):
+        rows = {t: topics.decoded(topics.classify(part), t).where(lateness_ms("record_ts", "event_ts") <= late)
+                for t in ("shop.checkout.v1", "shop.payment.v1")}
+        decisions = correlation.payment_decisions(validation.valid_checkouts(rows["shop.checkout.v1"]),
+                                                  validation.valid_payments(rows["shop.payment.v1"]))
+        both = [route(decisions).select(F.lit(name).alias("output"), *runs.ROUTED_COLUMNS)
+                for name, route in {"fulfillment_orders": routing.fulfillment_orders, "review_orders": routing.review_orders}.items()]
+        return bag(both[0].unionByName(both[1]))
+
+    earlier = records.where(F.col("record_ts") < F.lit(runs.RECENT))
+    within(got, routed(1 << 50, records) - routed(1 << 50, earlier), routed(600_000, records) - routed(1 << 50, earlier))
+    assert {r[0] for r in got} == {"fulfillment_orders", "review_orders"}
+
+
+def test_derived_topics_hold_each_row_exactly(spark):
+    import json
+
+    from orderflow.operators.json_records import decode_values
+    from orderflow.streaming import derived
+    base = scale_dir("sf0.01")
+    records = runs.derived_topics_publish(spark, base).persist()
+    decoded = {name: _decoded(spark, base, name) for name in ("shop.checkout.v1", "shop.payment.v1")}
+    exact = {"valid_checkouts": validation.valid_checkouts(decoded["shop.checkout.v1"]),
+             "rejected_checkouts": validation.rejected_checkouts(decoded["shop.checkout.v1"]),
+             "valid_payments": validation.valid_payments(decoded["shop.payment.v1"])}
+    for name, rows in exact.items():
+        written = records.where(F.col("topic") == name)
+        assert written.where("key is not null").count() == 0
+        assert bag(decode_values(written, rows.schema)) == bag(rows)
+    decisions = decode_values(records.where("topic = 'payment_decisions'"), DECISION_SCHEMA)
+    for name, route in {"fulfillment_orders": routing.fulfillment_orders, "review_orders": routing.review_orders}.items():
+        written = records.where(F.col("topic") == name)
+        assert bag(decode_values(written, route(decisions).schema)) == bag(route(decisions))
+        assert all(json.loads(r["value"])["order_id"] == r["key"] for r in written.collect())
+    assert set(derived.TOPICS) >= {r[0] for r in records.select("topic").distinct().collect()}
+
+
+def test_started_application_works_off_its_input(spark):
+    from orderflow.streaming import app
+    base, root = scale_dir("sf0.001"), job_folder(spark, "test_start")
+    tables.topic_records(spark, base).write.parquet(f"{root}/landing")
     with runs.replay_settings(spark):
-        for stage in (S.decision_stage, S.fulfillment_stage, S.review_stage):
-            S.run_to_end(stage(spark, layout))
-        written = {name: spark.read.parquet(layout.out(name)) for name in ("decisions", "fulfillment", "review")}
-        for rows in written.values():
-            files = rows.groupBy("order_id").agg(F.countDistinct("_metadata.file_path").alias("n"))
-            assert files.where("n > 1").count() == 0
-        past, future = datetime.now() - timedelta(days=1), datetime.now() + timedelta(days=2)
-        follow = {"decisions": runs.follow_decisions, "fulfillment": runs.follow_fulfillment, "review": runs.follow_review}
-        for name, subscribe in follow.items():
-            S.run_to_end(subscribe(spark, layout, f"all_{name}", since=past))
-            assert spark.read.parquet(layout.out(f"all_{name}")).count() == written[name].count() > 0
-        S.run_to_end(runs.follow_decisions(spark, layout, "later", since=future))
-        assert spark.read.schema(written["decisions"].schema).parquet(layout.out("later")).count() == 0
+        queries = app.start_application(spark, app.folder_records(spark, f"{root}/landing"), root)
+        try:
+            for query in queries:
+                query.processAllAvailable()
+        finally:
+            for query in queries:
+                query.stop()
+    layout = S.Layout(root)
+    decisions = S.written_decisions(spark, layout)
+    assert decisions.count() > 0
+    assert bag(S.written_fulfillment(spark, layout)) == bag(routing.fulfillment_orders(decisions))
+    assert S.current_order_status(spark, layout).count() == decisions.select("order_id").distinct().count()

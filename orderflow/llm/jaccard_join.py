@@ -3,11 +3,12 @@
 The distance between two sets is 1 minus their Jaccard similarity, a metric. The
 join works in three steps that never lose a link:
 
-1. Pivot n-grams. Of two linked sets each lacks at most size - ceil(t * size) members
-   of the other, so they share one of their first that many plus one in any common
-   order. The order puts rare n-grams first, so that passages that many documents
-   quote tie nobody. Documents meet in the region of each such n-gram; a region's
-   members are tied to one of them, and connected members form a neighbourhood.
+1. Pivot parts. The universe of n-grams is cut into parts by hash. Two linked sets
+   differ in at most (1 - t) / (1 + t) * (|a| + |b|) n-grams, so of one part more
+   than that, at least one holds the same n-grams of both. Documents meet in the
+   region of each part's content; a region's members are tied to one of them, and
+   connected members form a neighbourhood. A few n-grams in common tie nobody, at
+   any size of the corpus.
 2. Pivot documents. Inside a neighbourhood each document goes to the Voronoi region
    of its nearest pivot and, where the triangle inequality allows a partner across
    the border, to that region too. Regions are split again until they are small or
@@ -39,9 +40,6 @@ BLOCK_GRAMS = 4_000_000
 #: whose pivots there is one more task.
 LOAD_PIVOTS = 1_000_000
 BUCKET_GRAMS = 4_000_000
-#: Slots of the table of frequencies, and the slices in which it is added up.
-SLOTS = 1 << 22
-SLICES = 64
 LEAF = 64
 PIVOTS = 8
 
@@ -68,48 +66,42 @@ def gram_sets(texts: list[str | None], n: int) -> tuple[np.ndarray, np.ndarray]:
     return grams[first], np.searchsorted(text[first], np.arange(len(texts) + 1))
 
 
-def count_grams(docs: DataFrame, n: int) -> np.ndarray:
-    """How frequent the n-grams of each slot are, as the binary logarithm of their count.
+def _size_class(size: int) -> int:
+    return int(size).bit_length()
 
-    A slot holds all n-grams whose hashes begin alike. The table has SLOTS bytes at
-    every size of the corpus. It only sets an order, so a slot that mixes rare and
-    frequent n-grams costs time and never a link.
-    """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(SLOTS, np.int64)
-        for batch in batches:
-            for at in range(0, batch.num_rows, ROWS):
-                grams, _ = gram_sets(batch.column(0).slice(at, ROWS).to_pylist(), n)
-                total += np.bincount(_slots(grams), minlength=SLOTS)
-        slices = np.minimum(total, 65535).astype(np.uint16).reshape(SLICES, -1)
-        yield pa.RecordBatch.from_pydict({"slice": pa.array(range(SLICES), pa.int32()), "counts": [x.tobytes() for x in slices]})
 
-    def add(table: pa.Table) -> pa.Table:
-        total = np.zeros(SLOTS // SLICES, np.int64)
-        for counts in table.column("counts"):
-            total += np.frombuffer(counts.as_py(), np.uint16)
-        return pa.table({"slice": table.column("slice")[:1], "counts": [np.minimum(total, 65535).astype(np.uint16).tobytes()]})
-
-    kind = "slice int, counts binary"
-    counted = docs.select("text").mapInArrow(count, kind).withColumn("task", F.spark_partition_id() % 256)
-    # Added up in two steps, so that no task receives a slice from every other task.
-    sums = counted.groupBy("slice", "task").applyInArrow(lambda t: add(t.select(["slice", "counts"])), kind)
-    found = {row["slice"]: row["counts"] for row in sums.groupBy("slice").applyInArrow(add, kind).collect()}
-    if not found:
-        return np.zeros(SLOTS, np.uint8)
-    total = np.frombuffer(b"".join(found[i] for i in range(SLICES)), np.uint16)
-    return np.log2(total + 1.0).astype(np.uint8)
+def _parts(size_class: int, percent: int) -> tuple[int, int]:
+    """The parts into which a class's sets are cut, and how many may be empty.
 
+    Linked sets differ in at most `apart` parts, so more than `spare` parts are
+    the same in both. Where a set has no more than `spare` empty parts, one of
+    those holds something.
+    """
+    apart = (100 - percent) * 2 * ((1 << size_class) - 1) // (100 + percent)
+    spare = 3 + apart // 50 + math.isqrt(apart) // 2 if apart else 0
+    return apart + 1 + spare, spare
 
-def _slots(grams: np.ndarray) -> np.ndarray:
-    return (grams // np.uint64((1 << 64) // SLOTS)).astype(np.int64)
 
+def pivot_parts(grams: np.ndarray, percent: int) -> np.ndarray:
+    """One pivot per part of a set: the hash of the part's number and of all it holds.
 
-def pivot_grams(grams: np.ndarray, percent: int, frequency: np.ndarray) -> np.ndarray:
-    """The rarest n-grams of a set, of which any linked set has one among its own rarest."""
-    lacking = len(grams) - -(-percent * len(grams) // 100)
-    return grams[np.lexsort((grams, frequency[_slots(grams)]))[: lacking + 1]]
+    Sets of one class, from a power of two up to the next, are cut alike. A set
+    that can link with larger ones of the next class is cut for that class as well.
+    Empty parts count only for a set that has more of them than `_parts` allows.
+    """
+    found, spread = [], mix(grams)
+    for size_class in {_size_class(len(grams)), _size_class(100 * len(grams) // percent)}:
+        parts, spare = _parts(size_class, percent)
+        part = (spread % np.uint64(parts)).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        first = np.flatnonzero(np.diff(part[order], prepend=-1))
+        content = np.zeros(parts, dtype=np.uint64)
+        used = part[order][first]
+        content[used] = np.add.reduceat(mix(spread[order] + np.uint64(7)), first)
+        numbers = np.arange(parts, dtype=np.uint64)
+        pivots = mix(content + mix(numbers * np.uint64(64) + np.uint64(size_class)))
+        found.append(pivots[used] if parts - len(used) <= spare else pivots)
+    return np.concatenate(found)
 
 
 class Sets:
@@ -229,9 +221,7 @@ def _tie(pivots: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return pivots[first], keys[first], np.unique(pairs, axis=0)
 
 
-def _deal_pivots(
-    n: int, percent: int, buckets: int, frequency: np.ndarray
-) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _deal_pivots(n: int, percent: int, buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Texts to packed arrays of pivots and set keys, one row per range of pivots.
 
     Sets that share a pivot within one load are tied here, and only one of them
@@ -259,7 +249,7 @@ def _deal_pivots(
                 grams, bounds = gram_sets(batch.column(0).slice(at, ROWS).to_pylist(), n)
                 for a, b in zip(bounds[:-1], bounds[1:]):
                     if b > a and (key := _set_key(grams[a:b])) not in load:
-                        load[key] = pivot_grams(grams[a:b], percent, frequency)
+                        load[key] = pivot_parts(grams[a:b], percent)
                         size += len(load[key])
                 if size >= LOAD_PIVOTS:
                     yield pack(list(load.values()), list(load))
@@ -325,7 +315,7 @@ def link_components(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     # from the texts again costs less than keeping them on disk.
     buckets = max(1, math.ceil((sets.agg(F.sum("size")).first()[0] or 0) / BUCKET_GRAMS))
     packed = docs.select("text").mapInArrow(
-        _deal_pivots(n, percent, buckets, count_grams(docs, n)), "bucket int, pivots binary, set_keys binary, pairs binary"
+        _deal_pivots(n, percent, buckets), "bucket int, pivots binary, set_keys binary, pairs binary"
     )
     edges = packed.groupBy("bucket").applyInArrow(_tie_bucket, "a long, b long")
     near = connected_components(edges).withColumnRenamed("node", "set_key").join(sets, "set_key")
@@ -352,8 +342,9 @@ def _links_within(docs: DataFrame, near: DataFrame, n: int, percent: int) -> Dat
     blocks = near.groupBy("component").agg(F.ceil(F.sum("size") / BLOCK_GRAMS).cast("int").alias("blocks"))
     members = near.join(blocks, "component").select("first_id", F.col("set_key").alias("own_key"), "component", "blocks")
     tasks = max(1, math.ceil((near.agg(F.sum("size")).first()[0] or 0) / (BLOCK_GRAMS / 4)))
-    # The members grow with the corpus, so they are never broadcast.
-    wanted = members.hint("merge")
+    # Few sets have neighbours. Spark broadcasts them while they are small enough for
+    # that, and the texts stay where they are; beyond it both sides are shuffled.
+    wanted = materialize(members, "jaccard-members")
     texts = docs.select("doc_id", "text").join(wanted, F.col("doc_id").eqNullSafe(F.col("first_id")))
 
     def start() -> Callable:
@@ -382,7 +373,10 @@ def drop_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> Data
     A row without an id can't be told from others without one, so it always stays.
     Rows that repeat both the id and the text of a kept one are one document.
     """
-    kept = link_components(docs, n, percent).filter("doc_id = component_id").select("doc_id").distinct()
-    # Joined and freed of repeats under one partitioning by id: texts move once.
-    chosen = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return chosen.select(docs.columns).unionByName(docs.filter("doc_id is null"))
+    found = link_components(docs, n, percent).groupBy("doc_id").agg(F.min("component_id").alias("kept_id"), F.count("*").alias("rows"))
+    marked = materialize(found.filter("doc_id != kept_id or rows > 1"), "jaccard-dropped")
+    # Only ids given several times need a look at their texts; all other rows pass or
+    # go by their id alone, so their texts aren't shuffled for it.
+    single = docs.join(marked, "doc_id", "left_anti")
+    repeated = docs.join(marked.filter("doc_id = kept_id"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return single.select(docs.columns).unionByName(repeated.select(docs.columns))

@@ -1,7 +1,9 @@
 """Documents joined by the Jaccard similarity of their word n-gram sets, exactly.
 
 The distance between two sets is 1 minus their Jaccard similarity, a metric. The
-join works in three steps that never lose a link:
+join first sets aside the sets that have no partner: any linked set shares one of
+every size - ceil(t * size) + 1 members, so a set with that many n-grams of its own
+links with nothing. The others are joined in three steps that never lose a link:
 
 1. Pivot parts. The universe of n-grams is cut into parts by hash. Two linked sets
    differ in at most (1 - t) / (1 + t) * (|a| + |b|) n-grams, so of one part more
@@ -28,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.functions.components import connected_components
-from orderflow.llm.batches import ROWS, map_texts
+from orderflow.llm.batches import map_texts, small_parts
 from orderflow.llm.hot_keys import left_join
 from orderflow.llm.storage import materialize
 from orderflow.llm.words import hash_ngrams, hash_words, mix
@@ -42,6 +44,8 @@ LOAD_PIVOTS = 1_000_000
 BUCKET_GRAMS = 4_000_000
 LEAF = 64
 PIVOTS = 8
+#: A set's own n-grams are counted among this many times those that it may lack.
+WITNESSES = 2
 
 
 def gram_sets(texts: list[str | None], n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -193,24 +197,120 @@ def _compare(sets: Sets, members: np.ndarray, classes: Union) -> None:
             waiting = [j for j in waiting if classes.find(j) != classes.find(i)]
 
 
-def _describe(n: int) -> Callable[[], Callable]:
-    """Per text: the size and the hash of its set."""
+def _describe(n: int, percent: int) -> Callable[[], Callable]:
+    """Per text: the size and the hash of its set, and how many of its n-grams are witnesses."""
 
     def start() -> Callable:
-        def compute(texts: list[str | None]) -> tuple[np.ndarray, list]:
+        def compute(texts: list[str | None]) -> tuple[np.ndarray, list, np.ndarray]:
             grams, bounds = gram_sets(texts, n)
             keys = [_set_key(grams[a:b]) if b > a else None for a, b in zip(bounds[:-1], bounds[1:])]
-            return np.diff(bounds), keys
+            witnesses = np.concatenate([[0], np.cumsum(_is_witness(grams, percent))])
+            return np.diff(bounds), keys, np.diff(witnesses[bounds])
 
         return compute
 
     return start
 
 
+def _is_witness(grams: np.ndarray, percent: int) -> np.ndarray:
+    """A share of all n-grams, the same ones in every text."""
+    return grams % np.uint64(1000) < min(WITNESSES * (100 - percent) * 10 + 50, 1000)
+
+
 def _set_key(grams: np.ndarray) -> int:
     return int(mix(np.array([mix(grams + np.uint64(len(grams))).sum()], np.uint64)).view(np.int64)[0])
 
 
+MANY = -(1 << 63)
+
+
+def _shared(grams: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The pairs (n-gram, key) in order and once, and which n-grams have several keys."""
+    order = np.lexsort((keys, grams))
+    grams, keys = grams[order], keys[order]
+    new = np.ones(len(grams), dtype=bool)
+    new[1:] = (grams[1:] != grams[:-1]) | (keys[1:] != keys[:-1])
+    grams, keys = grams[new], keys[new]
+    same = grams[1:] == grams[:-1]
+    several = np.zeros(len(grams), dtype=bool)
+    several[1:] |= same
+    several[:-1] |= same
+    return grams, keys, several | (keys == MANY)
+
+
+def _credits(keys: np.ndarray) -> bytes:
+    """(key, how often it occurs) of all keys but MANY."""
+    return np.stack(np.unique(keys[keys != MANY], return_counts=True), axis=1).astype(np.int64).tobytes()
+
+
+def _deal_witnesses(n: int, percent: int, buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Texts to packed witnesses with their sets' keys, one row per range of n-grams.
+
+    An n-gram that several sets of one load hold goes on once, with MANY for a key,
+    and its sets are credited with it at once, so a frequent one costs a row per load.
+    """
+    edges = np.array([(i << 64) // buckets for i in range(1, buckets)], dtype=np.uint64)
+
+    def pack(load: dict[int, np.ndarray]) -> pa.RecordBatch:
+        keys = np.repeat(np.array(list(load), np.int64), [len(x) for x in load.values()])
+        grams, keys, several = _shared(np.concatenate(list(load.values())), keys)
+        credits = np.frombuffer(_credits(keys[several]), np.int64).reshape(-1, 2)
+        keys = np.where(several, MANY, keys)
+        once = np.ones(len(grams), dtype=bool)
+        once[1:] = ~several[1:] | (grams[1:] != grams[:-1])
+        grams, keys = grams[once], keys[once]
+        cuts = [0, *np.searchsorted(grams, edges).tolist(), len(grams)]
+        rows = [{"bucket": i, "grams": grams[a:b].tobytes(), "set_keys": keys[a:b].tobytes(), "credits": credits[i::buckets].tobytes()}
+                for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:]))]
+        kinds = {"bucket": pa.int32(), "grams": pa.binary(), "set_keys": pa.binary(), "credits": pa.binary()}
+        return pa.RecordBatch.from_pylist(rows, schema=pa.schema(kinds))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        load: dict[int, np.ndarray] = {}
+        size = 0
+        for batch in batches:
+            for part in small_parts(batch, 0):
+                grams, bounds = gram_sets(part.column(0).to_pylist(), n)
+                for a, b in zip(bounds[:-1], bounds[1:]):
+                    if b > a and (key := _set_key(grams[a:b])) not in load:
+                        load[key] = grams[a:b][_is_witness(grams[a:b], percent)]
+                        size += len(load[key])
+                if size >= LOAD_PIVOTS:
+                    yield pack(load)
+                    load, size = {}, 0
+        if load:
+            yield pack(load)
+
+    return run
+
+
+def _credit_bucket(table: pa.Table) -> pa.Table:
+    """How many witnesses of each set other sets hold too, within one range of n-grams."""
+    grams, keys, earned = (
+        np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
+        for name, kind in (("grams", np.uint64), ("set_keys", np.int64), ("credits", np.int64))
+    )
+    _, keys, several = _shared(grams, keys)
+    pairs = np.concatenate([earned.reshape(-1, 2), np.frombuffer(_credits(keys[several]), np.int64).reshape(-1, 2)])
+    return pa.table({"set_key": pairs[:, 0], "shared": pairs[:, 1]})
+
+
+def _with_possible_partners(docs: DataFrame, sets: DataFrame, n: int, percent: int) -> DataFrame:
+    """The sets that lack enough n-grams of their own to rule out a link.
+
+    A set that occurs in several loads may be credited twice with an n-gram, which
+    only keeps it in the join.
+    """
+    buckets = max(1, math.ceil((sets.agg(F.sum("witnesses")).first()[0] or 0) / BUCKET_GRAMS))
+    kind = "bucket int, grams binary, set_keys binary, credits binary"
+    packed = docs.select("text").mapInArrow(_deal_witnesses(n, percent, buckets), kind)
+    credited = packed.groupBy("bucket").applyInArrow(_credit_bucket, "set_key long, shared long")
+    shared = credited.groupBy("set_key").agg(F.sum("shared").alias("shared"))
+    lacking = F.col("size") - F.ceil(F.col("size") * percent / 100)
+    own = F.col("witnesses") - F.coalesce("shared", F.lit(0))  # a small set may have no witness at all, and partners still
+    return sets.join(shared, "set_key", "left").filter(own <= lacking).drop("shared", "witnesses")
+
+
 def _tie(pivots: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each pivot once with its smallest key, and the pairs (other key, smallest key)."""
     order = np.lexsort((keys, pivots))
@@ -245,8 +345,8 @@ def _deal_pivots(n: int, percent: int, buckets: int) -> Callable[[Iterator[pa.Re
         load: dict[int, np.ndarray] = {}
         size = 0
         for batch in batches:
-            for at in range(0, batch.num_rows, ROWS):
-                grams, bounds = gram_sets(batch.column(0).slice(at, ROWS).to_pylist(), n)
+            for part in small_parts(batch, 0):
+                grams, bounds = gram_sets(part.column(0).to_pylist(), n)
                 for a, b in zip(bounds[:-1], bounds[1:]):
                     if b > a and (key := _set_key(grams[a:b])) not in load:
                         load[key] = pivot_parts(grams[a:b], percent)
@@ -303,22 +403,26 @@ def link_components(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     the component_id only where the whole component has no other. Rows that repeat
     an id are joined by their texts like all others. Other columns are ignored.
     """
-    described = materialize(map_texts(docs, ["doc_id"], "n_shingles long, set_key long", _describe(n)), "jaccard-sizes")
+    described = materialize(map_texts(docs, ["doc_id"], "n_shingles long, set_key long, witnesses long", _describe(n, percent)), "jaccard-sizes")
     sets = materialize(
         described.filter("set_key is not null").groupBy("set_key").agg(
-            F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.first("n_shingles").alias("size")
+            F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.first("n_shingles").alias("size"),
+            F.first("witnesses").alias("witnesses"),
         ),
         "jaccard-sets",
     )
+    possible = materialize(_with_possible_partners(docs, sets, n, percent), "jaccard-possible")
 
     # Different sets that share a pivot hang on one of them. Computing the n-grams
     # from the texts again costs less than keeping them on disk.
-    buckets = max(1, math.ceil((sets.agg(F.sum("size")).first()[0] or 0) / BUCKET_GRAMS))
-    packed = docs.select("text").mapInArrow(
+    buckets = max(1, math.ceil((possible.agg(F.sum("size")).first()[0] or 0) / BUCKET_GRAMS))
+    wanted = possible.select(F.col("first_id").alias("_id"))
+    texts = docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi").select("text")
+    packed = texts.mapInArrow(
         _deal_pivots(n, percent, buckets), "bucket int, pivots binary, set_keys binary, pairs binary"
     )
     edges = packed.groupBy("bucket").applyInArrow(_tie_bucket, "a long, b long")
-    near = connected_components(edges).withColumnRenamed("node", "set_key").join(sets, "set_key")
+    near = connected_components(edges).withColumnRenamed("node", "set_key").join(possible, "set_key")
 
     links = materialize(_links_within(docs, materialize(near, "jaccard-neighbourhoods"), n, percent), "jaccard-links")
     classes = connected_components(links)

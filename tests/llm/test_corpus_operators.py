@@ -212,3 +212,18 @@ def test_automaton_probabilities_sum_to_one():
     for arcs in ([20, 10, 0, 0], [1, 0, 0, 0], [5, 5, 5, 5], [0, 0, 0, 0]):
         arc = np.array(arcs)
         assert ngram_lm.probability(arc, arc.sum(), (arc > 0).sum(), root).sum() == pytest.approx(1)
+
+
+def test_short_texts_keep_their_partners(spark):
+    """Sets of a few n-grams, many of which have none among the witnesses."""
+    rng = random.Random(23)
+    rows = []
+    for i in range(300):
+        words = [f"t{i}x{k}" for k in range(rng.randint(12, 16))]
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join([*words, "more"]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = {r["doc_id"]: r["component_id"] for r in jaccard_join.link_components(docs, n=3, percent=90).collect()}
+    # With one shingle more, sets of k and k + 1 have a similarity of k / (k + 1).
+    for i in range(300):
+        k = len(rows[2 * i][1].split()) - 2
+        assert got[2 * i + 1] == (2 * i if 100 * k >= 90 * (k + 1) else 2 * i + 1)

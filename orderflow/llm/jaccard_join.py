@@ -41,7 +41,7 @@ BLOCK_GRAMS = 4_000_000
 #: Pivots that a task gathers before it sends them on, and n-grams of the sets for
 #: whose pivots there is one more task.
 LOAD_PIVOTS = 1_000_000
-BUCKET_GRAMS = 4_000_000
+BUCKET_GRAMS = 1_000_000
 LEAF = 64
 PIVOTS = 8
 #: A set's own n-grams are counted among this many times those that it may lack.

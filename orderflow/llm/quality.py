@@ -9,6 +9,7 @@ a text must pass every rule.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,8 +26,10 @@ KEEP_FROM = 0.5
 #: Any text repeats more of its words the longer it is, so their variety is measured
 #: in windows of so many words.
 VARIETY_WORDS = 5000
-#: Rules are made so that they take at most this share of sound texts for junk.
-MAX_ERROR = 0.002
+#: What is assumed about each rule before counting, as a share of all texts: half of
+#: these are judged rightly and half wrongly. So no rule is ever taken for flawless, and
+#: one vote for junk that all other rules speak against isn't enough.
+DOUBT = 0.01
 
 ABSTAIN, SOUND, JUNK = 0, 1, 2
 
@@ -34,6 +37,8 @@ MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, votes string"
 )
 UPPER = bytes(range(65, 91))
+_MARKS = re.compile(rb"[#*$%&|<>]+")
+_BREAKS = re.compile(rb"[#*$%&|<>\n.!?]+")
 
 
 def _repeated_words(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -79,6 +84,8 @@ def measure(texts: list[str | None]) -> list[tuple]:
             (1 - distinct / max(n, 1), 0.5, 0.75),
             (upper / max(chars, 1), 0.1, 0.4),
             (abs(chars / max(n, 1) - 5.5), 2.0, 5.0),
+            (len(_MARKS.findall(data)) / max(n, 1), 0.05, 0.25),  # symbols spread over many words
+            (len(_BREAKS.findall(data)) / max(n, 1), 0.2, 0.4),  # scraps instead of sentences
         )
         votes = "".join(str(SOUND if x <= low else JUNK if x >= high else ABSTAIN) for x, low, high in shares)
         rows.append((n, chars, symbols, dup_lines, int(repeated[i]), votes))
@@ -92,47 +99,39 @@ def with_measures(docs: DataFrame, keep: list[str]) -> DataFrame:
 
 @dataclass
 class VoteModel:
-    """Classes of texts: the first is sound, each other one is the kind of junk
-    that one rule looks for. tables[class, rule, vote] are probabilities, shares
-    those of the classes, posterior is P(sound) for each vote pattern seen."""
+    """tables[class, rule, vote] are the probabilities of a vote that isn't an abstention,
+    for sound texts (class 0) and junk (class 1); junk is the share of junk, and posterior
+    is P(sound) for each vote pattern seen."""
 
     tables: np.ndarray
-    shares: np.ndarray
+    junk: float
     posterior: dict[str, float]
 
 
-def fit_votes(patterns: dict[str, int], rounds: int = 100) -> VoteModel:
+def fit_votes(patterns: dict[str, int], rounds: int = 200) -> VoteModel:
     """Estimate the rules' reliabilities from how often each vote pattern occurs.
 
-    Junk is of several kinds that have little in common, so each rule has a class
-    of its own in which it votes junk nearly always; how the other rules vote
-    there, and how often each rule is wrong about sound texts, is estimated. A
-    pattern starts as junk of the kinds voted for, and one that no rule votes against
-    stays sound. Without texts the model is empty.
+    Patterns with a vote for junk start as junk. From then on only the estimates decide:
+    rules that agree with others gain weight, and a vote that the others contradict can be
+    overruled. An abstention says nothing. Without texts the model is empty.
     """
     if not patterns:
-        return VoteModel(np.zeros((0, 0, 3)), np.ones(1), {})
+        return VoteModel(np.zeros((2, 0, 3)), 0.0, {})
     keys = sorted(patterns)
     votes = np.array([[int(v) for v in k] for k in keys])
     weight = np.array([patterns[k] for k in keys], dtype=float)
-    rules = votes.shape[1]
+    weight /= weight.sum()
     cast = np.eye(3)[votes]
-    cast[:, :, ABSTAIN] = 0  # an abstention says nothing
-    junk = (votes == JUNK).astype(float)
-    member = np.column_stack([np.where(junk.any(1), 0.1, 1.0), 0.9 * junk / np.maximum(junk.sum(1, keepdims=True), 1)])
-    own = np.arange(rules)
+    cast[:, :, ABSTAIN] = 0
+    sound = np.where((votes == JUNK).any(1), 0.1, 0.95)
     for _ in range(rounds):
-        mass = member * weight[:, None]
-        tables = np.einsum("pc,prv->crv", mass, cast) + [0, 0.5, 0.5]
+        member = np.column_stack([sound, 1 - sound]) * weight[:, None]
+        tables = np.einsum("pc,prv->crv", member, cast) + np.array([0, DOUBT / 2, DOUBT / 2])
         tables /= tables.sum(2, keepdims=True)
-        tables[own + 1, own] = [0, 0.1, 0.9]
-        tables[0, :, JUNK] = np.minimum(tables[0, :, JUNK], MAX_ERROR)
-        shares = (mass.sum(0) + 0.5) / (weight.sum() + 0.5 * (rules + 1))
+        shares = (member.sum(0) + DOUBT / 2) / (1 + DOUBT)
         logs = np.log(shares) + np.einsum("prv,crv->pc", cast, np.log(np.maximum(tables, 1e-300)))
-        member = np.exp(logs - logs.max(1, keepdims=True))
-        member /= member.sum(1, keepdims=True)
-        member[~junk.any(1)] = np.eye(rules + 1)[0]
-    return VoteModel(tables, shares, dict(zip(keys, member[:, 0].tolist())))
+        sound = 1 / (1 + np.exp(np.clip(logs[:, 1] - logs[:, 0], -500, 500)))
+    return VoteModel(tables, float(shares[1]), dict(zip(keys, sound.tolist())))
 
 
 def fails_base(n_words, n_repeat_words):

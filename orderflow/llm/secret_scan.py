@@ -165,9 +165,14 @@ def find_secrets(text: str | None, formats: list[Automaton | None]) -> tuple[lis
     """Spans of known formats, and further ones whose likelihood fits an inferred format."""
     text = text or ""
     known, more = known_secrets(text), []
+    # Both are in the order of the text, so one sweep finds the overlaps.
+    at = covered = 0
     for m in _CANDIDATE.finditer(text):
         value = m[0]
-        if _is_plain(value) or any(s < m.end() and m.start() < e for s, _, e, _ in known):
+        while at < len(known) and known[at][0] < m.end():
+            covered = max(covered, known[at][2])
+            at += 1
+        if covered > m.start() or _is_plain(value):
             continue
         word = value.translate(_CLASSES)
         for kind, automaton in enumerate(formats):

@@ -91,11 +91,28 @@ def test_word_variety_does_not_depend_on_length():
     assert [int(v[3]) for v in votes] == [quality.SOUND, quality.SOUND, quality.JUNK, quality.JUNK]
 
 
-def test_votes_find_junk_of_several_kinds():
-    patterns = {"111": 900, "211": 40, "121": 30, "112": 20, "011": 10}
+def test_votes_are_weighed_by_estimated_reliability():
+    """Made-up votes of six rules: two kinds of junk, each seen by three rules that err or abstain."""
+    rng = np.random.default_rng(13)
+    kind = rng.choice(3, 20_000, p=[0.8, 0.1, 0.1])
+    error = np.array([0.02, 0.05, 0.1, 0.02, 0.05, 0.1])
+    says_junk = (np.arange(6) // 3 + 1 == kind[:, None]) ^ (rng.random((len(kind), 6)) < error)
+    votes = np.where(rng.random(says_junk.shape) < 0.1, quality.ABSTAIN, np.where(says_junk, quality.JUNK, quality.SOUND))
+    patterns = ["".join(map(str, v)) for v in votes.tolist()]
+    model = quality.fit_votes(Counter(patterns))
+    kept = np.array([model.posterior[p] >= quality.KEEP_FROM for p in patterns])
+    all_pass = ~(votes == quality.JUNK).any(1)
+    assert model.tables[0, :, quality.JUNK] == pytest.approx(error, abs=0.03)
+    assert (kept == (kind == 0)).mean() > 0.95 > (all_pass == (kind == 0)).mean()
+    assert kept[kind == 0].mean() > 0.95 > 0.8 > all_pass[kind == 0].mean()
+
+
+def test_one_vote_for_junk_can_be_overruled():
+    patterns = {"11111111": 9000, "21111122": 600, "11222111": 600, "11111112": 20, "11111211": 3}
     posterior = quality.fit_votes(patterns).posterior
-    assert posterior["111"] > 0.9 and posterior["011"] > 0.9
-    assert max(posterior["211"], posterior["121"], posterior["112"]) < 0.5
+    assert min(posterior[p] for p in ("11111111", "11111112", "11111211")) >= quality.KEEP_FROM
+    assert max(posterior["21111122"], posterior["11222111"]) < 0.1
+    assert quality.fit_votes({}).posterior == {}
 
 
 def test_exact_duplicates(spark, docs, empty):

@@ -42,12 +42,24 @@ VALID = {
 
 #: Beginnings of card numbers that issuers use.
 ISSUERS = r"^(4|5[1-5]|2[2-7]|34|37|35|30|36|38|6011|62|64|65)"
+#: Ends of addresses that many people have: general domains and those of some countries.
+DOMAINS = r"(?i)(com|org|net|edu|info|io|eu|uk|us|de|at|ch|fr|be|es|mx|ar|it|nl|pl|pt|br)$"
 #: Words before a number that speak for and against personal data, in four languages.
 CUES = r"(?i)(card|karte|carte|tarjeta|visa|phone|telefon|tel|mobil|fax|call|contact|account|konto|compte|cuenta|ssn|iban|mail)[^A-Za-z]{0,12}$"
 COUNTER_CUES = r"(?i)(version|isbn|issn|order|build|commit|hash|token|secret|key|page|article|doi)[^A-Za-z]{0,12}$"
+PHONE_SHAPE = r"^(\(0?[0-9]{2,4}\)|0[0-9]{1,4}|[0-9]{3})[\x20.-]{1,2}[0-9]{3,4}([\x20.-][0-9]{2,4})+$"
+DATE_OR_VERSION = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}[.-][0-9]{1,2}[.-][0-9]{4}|[0-9]{1,3}([.][0-9]{1,3}){2,})"
 
 ROUNDS = 200
-SPAN = "array<struct<start:int,end:int,value:string>>"
+SPAN = "array<struct<start:int,end:int,value:string,before:string>>"
+#: Arrays grow by copying, so long lists of matches are built in blocks of so many.
+BLOCK = 256
+
+
+def _blocks(items: str) -> str:
+    """SQL for an array cut into arrays of BLOCK elements."""
+    return f"""transform(array({items}), whole -> if(size(whole) = 0, array(),
+        transform(sequence(0, (size(whole) - 1) div {BLOCK}), b -> slice(whole, int(b) * {BLOCK} + 1, {BLOCK}))))[0]"""
 
 
 def _with_matches(rows: DataFrame, name: str, pattern: str) -> DataFrame:
@@ -57,27 +69,34 @@ def _with_matches(rows: DataFrame, name: str, pattern: str) -> DataFrame:
     lengths gives the positions. A text without matches isn't split.
     """
     found = rows.withColumn("_found", F.regexp_extract_all("body", F.lit(pattern), F.lit(0)))
+    matches = """zip_with(_found, slice(_split, 1, size(_found)), (v, g) ->
+        named_struct('value', v, 'gap', length(g), 'size', length(v), 'before', right(g, 40)))"""
     return found.withColumn("_split", F.when(F.size("_found") > 0, F.split("body", pattern, -1))).withColumn(name, F.expr(f"""
         if(size(_found) = 0, cast(array() as {SPAN}), aggregate(
-            zip_with(_found, slice(_split, 1, size(_found)), (v, g) -> named_struct('value', v, 'gap', length(g), 'size', length(v))),
-            named_struct('at', 0, 'out', cast(array() as {SPAN})),
-            (a, m) -> named_struct('at', a.at + m.gap + m.size, 'out', concat(a.out, array(
-                named_struct('start', a.at + m.gap, 'end', a.at + m.gap + m.size, 'value', m.value)))),
-            a -> a.out))""")).drop("_found", "_split")
+            {_blocks(matches)},
+            named_struct('at', 0, 'out', cast(array() as array<{SPAN}>)),
+            (done, block) -> aggregate(
+                block,
+                named_struct('at', done.at, 'out', cast(array() as {SPAN})),
+                (a, m) -> named_struct('at', a.at + m.gap + m.size, 'out', concat(a.out, array(named_struct(
+                    'start', a.at + m.gap, 'end', a.at + m.gap + m.size, 'value', m.value, 'before', m.before)))),
+                a -> named_struct('at', a.at, 'out', concat(done.out, array(a.out)))),
+            done -> flatten(done.out)))""")).drop("_found", "_split")
 
 
 def _votes() -> str:
-    """SQL for a candidate's votes: p (personal), n (not) or - (abstains) per labeler."""
-    before = "substring(body, greatest(s.start - 39, 1), least(s.start, 40))"
-    around = "concat(substring(body, s.start, if(s.start = 0, 0, 1)), '|', substring(body, s.end + 1, 1))"
-    size = f"length({DIGITS})"
+    """SQL for a candidate's votes: p (personal), n (not) or - (abstains) per labeler.
+
+    The labelers go by check digit, card issuer, the words before, shape, and domain.
+    """
+    mail, size = "s.value like '%at%'", f"length({DIGITS})"
     return f"""concat(
-        case when s.value like '%at%' then 'p' when {size} between 13 and 16 then 'p' when {size} > 19 then 'n' else '-' end,
-        case when {size} >= 13 and {DIGITS} rlike r'{ISSUERS}' then 'p' else '-' end,
-        case when {before} rlike r'{CUES}' then 'p' when {before} rlike r'{COUNTER_CUES}' then 'n' else '-' end,
-        case when {around} rlike '[A-Za-z0-9_=/]' then 'n' else 'p' end,
-        case when s.value rlike r'^\\(?[0-9]{{3}}\\)?[ .-][0-9]{{3}}[ .-][0-9]{{4}}$' then 'p'
-             when s.value rlike r'^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}' or s.value rlike r'[0-9]\\.[0-9]+\\.[0-9]' then 'n' else '-' end)"""
+        case when {mail} or {size} < 12 then '-' when luhn_check({DIGITS}) then 'p' else 'n' end,
+        case when {mail} or {size} < 12 then '-' when {DIGITS} rlike r'{ISSUERS}' then 'p' else 'n' end,
+        case when s.before rlike r'{CUES}' then 'p' when s.before rlike r'{COUNTER_CUES}' then 'n' else '-' end,
+        case when {mail} then '-' when s.value rlike r'{DATE_OR_VERSION}' then 'n' when s.value rlike r'{PHONE_SHAPE}' then 'p'
+             when s.value rlike '^[0-9]+$' then 'n' else '-' end,
+        case when not {mail} then '-' when s.value rlike r'{DOMAINS}' then 'p' else 'n' end)"""
 
 
 def find_spans(docs: DataFrame) -> DataFrame:
@@ -94,9 +113,13 @@ def find_spans(docs: DataFrame) -> DataFrame:
     rows = _with_matches(_with_matches(rows, "numbers", NUMBER_GROUP), "mails", DISGUISED_EMAIL)
     rows = rows.withColumn("others", F.concat("numbers", "mails"))
     kind = f"case when s.value like '%at%' then 0 when length({DIGITS}) >= 12 then 2 else 3 end"
+    # Only blocks of proven spans that reach a candidate are looked through.
     candidates = F.expr(f"""
         transform(
-            filter(others, s -> not exists(proven, p -> p.start < s.end and s.start < p.end)),
+            transform(
+                array(transform({_blocks('proven')}, b -> named_struct('low', b[0].start, 'high', array_max(b.end), 'spans', b))),
+                blocks -> filter(others, s -> not exists(blocks, b ->
+                    b.low < s.end and s.start < b.high and exists(b.spans, p -> p.start < s.end and s.start < p.end))))[0],
             s -> struct(s.start as start, {kind} as kind, s.end as end, {_votes()} as votes))""")
     return rows.select("doc_id", "proven", candidates.alias("candidates"))
 

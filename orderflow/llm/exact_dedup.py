@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.llm.hot_keys import left_join
+from orderflow.llm.id_filter import likely_in, not_in
 from orderflow.llm.storage import materialize
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -114,11 +115,11 @@ def duplicates(docs: DataFrame) -> DataFrame:
     repeated = materialize(repeated_fingerprints(fingerprints), "exact-dedup-repeated")
 
     # Byte comparison: texts are grouped by their bytes, so each task first folds
-    # its own copies and sends one row per different text.
-    marked = left_join(text.withColumn("fingerprint", F.xxhash64(digest)), repeated, "fingerprint", "copies", total, "doc_id")
+    # its own copies and sends one row per different text. Texts that occur once
+    # are nearly all left out before that.
+    marked = likely_in(text.withColumn("fingerprint", F.xxhash64(digest)), "fingerprint", repeated.select("fingerprint"))
     groups = materialize(
-        marked.filter("copies is not null")
-        .groupBy("body")
+        marked.groupBy("body")
         .agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
         .filter("group_size > 1")
         .select(F.sha2("body", 256).alias("text_sha256"), "keep_id", "group_size"),
@@ -141,7 +142,20 @@ def drop_duplicates(docs: DataFrame) -> DataFrame:
     Rows that repeat both the id and the text of a kept row are one document
     given several times; one of them stays.
     """
-    kept = duplicates(docs).filter("kept").select(F.col("doc_id").alias("_kept_id"), "text_sha256").distinct()
-    marked = docs.withColumn("_sha256", F.sha2(normalized(), 256))
-    same = marked["doc_id"].eqNullSafe(kept["_kept_id"]) & (marked["_sha256"] == kept["text_sha256"])
-    return marked.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_sha256"]).drop("_sha256")
+    found = materialize(duplicates(docs).select("doc_id", "text_sha256", "kept"), "exact-dedup-found")
+    by_id = found.groupBy("doc_id").agg(F.count("*").alias("rows"), F.bool_or("kept").alias("kept"))
+    marked = materialize(by_id.filter("doc_id is null or rows > 1 or not kept"), "exact-dedup-marked")
+    # An id that one row has decides by itself, so those rows' texts aren't shuffled.
+    single = not_in(docs, "doc_id", marked.select("doc_id")).filter("doc_id is not null")
+
+    several = marked.filter("kept and (doc_id is null or rows > 1)").select("doc_id")
+    kept = likely_in(found.filter("kept"), "doc_id", several).select(F.col("doc_id").alias("_kept_id"), "text_sha256").distinct()
+    hashed = likely_in(docs, "doc_id", several).withColumn("_sha256", F.sha2(normalized(), 256))
+    same = hashed["doc_id"].eqNullSafe(kept["_kept_id"]) & (hashed["_sha256"] == kept["text_sha256"])
+    wanted = several.select(F.col("doc_id").alias("_several"))
+    repeated = (
+        hashed.join(kept, same, "left_semi")
+        .join(wanted, F.col("doc_id").eqNullSafe(F.col("_several")), "left_semi")
+        .dropDuplicates(["doc_id", "_sha256"])
+    )
+    return single.select(docs.columns).unionByName(repeated.select(docs.columns))

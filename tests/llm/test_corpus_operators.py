@@ -13,7 +13,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from orderflow.llm import exact_dedup, jaccard_join, ngram_lm, quality
+from orderflow.llm import exact_dedup, id_filter, jaccard_join, ngram_lm, quality
 from orderflow.llm.words import CHUNK_BYTES, hash_words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -131,6 +131,24 @@ def test_exact_duplicates(spark, docs, empty):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(min(ids) for ids in groups.values())
 
 
+def test_ids_select_rows_without_a_join_of_all(spark):
+    ids = spark.createDataFrame([(i,) for i in range(0, 20_000, 100)] + [(None,)], "id long")
+    rows = spark.createDataFrame([(i, f"t{i}") for i in range(20_000)] + [(None, "none")], "doc_id long, text string")
+    wanted = {*range(0, 20_000, 100), None}
+    likely = {r["doc_id"] for r in id_filter.likely_in(rows, "doc_id", ids).collect()}
+    assert wanted <= likely and len(likely) < 3000
+    others = id_filter.not_in(rows, "doc_id", ids)
+    assert others.columns == rows.columns
+    assert Counter(r["doc_id"] for r in others.collect()) == Counter([*({*range(20_000)} - wanted), None])
+    assert id_filter.not_in(rows, "doc_id", ids.limit(0)).count() == 20_001
+
+
+def test_repeated_ids_keep_each_text_once(spark):
+    rows = [(1, "a b"), (1, "a b"), (1, "c"), (2, "a  b"), (3, "d"), (None, "e"), (None, "e"), (None, "d")]
+    kept = exact_dedup.drop_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert Counter(map(tuple, kept.collect())) == Counter([(1, "a b"), (1, "c"), (3, "d"), (None, "e")])
+
+
 def test_quotient_filters_merge_without_loss():
     rng = np.random.default_rng(5)
     parts = [rng.integers(0, 500, 1000, dtype=np.uint64) << np.uint64(50) for _ in range(3)]

@@ -8,8 +8,10 @@ links with nothing. The others are joined in three steps that never lose a link:
 1. Pivot parts. The universe of n-grams is cut into parts by hash. Two linked sets
    differ in at most (1 - t) / (1 + t) * (|a| + |b|) n-grams, so of one part more
    than that, at least one holds the same n-grams of both. Documents meet in the
-   region of each part's content; a region's members are tied to one of them, and
-   connected members form a neighbourhood. A few n-grams in common tie nobody, at
+   region of each part's content. There they are tied if parity sketches of their
+   sets allow a link: a sketch bit tells whether an odd number of n-grams falls on
+   it, so two sketches differ in no more bits than the sets in n-grams. Connected
+   members form a neighbourhood. N-grams that many documents share tie nobody, at
    any size of the corpus.
 2. Pivot documents. Inside a neighbourhood each document goes to the Voronoi region
    of its nearest pivot and, where the triangle inequality allows a partner across
@@ -32,6 +34,7 @@ from pyspark.sql import functions as F
 from orderflow.functions.components import connected_components
 from orderflow.llm.batches import map_texts, small_parts
 from orderflow.llm.hot_keys import left_join
+from orderflow.llm.id_filter import likely_in, not_in
 from orderflow.llm.storage import materialize
 from orderflow.llm.words import hash_ngrams, hash_words, mix
 
@@ -42,10 +45,16 @@ BLOCK_GRAMS = 4_000_000
 #: whose pivots there is one more task.
 LOAD_PIVOTS = 1_000_000
 BUCKET_GRAMS = 1_000_000
+#: The same for the steps that send pivots, of which there are fewer than n-grams.
+PIVOT_GRAMS = 4_000_000
 LEAF = 64
 PIVOTS = 8
 #: A set's own n-grams are counted among this many times those that it may lack.
 WITNESSES = 2
+#: Most 64-bit words of a set's sketch. Sketches of far larger sets rule out fewer links.
+MAX_SKETCH = 32
+#: Regions up to this size are compared all at once, larger ones member by member.
+SMALL_REGION = 16
 
 
 def gram_sets(texts: list[str | None], n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -71,7 +80,12 @@ def gram_sets(texts: list[str | None], n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _size_class(size: int) -> int:
-    return int(size).bit_length()
+    """Sizes of one class differ by less than the square root of two."""
+    return (int(size) ** 2).bit_length()
+
+
+def _largest(size_class: int) -> int:
+    return math.isqrt((1 << size_class) - 1)
 
 
 def _parts(size_class: int, percent: int) -> tuple[int, int]:
@@ -81,31 +95,44 @@ def _parts(size_class: int, percent: int) -> tuple[int, int]:
     the same in both. Where a set has no more than `spare` empty parts, one of
     those holds something.
     """
-    apart = (100 - percent) * 2 * ((1 << size_class) - 1) // (100 + percent)
+    apart = (100 - percent) * 2 * _largest(size_class) // (100 + percent)
     spare = 3 + apart // 50 + math.isqrt(apart) // 2 if apart else 0
     return apart + 1 + spare, spare
 
 
-def pivot_parts(grams: np.ndarray, percent: int) -> np.ndarray:
+def pivot_parts(grams: np.ndarray, size_class: int, percent: int) -> np.ndarray:
     """One pivot per part of a set: the hash of the part's number and of all it holds.
 
-    Sets of one class, from a power of two up to the next, are cut alike. A set
-    that can link with larger ones of the next class is cut for that class as well.
-    Empty parts count only for a set that has more of them than `_parts` allows.
+    Sets of one class are cut alike. Empty parts count only for a set that has more
+    of them than `_parts` allows.
     """
-    found, spread = [], mix(grams)
-    for size_class in {_size_class(len(grams)), _size_class(100 * len(grams) // percent)}:
-        parts, spare = _parts(size_class, percent)
-        part = (spread % np.uint64(parts)).astype(np.int64)
-        order = np.argsort(part, kind="stable")
-        first = np.flatnonzero(np.diff(part[order], prepend=-1))
-        content = np.zeros(parts, dtype=np.uint64)
-        used = part[order][first]
-        content[used] = np.add.reduceat(mix(spread[order] + np.uint64(7)), first)
-        numbers = np.arange(parts, dtype=np.uint64)
-        pivots = mix(content + mix(numbers * np.uint64(64) + np.uint64(size_class)))
-        found.append(pivots[used] if parts - len(used) <= spare else pivots)
-    return np.concatenate(found)
+    parts, spare = _parts(size_class, percent)
+    spread = mix(grams)
+    part = (spread % np.uint64(parts)).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    first = np.flatnonzero(np.diff(part[order], prepend=-1))
+    content = np.zeros(parts, dtype=np.uint64)
+    used = part[order][first]
+    content[used] = np.add.reduceat(mix(spread[order] + np.uint64(7)), first)
+    numbers = np.arange(parts, dtype=np.uint64)
+    pivots = mix(content + mix(numbers * np.uint64(256) + np.uint64(size_class)))
+    return pivots[used] if parts - len(used) <= spare else pivots
+
+
+def parity_sketch(grams: np.ndarray, size_class: int) -> np.ndarray:
+    """A bit for every two n-grams of the class's largest set, each the parity of those that fall on it."""
+    bits = 64 * min(-(-_largest(size_class) // 128), MAX_SKETCH)
+    odd = np.bincount((mix(grams + np.uint64(13)) % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.uint64)
+
+
+def pivots_by_class(grams: np.ndarray, key: int, percent: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Pivots and the row (key, size, sketch) of a set, for its class and each of larger sets that it can link with."""
+    found = []
+    for size_class in range(_size_class(len(grams)), _size_class(100 * len(grams) // percent) + 1):
+        head = np.array([key, len(grams)], dtype=np.int64).view(np.uint64)
+        found.append((pivot_parts(grams, size_class, percent), np.concatenate([head, parity_sketch(grams, size_class)])))
+    return found
 
 
 class Sets:
@@ -284,14 +311,34 @@ def _deal_witnesses(n: int, percent: int, buckets: int) -> Callable[[Iterator[pa
     return run
 
 
-def _credit_bucket(table: pa.Table) -> pa.Table:
-    """How many witnesses of each set other sets hold too, within one range of n-grams."""
-    grams, keys, earned = (
-        np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
-        for name, kind in (("grams", np.uint64), ("set_keys", np.int64), ("credits", np.int64))
-    )
-    _, keys, several = _shared(grams, keys)
-    pairs = np.concatenate([earned.reshape(-1, 2), np.frombuffer(_credits(keys[several]), np.int64).reshape(-1, 2)])
+def _sum_credits(pairs: np.ndarray) -> np.ndarray:
+    """Each key once, with the sum of its credits."""
+    keys, place = np.unique(pairs[:, 0], return_inverse=True)
+    return np.stack([keys, np.bincount(place, pairs[:, 1], len(keys)).astype(np.int64)], axis=1)
+
+
+def _credit_bucket(shares: int) -> Callable[[pa.Table], pa.Table]:
+    """How many witnesses of each set other sets hold too, within one range of n-grams.
+
+    The counts are packed into one row per share of the sets, for `_credit_share`.
+    """
+
+    def run(table: pa.Table) -> pa.Table:
+        grams, keys, earned = (
+            np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
+            for name, kind in (("grams", np.uint64), ("set_keys", np.int64), ("credits", np.int64))
+        )
+        _, keys, several = _shared(grams, keys)
+        pairs = _sum_credits(np.concatenate([earned.reshape(-1, 2), np.frombuffer(_credits(keys[several]), np.int64).reshape(-1, 2)]))
+        share = pairs[:, 0] % shares
+        return pa.table({"share": pa.array(range(shares), pa.int32()), "credits": pa.array([pairs[share == i].tobytes() for i in range(shares)], pa.binary())})
+
+    return run
+
+
+def _credit_share(table: pa.Table) -> pa.Table:
+    """The credits of each set, from all ranges of n-grams."""
+    pairs = _sum_credits(np.frombuffer(b"".join(table.column("credits").to_pylist()), np.int64).reshape(-1, 2))
     return pa.table({"set_key": pairs[:, 0], "shared": pairs[:, 1]})
 
 
@@ -304,70 +351,109 @@ def _with_possible_partners(docs: DataFrame, sets: DataFrame, n: int, percent: i
     buckets = max(1, math.ceil((sets.agg(F.sum("witnesses")).first()[0] or 0) / BUCKET_GRAMS))
     kind = "bucket int, grams binary, set_keys binary, credits binary"
     packed = docs.select("text").mapInArrow(_deal_witnesses(n, percent, buckets), kind)
-    credited = packed.groupBy("bucket").applyInArrow(_credit_bucket, "set_key long, shared long")
-    shared = credited.groupBy("set_key").agg(F.sum("shared").alias("shared"))
+    credited = packed.groupBy("bucket").applyInArrow(_credit_bucket(-(-buckets // 8)), "share int, credits binary")
+    shared = credited.groupBy("share").applyInArrow(_credit_share, "set_key long, shared long")
     lacking = F.col("size") - F.ceil(F.col("size") * percent / 100)
     own = F.col("witnesses") - F.coalesce("shared", F.lit(0))  # a small set may have no witness at all, and partners still
     return sets.join(shared, "set_key", "left").filter(own <= lacking).drop("shared", "witnesses")
 
 
-def _tie(pivots: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each pivot once with its smallest key, and the pairs (other key, smallest key)."""
-    order = np.lexsort((keys, pivots))
-    pivots, keys = pivots[order], keys[order]
+def ties(pivots: np.ndarray, owners: np.ndarray, sets: np.ndarray, percent: int) -> np.ndarray:
+    """Pairs of keys that connect all members of each pivot's region whose sketches allow a link.
+
+    Each pivot belongs to the row of sets that owners names; sets has (key, size,
+    sketch), with sketches of one length.
+    """
+    sets, same = np.unique(sets, axis=0, return_inverse=True)
+    owners = same.reshape(-1)[owners]
+    order = np.lexsort((owners, pivots))
+    pivots, owners = pivots[order], owners[order]
+    new = np.ones(len(pivots), dtype=bool)
+    new[1:] = (pivots[1:] != pivots[:-1]) | (owners[1:] != owners[:-1])
+    pivots, owners = pivots[new], owners[new]
+    keys, sizes, sketches = sets[:, 0].view(np.int64), sets[:, 1].astype(np.int64), sets[:, 2:]
     first = np.flatnonzero(np.diff(pivots, prepend=~pivots[:1]))
-    lowest = np.repeat(keys[first], np.diff(first, append=len(keys)))
-    pairs = np.stack([keys, lowest], axis=1)[keys != lowest]
-    return pivots[first], keys[first], np.unique(pairs, axis=0)
+    members = np.diff(first, append=len(pivots))
+    following = np.repeat(first + members, members) - np.arange(len(pivots)) - 1
+
+    def close(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        a, b = owners[a], owners[b]
+        apart = np.bitwise_count(sketches[a] ^ sketches[b]).sum(1, dtype=np.int64)
+        return apart * (100 + percent) <= (100 - percent) * (sizes[a] + sizes[b])
+
+    found = [np.zeros((0, 2), np.int64)]
+    here = np.flatnonzero(np.repeat(members <= SMALL_REGION, members))
+    for step in range(1, SMALL_REGION):
+        here = here[following[here] >= step]
+        tied = here[close(here, here + step)]
+        found.append(np.stack([owners[tied], owners[tied + step]], axis=1))
+    for at, size in zip(first[members > SMALL_REGION].tolist(), members[members > SMALL_REGION].tolist()):
+        left = np.arange(at, at + size)
+        while len(left) > 1:
+            waiting, left = [left[0]], left[1:]
+            while waiting and len(left):
+                one = waiting.pop()
+                tied = close(np.array([one]), left)
+                found.append(np.stack([np.full(tied.sum(), owners[one]), owners[left[tied]]], axis=1))
+                waiting.extend(left[tied])
+                left = left[~tied]
+    return keys[np.unique(np.concatenate(found), axis=0)]
 
 
 def _deal_pivots(n: int, percent: int, buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Texts to packed arrays of pivots and set keys, one row per range of pivots.
-
-    Sets that share a pivot within one load are tied here, and only one of them
-    goes on with it. So a pivot that many documents share arrives once per load.
-    """
+    """Texts to packed pivots and their sets, one row per range of pivots and length of the sketches."""
     edges = np.array([(i << 64) // buckets for i in range(1, buckets)], dtype=np.uint64)
-
-    def pack(pivots: list[np.ndarray], keys: list[int]) -> pa.RecordBatch:
-        owners = np.repeat(np.array(keys, np.int64), [len(x) for x in pivots])
-        found, owners, pairs = _tie(np.concatenate(pivots), owners)
-        cuts = [0, *np.searchsorted(found, edges).tolist(), len(found)]
-        rows = [
-            {"bucket": i, "pivots": found[a:b].tobytes(), "set_keys": owners[a:b].tobytes(), "pairs": pairs[i::buckets].tobytes()}
-            for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:]))
-            if b > a or i < len(pairs)
-        ]
-        kinds = {"bucket": pa.int32(), "pivots": pa.binary(), "set_keys": pa.binary(), "pairs": pa.binary()}
+    kinds = {"bucket": pa.int32(), "width": pa.int32(), "pivots": pa.binary(), "owners": pa.binary(), "sets": pa.binary()}
+
+    def pack(load: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        rows = []
+        for width in {len(own) for _, own in load}:
+            some = [x for x in load if len(x[1]) == width]
+            pivots, sets = np.concatenate([x for x, _ in some]), np.stack([own for _, own in some])
+            owners = np.repeat(np.arange(len(some), dtype=np.int32), [len(x) for x, _ in some])
+            order = np.argsort(pivots)
+            pivots, owners = pivots[order], owners[order]
+            cuts = [0, *np.searchsorted(pivots, edges).tolist(), len(pivots)]
+            for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
+                if b > a:
+                    here, places = np.unique(owners[a:b], return_inverse=True)
+                    packed = (pivots[a:b], places.astype(np.int32), sets[here])
+                    rows.append(dict(zip(kinds, (i, width, *(x.tobytes() for x in packed)))))
         return pa.RecordBatch.from_pylist(rows, schema=pa.schema(kinds))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        load: dict[int, np.ndarray] = {}
+        load: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
         size = 0
         for batch in batches:
             for part in small_parts(batch, 0):
                 grams, bounds = gram_sets(part.column(0).to_pylist(), n)
                 for a, b in zip(bounds[:-1], bounds[1:]):
                     if b > a and (key := _set_key(grams[a:b])) not in load:
-                        load[key] = pivot_parts(grams[a:b], percent)
-                        size += len(load[key])
+                        load[key] = pivots_by_class(grams[a:b], key, percent)
+                        size += sum(len(pivots) for pivots, _ in load[key])
                 if size >= LOAD_PIVOTS:
-                    yield pack(list(load.values()), list(load))
+                    yield pack([x for found in load.values() for x in found])
                     load, size = {}, 0
         if load:
-            yield pack(list(load.values()), list(load))
+            yield pack([x for found in load.values() for x in found])
 
     return run
 
 
-def _tie_bucket(table: pa.Table) -> pa.Table:
-    """Ties between all sets that share a pivot of one range."""
-    pivots, keys, pairs = (
-        np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
-        for name, kind in (("pivots", np.uint64), ("set_keys", np.int64), ("pairs", np.int64))
-    )
-    pairs = np.concatenate([pairs.reshape(-1, 2), _tie(pivots, keys)[2]])
-    return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+def _tie_bucket(percent: int) -> Callable[[pa.Table], pa.Table]:
+    """Ties between the sets that share a pivot of one range."""
+
+    def run(table: pa.Table) -> pa.Table:
+        width, pivots, owners, sets, held = table.column("width")[0].as_py(), [], [], [], 0
+        for row in table.to_pylist():
+            pivots.append(np.frombuffer(row["pivots"], np.uint64))
+            owners.append(np.frombuffer(row["owners"], np.int32) + held)
+            sets.append(np.frombuffer(row["sets"], np.uint64).reshape(-1, width))
+            held += len(sets[-1])
+        pairs = ties(*map(np.concatenate, (pivots, owners, sets)), percent)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+    return run
 
 
 def _join_task(percent: int) -> Callable[[pa.Table], pa.Table]:
@@ -413,15 +499,11 @@ def link_components(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     )
     possible = materialize(_with_possible_partners(docs, sets, n, percent), "jaccard-possible")
 
-    # Different sets that share a pivot hang on one of them. Computing the n-grams
-    # from the texts again costs less than keeping them on disk.
-    buckets = max(1, math.ceil((possible.agg(F.sum("size")).first()[0] or 0) / BUCKET_GRAMS))
-    wanted = possible.select(F.col("first_id").alias("_id"))
-    texts = docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi").select("text")
-    packed = texts.mapInArrow(
-        _deal_pivots(n, percent, buckets), "bucket int, pivots binary, set_keys binary, pairs binary"
-    )
-    edges = packed.groupBy("bucket").applyInArrow(_tie_bucket, "a long, b long")
+    # Computing the n-grams from the texts again costs less than keeping them on disk.
+    buckets = max(1, math.ceil((possible.agg(F.sum("size")).first()[0] or 0) / PIVOT_GRAMS))
+    texts = likely_in(docs.select("doc_id", "text"), "doc_id", possible.select("first_id")).select("text")
+    packed = texts.mapInArrow(_deal_pivots(n, percent, buckets), "bucket int, width int, pivots binary, owners binary, sets binary")
+    edges = packed.groupBy("bucket", "width").applyInArrow(_tie_bucket(percent), "a long, b long")
     near = connected_components(edges).withColumnRenamed("node", "set_key").join(possible, "set_key")
 
     links = materialize(_links_within(docs, materialize(near, "jaccard-neighbourhoods"), n, percent), "jaccard-links")
@@ -446,10 +528,9 @@ def _links_within(docs: DataFrame, near: DataFrame, n: int, percent: int) -> Dat
     blocks = near.groupBy("component").agg(F.ceil(F.sum("size") / BLOCK_GRAMS).cast("int").alias("blocks"))
     members = near.join(blocks, "component").select("first_id", F.col("set_key").alias("own_key"), "component", "blocks")
     tasks = max(1, math.ceil((near.agg(F.sum("size")).first()[0] or 0) / (BLOCK_GRAMS / 4)))
-    # Few sets have neighbours. Spark broadcasts them while they are small enough for
-    # that, and the texts stay where they are; beyond it both sides are shuffled.
     wanted = materialize(members, "jaccard-members")
-    texts = docs.select("doc_id", "text").join(wanted, F.col("doc_id").eqNullSafe(F.col("first_id")))
+    texts = likely_in(docs.select("doc_id", "text"), "doc_id", wanted.select("first_id"))
+    texts = texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("first_id")))
 
     def start() -> Callable:
         def compute(batch: list[str | None]) -> tuple[list, list]:
@@ -481,6 +562,7 @@ def drop_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> Data
     marked = materialize(found.filter("doc_id != kept_id or rows > 1"), "jaccard-dropped")
     # Only ids given several times need a look at their texts; all other rows pass or
     # go by their id alone, so their texts aren't shuffled for it.
-    single = docs.join(marked, "doc_id", "left_anti")
-    repeated = docs.join(marked.filter("doc_id = kept_id"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    single = not_in(docs, "doc_id", marked.select("doc_id"))
+    several = marked.filter("doc_id = kept_id").select("doc_id")
+    repeated = likely_in(docs, "doc_id", several).join(several, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
     return single.select(docs.columns).unionByName(repeated.select(docs.columns))

@@ -184,6 +184,28 @@ def test_components_match_all_pairs(docs, empty, n, percent):
     assert jaccard_join.link_components(empty, n, percent).count() == 0
 
 
+@pytest.mark.parametrize("small_region", [1, 16, 1000])
+def test_a_common_passage_ties_nobody(monkeypatch, small_region):
+    """Sets that share a tenth of their n-grams, and near copies of some of them."""
+    monkeypatch.setattr(jaccard_join, "SMALL_REGION", small_region)
+    rng = np.random.default_rng(3)
+    common, sets = rng.integers(0, 2**63, 30, dtype=np.uint64), []
+    for i in range(400):
+        own = np.concatenate([common, rng.integers(0, 2**63, 270, dtype=np.uint64)])
+        sets += [own, np.concatenate([own[:-20], rng.integers(0, 2**63, 15, dtype=np.uint64)])] if i < 50 else [own]
+    by_width = {}
+    for key, own in enumerate(sets):
+        for pivots, row in jaccard_join.pivots_by_class(np.sort(own), key, 80):
+            by_width.setdefault(len(row), []).append((pivots, row))
+    tied = set()
+    for found in by_width.values():
+        owners = np.repeat(np.arange(len(found)), [len(pivots) for pivots, _ in found])
+        pairs = jaccard_join.ties(np.concatenate([p for p, _ in found]), owners, np.stack([row for _, row in found]), 80)
+        tied |= {tuple(sorted(pair)) for pair in pairs.tolist()}
+    near = {(2 * i, 2 * i + 1) for i in range(50)}
+    assert near <= tied and len(tied - near) < 5  # a sketch may allow a pair that has no link
+
+
 def test_large_neighbourhoods_are_joined_in_blocks(docs, monkeypatch):
     whole = sorted(map(tuple, jaccard_join.link_components(docs, 3, 90).collect()))
     monkeypatch.setattr(jaccard_join, "BLOCK_GRAMS", 100)

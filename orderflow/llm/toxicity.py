@@ -107,6 +107,39 @@ class Model:
         return best
 
 
+def _take(buckets: np.ndarray, sizes: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams of some words, and how many each has, from those of all words."""
+    begin, some = (np.cumsum(sizes) - sizes)[words], sizes[words]
+    return buckets[np.arange(some.sum()) + np.repeat(begin - (np.cumsum(some) - some), some)], some
+
+
+def _different_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """N-grams of the different words, how many each has, which of them each word is, and the words' bounds per text.
+
+    Texts are read a few at a time, so only the n-grams of different words are held.
+    """
+    spellings, found, counts = [], [], [np.zeros(1, np.int64)]
+    chunk = np.cumsum([len(t) for t in texts]) // CHUNK_CHARS
+    for number in np.unique(chunk):
+        a, b = np.searchsorted(chunk, [number, number + 1])
+        buckets, owners, bounds = subwords(texts[a:b])
+        counts.append(np.diff(bounds))
+        if not bounds[-1]:
+            continue
+        buckets = buckets[np.argsort(owners, kind="stable")]
+        sizes = np.bincount(owners, minlength=int(bounds[-1]))[: int(bounds[-1])]
+        spelling = np.add.reduceat(mix(buckets.astype(np.uint64)), np.cumsum(sizes) - sizes)
+        names, example = np.unique(spelling, return_index=True)
+        spellings.append(spelling)
+        found.append((names, *_take(buckets, sizes, example)))
+    bounds = np.cumsum(np.concatenate(counts))
+    if not found:
+        return np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64), bounds
+    names, buckets, sizes = map(np.concatenate, zip(*found))
+    names, example = np.unique(names, return_index=True)
+    return *_take(buckets, sizes, example), np.searchsorted(names, np.concatenate(spellings)), bounds
+
+
 def train(texts: list[str], labels: list[int], seed: int = 1) -> Model:
     """Fit embeddings and softmax layer together, by gradient descent over all texts at once.
 
@@ -117,17 +150,8 @@ def train(texts: list[str], labels: list[int], seed: int = 1) -> Model:
     if not len(y) or y.min() == y.max():
         share = (y.sum() + 0.5) / (len(y) + 1)
         return Model(np.zeros(BUCKETS), float(np.log(share / (1 - share))))
-    buckets, owners, bounds = subwords(texts)
-    order = np.argsort(owners, kind="stable")
-    buckets, owners = buckets[order], owners[order]
-    n = int(bounds[-1])
-    # N-grams of the different words only; `same` tells which of them a word is.
-    begin = np.searchsorted(owners, np.arange(n + 1))
-    spelling = np.add.reduceat(mix(buckets.astype(np.uint64)), begin[:-1])
-    _, example, same = np.unique(spelling, return_index=True, return_inverse=True)
-    sizes = np.diff(begin)[example]
-    owners = np.repeat(np.arange(len(example)), sizes)
-    buckets = buckets[np.arange(len(owners)) + np.repeat(begin[example] - (np.cumsum(sizes) - sizes), sizes)]
+    buckets, sizes, same, bounds = _different_words(texts)
+    n, owners = len(same), np.repeat(np.arange(len(sizes)), sizes)
 
     rng = np.random.default_rng(seed)
     weights = [rng.normal(0, 0.01, (BUCKETS, DIMENSIONS)), rng.normal(0, 0.5, (DIMENSIONS, 2)), np.zeros(2)]

@@ -335,9 +335,15 @@ def hot_order_fanout(valid_checkouts: DataFrame, valid_payments: DataFrame,
 
 
 def duplicate_fulfillment_orders(decisions: DataFrame) -> DataFrame:
-    """Orders sent to fulfilment more than once."""
+    """Orders sent to fulfilment more than once.
+
+    decisions is read twice. Most orders have one ready row, so they are left out
+    before distinct ids are counted, which takes several rows for each.
+    """
+    ready = decisions.where(F.col("is_fulfillment_ready"))
+    several = ready.groupBy(F.col("order_id").alias("_id")).count().where(F.col("count") >= 2)
     return (
-        decisions.where(F.col("is_fulfillment_ready"))
+        ready.join(several, F.col("order_id").eqNullSafe(F.col("_id")), "left_semi")
         .groupBy("order_id")
         .agg(
             F.count(F.lit(1)).alias("ready_rows"),
@@ -346,7 +352,6 @@ def duplicate_fulfillment_orders(decisions: DataFrame) -> DataFrame:
             F.countDistinct("payment_event_id").alias("distinct_payment_events"),
             sum_money("paid_amount").alias("ready_paid_total"),
         )
-        .where(F.col("ready_rows") >= 2)
     )
 
 

@@ -35,7 +35,9 @@ def orphan_payments(spark: SparkSession, base: str) -> DataFrame:
 
 def duplicate_fulfillment_orders(spark: SparkSession, base: str) -> DataFrame:
     """Orders sent to fulfilment more than once."""
-    return reports.duplicate_fulfillment_orders(payment_decisions(spark, base))
+    ready = payment_decisions(spark, base).where("is_fulfillment_ready").select(
+        "order_id", "payment_id", "checkout_event_id", "payment_event_id", "paid_amount", "is_fulfillment_ready")
+    return reports.duplicate_fulfillment_orders(stored(ready, "duplicate-fulfilment"))
 
 
 def decision_mix_by_city_day(spark: SparkSession, base: str) -> DataFrame:

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from orderflow.operators.reports import duplicate_fulfillment_orders
 from orderflow.plans import core, reports as J, reference_sql as R
 
 from .compare import assert_same_rows, duck
@@ -198,3 +199,14 @@ def test_abandonment_labels_follow_the_pairs(spark, tmp_path):
     flags = matching.checkouts_with_matches(checkouts, core.valid_payments(spark, base)).collect()
     assert sorted((r["order_id"], r["matched"], r["ready"]) for r in flags) == [
         ("alone", False, False), ("paid", True, False), ("paid", True, False)]
+
+
+def test_distinct_ids_are_counted_for_repeated_orders_only(spark):
+    rows = [("a", "p1", "c1", "e1", 1.5, True), ("a", "p1", "c2", "e1", 2.0, True), ("b", "p2", "c3", "e2", 1.0, True),
+            ("b", "p3", "c3", "e3", 1.0, False), (None, "p4", "c4", "e4", 1.0, True), (None, "p5", "c4", "e5", 3.0, True)]
+    decisions = spark.createDataFrame(rows, "order_id string, payment_id string, checkout_event_id string, "
+                                            "payment_event_id string, paid_amount double, is_fulfillment_ready boolean")
+    found = duplicate_fulfillment_orders(decisions)
+    assert {tuple(r) for r in found.collect()} == {("a", 2, 1, 2, 1, 3.5), (None, 2, 2, 1, 2, 4.0)}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" in plan[plan.index("Expand"):]

@@ -10,19 +10,22 @@ from __future__ import annotations
 import functools
 import os
 import re
+import string
 from array import array
 from collections.abc import Callable
 
+import numpy as np
+
 #: Pieces remembered in each of two generations.
 MAX_HELD = 400_000
 
 _LOOSE_SPACE = re.compile(r" (?:\s|$)")
 _SPACE = re.compile(r" (?=\S)")
 
-_LETTERS = "([A-Za-zªµºÀ-ÖØ-öø-ÿ]+)"
-#: A word, perhaps after a space and before a full stop or comma, and perhaps another
-#: one on the next line.
-_PLAIN = re.compile(f"( ?){_LETTERS}([.,]?)(?:(\n){_LETTERS}([.,]?))?")
+_LATIN = "A-Za-zªµºÀ-ÖØ-öø-ÿ"
+_MARKS = re.escape(string.punctuation)
+#: A word, perhaps after a space and before punctuation, and perhaps another one on the next line.
+_PLAIN = re.compile(f"( ?[{_LATIN}]+)([{_MARKS}]*)(?:\n([{_LATIN}]+)([{_MARKS}]*))?")
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -73,40 +76,42 @@ def library_encoder(definition: str) -> Callable[[list[str]], list[bytes]]:
     whose result is known for them, and go straight to its model.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    import numpy as np
     from tokenizers import Tokenizer
     from tokenizers.pre_tokenizers import ByteLevel
 
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
     tokenize, as_bytes = tokenizer.model.tokenize, ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+    packed = [i.to_bytes(4, "little") for i in range(max(tokenizer.get_vocab().values()) + 1)]
 
     def pack(ids: list[int]) -> bytes:
         return array("I", ids).tobytes()
 
+    @functools.lru_cache(maxsize=4096)
     def whole(text: str) -> bytes:
         return pack(tokenizer.encode(text, add_special_tokens=False).ids)
 
     gap = as_bytes(" ")[0][0] if whole(" a") != whole("a") else ""
     lowers = whole("A") == whole("a")
-    marks = {mark: whole(mark) if mark else b"" for mark in (None, "", ".", ",", "\n")}
+    spelling = str.maketrans({c: as_bytes(c)[0][0] for c in map(chr, range(128, 256)) if c.isalpha()} | {" ": gap})
 
-    @functools.lru_cache(maxsize=MAX_HELD // 2)
-    def word(letters: str, space: bool) -> bytes:
+    @functools.lru_cache(maxsize=MAX_HELD // 4)
+    def plain(word: str) -> bytes:
         if lowers:
-            letters = letters.lower()
-        if not letters.isascii():
-            letters = as_bytes(letters)[0][0]
-        return pack([t.id for t in tokenize(gap + letters if space else letters)])
+            word = word.lower()
+        word = word.replace(" ", gap) if word.isascii() else word.translate(spelling)
+        return b"".join([packed[t.id] for t in tokenize(word)])
 
     def encode(pieces: list[str]) -> list[bytes]:
         found, others = [b""] * len(pieces), []
         for i, piece in enumerate(pieces):
-            if m := _PLAIN.fullmatch(piece):
-                space, first, mark, line, second, last = m.groups()
-                found[i] = word(first, bool(space)) + marks[mark]
-                if line:
-                    found[i] += marks[line] + word(second, False) + marks[last]
+            if piece.isascii() and piece.removeprefix(" ").isalpha():
+                found[i] = plain(piece)
+            elif m := _PLAIN.fullmatch(piece):
+                first, mark, second, last = m.groups()
+                found[i] = plain(first) + whole(mark) if mark else plain(first)
+                if second:
+                    found[i] += whole("\n") + plain(second) + whole(last)
             else:
                 others.append(i)
         for at in range(0, len(others), 4096):

@@ -15,6 +15,8 @@ from array import array
 from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Pieces remembered in each of two generations.
 MAX_HELD = 400_000
@@ -33,12 +35,20 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def split_pieces(text: str) -> list[str]:
-    """The text cut at every space before something else than white space.
+def split_pieces(texts: list[str | None]) -> pa.ListArray:
+    """The texts cut at every space before something other than white space.
 
-    The spaces at the cuts are left out: all pieces but the first begin with one.
+    The spaces at the cuts are left out: all pieces of a text but the first begin with
+    one. A missing text is an empty one.
     """
-    return _SPACE.split(text) if _LOOSE_SPACE.search(text) else text.split(" ")
+    texts = [t or "" for t in texts]
+    if any(map(_LOOSE_SPACE.search, texts)):
+        return pa.array([_SPACE.split(t) for t in texts], pa.list_(pa.string()))
+    return pc.split_pattern(pa.array(texts, pa.string()), " ")
+
+
+def _strings(values: pa.StringArray) -> list[str]:
+    return values.to_numpy(zero_copy_only=False).tolist()  # much faster than to_pylist
 
 
 class PieceEncoder:
@@ -51,22 +61,35 @@ class PieceEncoder:
     def __init__(self, encode: Callable[[list[str]], list[bytes]]):
         self.encode, self.held, self.old = encode, {}, {}
 
+    def _inner(self, pieces: list[str]) -> list[bytes]:
+        """The ids of different pieces that begin with a space, which is left out here."""
+        new = [p for p in pieces if p not in self.held]
+        if len(self.held) + len(new) > MAX_HELD:
+            self.held, self.old, new = {}, self.held, pieces
+        unknown = [p for p in new if p not in self.old]
+        self.held.update((p, self.old[p]) for p in new if p in self.old)
+        self.held.update(zip(unknown, self.encode([" " + p for p in unknown])))
+        return list(map(self.held.__getitem__, pieces))
+
     def __call__(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text, as little-endian unsigned 32-bit integers."""
-        split = [split_pieces(t or "") for t in texts]
-        firsts = self.encode([s[0] for s in split])
-        wanted: set[str] = set()
-        for s in split:
-            wanted.update(s[1:])
-        new = wanted - self.held.keys()
-        if len(self.held) + len(new) > MAX_HELD:
-            self.held, self.old, new = {}, self.held, wanted
-        known = new & self.old.keys()
-        self.held.update((p, self.old[p]) for p in known)
-        new = list(new - known)
-        self.held.update(zip(new, self.encode([" " + p for p in new])))
-        get = self.held.__getitem__
-        return [first + b"".join(map(get, s[1:])) for first, s in zip(firsts, split)]
+        if not texts:
+            return []
+        split = split_pieces(texts)
+        bounds = split.offsets.to_numpy()
+        pieces = split.values.dictionary_encode()
+        ids = self._inner(_strings(pieces.dictionary))
+        which = pieces.indices.to_numpy().copy()
+        which[bounds[:-1]] = len(ids) + np.arange(len(texts))
+        ids += self.encode(_strings(split.values.take(split.offsets[:-1])))
+
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        starts, own = np.cumsum(sizes) - sizes, sizes[which]
+        ends = np.concatenate([[0], np.cumsum(own)])
+        places = np.repeat(starts[which] - ends[:-1], own) + np.arange(ends[-1])
+        found = np.frombuffer(b"".join(ids), "<u4")[places].tobytes()
+        cuts = (4 * ends[bounds]).tolist()
+        return [found[a:b] for a, b in zip(cuts, cuts[1:])]
 
 
 def library_encoder(definition: str) -> Callable[[list[str]], list[bytes]]:

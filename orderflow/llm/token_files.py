@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderflow.llm.batches import small_parts
 from orderflow.llm.pieces import read_definition, shared_encoder
 
 #: How many ids a word holds, by selector; each gets 60 // n bits.
@@ -27,7 +28,6 @@ PER_WORD = [60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1]
 ESCAPE = 15
 BLOCK_IDS = 4096
 RECORD_IDS = 1 << 18
-BATCH = 512
 
 RECORD = "part int, record int, first_id long, doc_ids array<long>, lengths array<long>, offsets array<int>, words binary"
 
@@ -48,9 +48,13 @@ def _encode_block(ids: np.ndarray) -> np.ndarray:
     choice = np.full(n, ESCAPE)
     for selector in reversed(range(len(PER_WORD))):  # the last that fits, the fullest, wins
         count = PER_WORD[selector]
-        if count <= n:
-            wide = np.concatenate([[0], np.cumsum(ids >> np.uint64(60 // count) != 0)])
-            choice[: n - count + 1][wide[count:] == wide[: n - count + 1]] = selector
+        if count > n:
+            break
+        wide = np.concatenate([[0], np.cumsum(ids >> np.uint64(60 // count) != 0)])
+        fits = wide[count:] == wide[: n - count + 1]
+        if not fits.any():
+            break  # nor will more ids with fewer bits each
+        choice[: n - count + 1][fits] = selector
     step = np.array([*PER_WORD, 0, 1])[choice]
     following, starts, i = (np.arange(n) + step).tolist(), [], 0
     while i < n:
@@ -120,8 +124,7 @@ def write_tokens(docs: DataFrame, folder: str, end_id: int = 2, tokenizer: str |
         encode = shared_encoder(definition)
         part, number, first, size, doc_ids, held = 0, 0, 0, 0, [], []
         for batch in batches:
-            for at in range(0, batch.num_rows, BATCH):
-                some = batch.slice(at, BATCH)
+            for some in small_parts(batch, batch.schema.get_field_index("text")):
                 part = some.column("part")[0].as_py()
                 ids = [x + end for x in encode(some.column("text").to_pylist())]
                 for doc_id, own in zip(some.column("doc_id").to_pylist(), ids):

@@ -27,8 +27,10 @@ from orderflow.llm.words import hash_ngrams, hash_words
 
 PHRASE = 10
 BLOCK_BYTES = 4 << 20
-#: One character per word in the automata; code points from here on are surrogates.
-_SURROGATES, _CHARACTERS = 0xD800, 0x110000 - 0x800 - 1
+#: A word is two characters in the automata, whose nodes search their children one by one:
+#: a low one of so many and a high one above them, below the surrogates.
+_LOW = 512
+_NUMBERS = _LOW * (0xD800 - _LOW - 1) - 1
 
 
 def _rolling(values: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
@@ -61,13 +63,11 @@ class Block:
         return at, grams[at]
 
     def characters(self) -> str:
-        """The words as one character each, with a separator after every document."""
+        """The words as two characters each, with a separator after every document."""
         _, numbers = np.unique(self.words, return_inverse=True)
-        if len(numbers) and numbers.max() >= _CHARACTERS - 1:
-            numbers %= _CHARACTERS - 1  # different words may then look alike, which adds candidates only
-        numbers = np.insert(numbers + 1, self.bounds[1:], 0).astype("<u4")
-        numbers[numbers >= _SURROGATES] += 0x800
-        return numbers.tobytes().decode("utf-32-le")
+        # Beyond so many, different words may look alike, which adds candidates only.
+        numbers = np.insert(numbers % _NUMBERS + 1, self.bounds[1:], 0)
+        return np.stack([numbers // _LOW + _LOW + 1, numbers % _LOW + 1], axis=1).astype("<u4").tobytes().decode("utf-32-le")
 
     def recurring_windows(self, elsewhere: np.ndarray) -> np.ndarray:
         """First words of the windows that hold a phrase known elsewhere or repeated here."""
@@ -80,11 +80,11 @@ class Block:
         automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
         for i in at[first[known]].tolist():
             begin = i + int(document[i])
-            automaton.add_word(stream[begin : begin + PHRASE])
+            automaton.add_word(stream[2 * begin : 2 * (begin + PHRASE)])
         automaton.make_automaton()
         ends = np.fromiter((end for end, _ in automaton.iter(stream)), dtype=np.int64)
         place = np.cumsum(np.insert(np.ones(len(self.words), np.int64), self.bounds[1:], 0)) - 1
-        begins = place[ends] - PHRASE + 1
+        begins = place[ends // 2] - PHRASE + 1
         edges = np.zeros(len(self.words) + 1, dtype=np.int64)
         np.add.at(edges, np.maximum(begins - self.window + PHRASE, 0), 1)
         np.add.at(edges, begins + 1, -1)

@@ -158,3 +158,8 @@ def test_changed_rows_are_not_verified(listed):
     assert len(got) == len(rows) + 1
     upper = {i for i, _, text, _ in rows if i is not None and i % 10 == 1 and text}
     assert {r["doc_id"] for r in got if not r["verified"]} == upper | {-1}
+
+
+def test_automata_need_few_characters_for_many_words():
+    words = passages.Block([" ".join(map(str, range(100_000)))], 20)
+    assert len(set(words.characters())) < 1000

@@ -46,12 +46,12 @@ def map_texts(
     return source.mapInArrow(run, schema)
 
 
-def small_parts(batch: pa.RecordBatch, place: int) -> Iterator[pa.RecordBatch]:
-    """The batch in parts of at most ROWS rows, with a new part after BYTES bytes of the text column."""
+def small_parts(batch: pa.RecordBatch, place: int, rows: int = ROWS) -> Iterator[pa.RecordBatch]:
+    """The batch in parts of at most that many rows, with a new part after BYTES bytes of the text column."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(place)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
     at = 0
     while at < batch.num_rows:
         used = ends[at - 1] if at else 0
-        stop = min(at + ROWS, max(at + 1, int(np.searchsorted(ends, used + BYTES, side="right"))))
+        stop = min(at + rows, max(at + 1, int(np.searchsorted(ends, used + BYTES, side="right"))))
         yield batch.slice(at, stop - at)
         at = stop

@@ -28,6 +28,8 @@ PER_WORD = [60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1]
 ESCAPE = 15
 BLOCK_IDS = 4096
 RECORD_IDS = 1 << 18
+#: Most documents encoded at once: the more there are, the fewer pieces are looked up again.
+ROWS = 8192
 
 RECORD = "part int, record int, first_id long, doc_ids array<long>, lengths array<long>, offsets array<int>, words binary"
 
@@ -35,45 +37,38 @@ RECORD = "part int, record int, first_id long, doc_ids array<long>, lengths arra
 def encode_ids(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Words of the coded ids, and the word at which each block of BLOCK_IDS begins."""
     ids = np.asarray(ids, dtype=np.uint64)
-    words, offsets, size = [], [], 0
-    for at in range(0, len(ids), BLOCK_IDS):
-        words.append(_encode_block(ids[at : at + BLOCK_IDS]))
-        offsets.append(size)
-        size += len(words[-1])
-    return (np.concatenate(words) if words else np.zeros(0, np.uint64)), np.array(offsets, dtype=np.int32)
-
-
-def _encode_block(ids: np.ndarray) -> np.ndarray:
     n = len(ids)
-    choice = np.full(n, ESCAPE)
+    blocks = np.full((-(-n // BLOCK_IDS), BLOCK_IDS), 2**64 - 1, dtype=np.uint64)  # the last one's rest fits nowhere
+    blocks.reshape(-1)[:n] = ids
+    choice = np.full(blocks.shape, ESCAPE, dtype=np.uint8)
     for selector in reversed(range(len(PER_WORD))):  # the last that fits, the fullest, wins
-        count = PER_WORD[selector]
-        if count > n:
-            break
-        wide = np.concatenate([[0], np.cumsum(ids >> np.uint64(60 // count) != 0)])
-        fits = wide[count:] == wide[: n - count + 1]
-        if not fits.any():
+        count, covered = PER_WORD[selector], 1
+        wide = blocks >= np.uint64(1 << 60 // count)
+        while covered < count:  # is any of the next ids too wide?
+            more = min(covered, count - covered)
+            wide = wide[:, more:] | wide[:, :-more]
+            covered += more
+        if wide.all():
             break  # nor will more ids with fewer bits each
-        choice[: n - count + 1][fits] = selector
-    step = np.array([*PER_WORD, 0, 1])[choice]
-    following, starts, i = (np.arange(n) + step).tolist(), [], 0
+        np.copyto(choice[:, : wide.shape[1]], selector, where=~wide)
+    steps, starts, i = np.array([*PER_WORD, 0, 1], dtype=np.uint8)[choice].tobytes(), [], 0
     while i < n:
         starts.append(i)
-        i = following[i]
-    begin = np.array(starts)
-    chosen = choice[begin]
+        i += steps[i]
+    begin = np.array(starts, dtype=np.int64)
+    chosen = choice.reshape(-1)[begin]
     place = np.arange(len(begin)) + np.cumsum(chosen == ESCAPE) - (chosen == ESCAPE)
     words = np.zeros(len(begin) + int((chosen == ESCAPE).sum()), dtype=np.uint64)
-    for selector in np.unique(chosen):
+    for selector in np.unique(chosen).tolist():
         mine = chosen == selector
         if selector == ESCAPE:
             words[place[mine]], words[place[mine] + 1] = np.uint64(ESCAPE << 60), ids[begin[mine]]
             continue
         count = PER_WORD[selector]
-        shifts = np.arange(count, dtype=np.uint64) * np.uint64(60 // count)
-        packed = np.bitwise_or.reduce(ids[begin[mine][:, None] + np.arange(count)] << shifts, axis=1)
-        words[place[mine]] = packed | np.uint64(int(selector) << 60)
-    return words
+        places = np.arange(count)[:, None]
+        packed = np.bitwise_or.reduce(ids[begin[mine] + places] << (places * (60 // count)).astype(np.uint64), axis=0)
+        words[place[mine]] = packed | np.uint64(selector << 60)
+    return words, place[begin % BLOCK_IDS == 0].astype(np.int32)
 
 
 def decode_words(words: np.ndarray) -> np.ndarray:
@@ -124,7 +119,7 @@ def write_tokens(docs: DataFrame, folder: str, end_id: int = 2, tokenizer: str |
         encode = shared_encoder(definition)
         part, number, first, size, doc_ids, held = 0, 0, 0, 0, [], []
         for batch in batches:
-            for some in small_parts(batch, batch.schema.get_field_index("text")):
+            for some in small_parts(batch, batch.schema.get_field_index("text"), ROWS):
                 part = some.column("part")[0].as_py()
                 ids = [x + end for x in encode(some.column("text").to_pylist())]
                 for doc_id, own in zip(some.column("doc_id").to_pylist(), ids):
